@@ -1,7 +1,8 @@
 """Reading dates, numbers and membership terms out of exported text cells.
 
 Every reader gives null for text that it cannot read. None depends on the session's time zone or
-on ANSI mode.
+on ANSI mode. The expressions are kept small on purpose: Spark generates one method for all cells
+of a row, and the JVM does not compile a method of more than 8,000 bytes.
 """
 
 import string
@@ -12,30 +13,25 @@ from pyspark.sql import functions as F
 from renewcast.functions.text import contains_any_case, matches
 
 # Years 1678 to 2261. Anything outside is a typing error or a stand-in such as 9999.
-_YEAR = "(167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
-_ISO = _YEAR + "-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
-_SLASH_DATE = "([0-9]{1,2})/([0-9]{1,2})/" + _YEAR
-_SLASH_TIME = _SLASH_DATE + " (0?[1-9]|1[0-2]):([0-5][0-9]) [AP]M"
+_YEAR = "(?:2[01][0-9]{2}|1[7-9][0-9]{2}|167[89]|16[89][0-9]|22[0-5][0-9]|226[01])"
+_ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_SLASH_DATE = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + "(?: (?:0?[1-9]|1[0-2]):[0-5][0-9] [AP]M)?"
+
+# Characters that may stand anywhere in a number without changing it.
+_DECORATION = ", %$"
+_GAP = f"[{_DECORATION}]*+"
+_NUMBER = rf"{_GAP}-?(?:{_GAP}[0-9]){{1,15}}+(?:{_GAP}\.(?:{_GAP}[0-9])++)?+{_GAP}"
 
-_NUMBER = r"-?[0-9]{1,15}(?:\.[0-9]+)?"
-_NUMBER_DECORATION = ", %$"
 _LEADING_COUNT = r"\A([0-9]{1,3})(?:\.0)?(?: |\z)"
 
 
 def read_date(cell: Column) -> Column:
     """Read ``2021-03-07``, ``2021-03-07 14:05:09``, ``3/7/2021`` or ``3/7/2021 2:05 PM``."""
-    text = F.trim(cell)
-
-    def rewritten(pattern: str, iso_layout: str) -> Column:
-        return F.regexp_replace(text, pattern, iso_layout).try_cast("timestamp_ntz")
-
-    half_days = text.endswith("PM").cast("int") - text.contains(" 12:").cast("int")
-    to_24_hours = half_days * F.expr("INTERVAL 12 HOURS")
-    return (
-        F.when(matches(text, _ISO), text.try_cast("timestamp_ntz"))
-        .when(matches(text, _SLASH_DATE), rewritten(_SLASH_DATE, "$3-$1-$2"))
-        .when(matches(text, _SLASH_TIME), rewritten(_SLASH_TIME, "$3-$1-$2 $4:$5") + to_24_hours)
-    )
+    year_first = F.regexp_replace(cell, r"\A *(\d+)/(\d+)/(\d+)( \d+:\d+)?.*", "$3-$1-$2$4")
+    starts_at_twelve = cell.contains("M") & cell.contains(" 12:")
+    half_days = cell.contains("PM").cast("int") - starts_at_twelve.cast("int")
+    moment = year_first.try_cast("timestamp_ntz") + half_days * F.expr("INTERVAL 12 HOURS")
+    return F.when(matches(cell, f" *(?:{_ISO_DATE}|{_SLASH_DATE}) *"), moment)
 
 
 def date_form(cell: Column, parsed: Column) -> Column:
@@ -53,8 +49,8 @@ def read_number(cell: Column) -> Column:
     """Read a signed decimal number, ignoring commas, spaces, ``%`` and ``$``."""
     # Most usage cells are a single digit. Sparing them the pattern halves the cost of a scan.
     is_digit = (F.octet_length(cell) == 1) & F.lit(string.digits).contains(cell)
-    bare = F.translate(cell, _NUMBER_DECORATION, "")
-    return F.when(is_digit, cell.cast("int")).when(matches(bare, _NUMBER), bare.cast("double"))
+    bare = F.translate(cell, _DECORATION, "")
+    return F.when(is_digit, cell.cast("int")).when(matches(cell, _NUMBER), bare.cast("double"))
 
 
 def read_stripped_number(cell: Column) -> Column:

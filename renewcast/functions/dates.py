@@ -55,11 +55,11 @@ def quarter_label(moment: Column) -> Column:
     return F.concat(F.year(moment).cast("string"), F.lit("Q"), F.quarter(moment).cast("string"))
 
 
-def calendar_parts(column: str) -> dict[str, Column]:
-    """Year, quarter, month and quarter label of a timestamp column, ready for ``withColumns``."""
-    return {
-        f"{column}_year": F.year(column),
-        f"{column}_quarter": F.quarter(column),
-        f"{column}_month": F.month(column),
-        "quarter_label": quarter_label(F.col(column)),
-    }
+def calendar_parts(column: str) -> list[Column]:
+    """Year, quarter, month and quarter label of a timestamp column."""
+    return [
+        F.year(column).alias(f"{column}_year"),
+        F.quarter(column).alias(f"{column}_quarter"),
+        F.month(column).alias(f"{column}_month"),
+        quarter_label(F.col(column)).alias("quarter_label"),
+    ]

@@ -1,8 +1,6 @@
 """How complete a row is. Only null counts as missing; blank text is a value."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 
 def count_present(columns: Sequence[str]) -> Column:
     """How many of the columns hold a value."""
-    return reduce(add, (F.col(name).isNotNull().cast("int") for name in columns))
+    return F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns))
 
 
 def missing_ratio(columns: Sequence[str]) -> Column:

@@ -26,11 +26,12 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that later steps filter on.
+    """Like ``withColumn`` for each entry in turn, for costly expressions that are filtered on later.
 
     Catalyst copies an expression into every filter that it pushes down, so a parsed date would be
     parsed again for each null check. Filters on the output of a generator stay where they are.
+    Each generator also becomes a method of its own, small enough for the JVM to compile quickly.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(computed)))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows

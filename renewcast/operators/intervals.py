@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup
-from renewcast.operators.ordered import LastKnown, RunningSum, scan_slices
+from renewcast.operators.ordered import LastKnown, RunningSum, scan_slices, window_by
 from renewcast.sources.storage import materialize
 
 # What a marker on the timeline says of its period. At most one span of each role holds a moment.
@@ -151,7 +151,7 @@ class Timeline:
         """
         time, role = F.col(self.time), F.col("_role")
         so_far = (
-            Window.partitionBy(self.key, "_year")
+            window_by(self.key, "_year")
             .orderBy(time, role.asc_nulls_last())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )

@@ -129,6 +129,15 @@ def nulls_last(column: str) -> Order:
     return F.col(column).isNull(), column
 
 
+def window_by(*group: str) -> WindowSpec:
+    """``Window.partitionBy``, led by a hash of the group.
+
+    Spark's sort compares the first eight bytes of its first key before it compares whole rows.
+    Ids tend to share those bytes, and their hashes do not.
+    """
+    return Window.partitionBy(F.xxhash64(*group), *group)
+
+
 def scan_slices(
     rows: DataFrame, group: Sequence[str], order: Order, slice_no: Column, **steps: Step
 ) -> DataFrame:

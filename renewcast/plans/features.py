@@ -2,17 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from renewcast.catalog import (
-    FEATURE_TABLE_COLUMNS,
-    MEASURES,
-    NUMERIC_COLUMNS,
-    PERIOD_COLUMNS,
-    SALES_COLUMNS,
-    TERM_COLUMNS,
-)
+from renewcast.catalog import MEASURES, PERIOD_COLUMNS, PERIOD_KEY, SALES_COLUMNS, TERM_COLUMNS
 from renewcast.functions.dates import midnight, plus_days
 from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup
@@ -23,60 +17,72 @@ from renewcast.settings import FeatureRules, Reporting
 from renewcast.sources.tables import Exports
 
 
-def _sales_moments(opportunities: DataFrame) -> DataFrame:
-    counts = category_counts(opportunities).withColumnRenamed("created", "at")
-    return counts.withColumn("n_sales_times", F.lit(1))
+def _sales_moments(usable: DataFrame) -> DataFrame:
+    counts = ", ".join(SALES_COLUMNS)
+    return category_counts(usable).selectExpr(
+        "account_id", "created AS at", f"struct(1 AS n_sales_times, {counts}) AS sales"
+    )
 
 
-def _with_totals(periods: DataFrame, kinds: Sequence[DataFrame], include_end: bool) -> DataFrame:
-    """Add to each period the sum of every value column over the moments in it; 0 without any.
+def _usage_moments(activity: DataFrame, rules: FeatureRules) -> DataFrame:
+    moments = usage_moments(activity, rules.activity).dropna(subset=["account_id", "at"])
+    return moments.selectExpr("account_id", "at", f"struct(n_rows, {', '.join(MEASURES)}) AS usage")
 
-    All kinds of moment share one timeline. Each travels as a struct, so that a usage row pays for
-    one null field and not for thirty sales columns.
-    """
-    packed, sums = [], {}
-    for number, moments in enumerate(kinds):
-        values = moments.drop("account_id", "at").columns
-        placed = moments.dropna(subset=["account_id", "at"])
-        packed.append(placed.select("account_id", "at", F.struct(*values).alias(f"kind_{number}")))
-        sums.update({name: F.sum(f"kind_{number}.{name}").alias(name) for name in values})
-    totals = TIMELINE.roll_up(periods, union_by_name(packed), list(sums.values()), include_end)
-    return totals.fillna(0, subset=list(sums))
 
+def _with_totals(periods: DataFrame, kinds: Sequence[DataFrame], rules: FeatureRules) -> DataFrame:
+    """Add to each period the sum of every value over the moments in it; 0 without any.
 
-def _term_columns(as_flag: bool) -> dict[str, Column]:
-    mark = F.lit(1).cast("bigint") if as_flag else F.col("n_sales_times")
-    return {
-        column: F.when(F.col("term_band") == title, mark).otherwise(0)
-        for column, title in TERM_COLUMNS.items()
-    }
+    Sales and usage share one timeline. Each kind's values travel as a struct, so that a usage row
+    pays for one null field and not for thirty sales columns.
+    """
+    moments = union_by_name(kinds)
+    sums = [
+        F.expr(f"sum({kind.name}.{name}) AS {name}")
+        for kind in moments.schema
+        if isinstance(kind.dataType, StructType)
+        for name in kind.dataType.names
+    ]
+    return TIMELINE.roll_up(periods, moments, sums, rules.include_end).fillna(0)
+
+
+def _with_sales_totals(
+    periods: DataFrame, opportunities: DataFrame, others: Sequence[DataFrame], rules: FeatureRules
+) -> DataFrame:
+    usable = usable_opportunities(opportunities)
+    totals = _with_totals(periods, [_sales_moments(usable), *others], rules)
+    if not rules.require_opportunity:
+        return totals
+    return lookup(totals, usable.select("account_id").distinct(), ["account_id"], "left_semi")
 
 
-def _in_scope(periods: DataFrame, opportunities: DataFrame, rules: FeatureRules) -> DataFrame:
-    if not rules.require_opportunity:
-        return periods
-    accounts = usable_opportunities(opportunities).select("account_id").distinct()
-    return lookup(periods, accounts, ["account_id"], "left_semi")
+def _term_columns(rules: FeatureRules) -> list[str]:
+    mark = "1L" if rules.term_as_flag else "n_sales_times"
+    return [f"if(term_band = '{band}', {mark}, 0) AS {name}" for name, band in TERM_COLUMNS.items()]
 
 
 def sales_features(
     periods: DataFrame, opportunities: DataFrame, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
     """Each period's term columns, and its sales attempts by lead source and funnel stage."""
-    totals = _with_totals(periods, [_sales_moments(opportunities)], rules.include_end)
-    return (
-        _in_scope(totals, opportunities, rules)
-        .withColumns(_term_columns(rules.term_as_flag))
-        .select(*PERIOD_COLUMNS, *TERM_COLUMNS, *SALES_COLUMNS)
-    )
+    totals = _with_sales_totals(periods, opportunities, [], rules)
+    return totals.selectExpr(*PERIOD_COLUMNS, *_term_columns(rules), *SALES_COLUMNS)
 
 
 def usage_features(
     periods: DataFrame, activity: DataFrame, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
     """Each period's number of usage rows, and the sum or mean of every measure over them."""
-    totals = _with_totals(periods, [usage_moments(activity, rules.activity)], rules.include_end)
-    return with_means(totals).select(*PERIOD_COLUMNS, "n_rows", *MEASURES)
+    totals = _with_totals(periods, [_usage_moments(activity, rules)], rules)
+    return with_means(totals).selectExpr(*PERIOD_COLUMNS, "n_rows", *MEASURES)
+
+
+def _all_totals(
+    periods: DataFrame, described_by: Sequence[str], exports: Exports, rules: FeatureRules
+) -> DataFrame:
+    usage = _usage_moments(exports.activity, rules)
+    totals = _with_sales_totals(periods, exports.opportunities, [usage], rules)
+    numeric = (*_term_columns(rules), *SALES_COLUMNS, *MEASURES)
+    return totals.selectExpr(*described_by, *numeric, "n_rows")
 
 
 def feature_totals(
@@ -84,14 +90,7 @@ def feature_totals(
 ) -> DataFrame:
     """The feature table in a form that more usage can be added to: every measure is still a sum,
     and ``n_rows`` counts the usage rows behind it."""
-    periods = membership_periods(exports.deals, reporting)
-    kinds = [_sales_moments(exports.opportunities), usage_moments(exports.activity, rules.activity)]
-    totals = _with_totals(periods, kinds, rules.include_end)
-    return (
-        _in_scope(totals, exports.opportunities, rules)
-        .withColumns(_term_columns(rules.term_as_flag))
-        .select(*FEATURE_TABLE_COLUMNS, "n_rows")
-    )
+    return _all_totals(membership_periods(exports.deals, reporting), PERIOD_COLUMNS, exports, rules)
 
 
 def feature_table(
@@ -107,11 +106,9 @@ def early_warning_features(
     """Features from the events before ``cutoff_ts``, which lies ``lead_days`` before a period's
     end, so that the sale that renews a period cannot give its outcome away."""
     cutoff = F.least(plus_days(F.col("end_ts"), -lead_days), midnight(reporting.as_of))
-    observed = membership_periods(exports.deals, reporting).withColumns(
+    shortened = membership_periods(exports.deals, reporting).withColumns(
         {"full_end_ts": F.col("end_ts"), "end_ts": cutoff}
     )
-    kinds = [_sales_moments(exports.opportunities), usage_moments(exports.activity)]
-    totals = _with_totals(observed, kinds, include_end=False).withColumns(
-        {"cutoff_ts": F.col("end_ts"), "end_ts": F.col("full_end_ts"), **_term_columns(True)}
-    )
-    return with_means(totals).select(*PERIOD_COLUMNS, "cutoff_ts", *NUMERIC_COLUMNS)
+    described_by = (*PERIOD_KEY, "start_ts", "full_end_ts AS end_ts", "status", "end_ts AS cutoff_ts")
+    rules = FeatureRules(require_opportunity=False, include_end=False, term_as_flag=True)
+    return with_means(_all_totals(shortened, described_by, exports, rules)).drop("n_rows")

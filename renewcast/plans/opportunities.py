@@ -1,5 +1,7 @@
 """Cleaning the opportunity export, and counting it by lead source and funnel stage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,27 +16,37 @@ from renewcast.sources.layouts import OPPORTUNITIES
 
 CHECKED_COLUMNS = OPPORTUNITIES.columns_through("n_opportunities")
 
+_MILESTONES = ("review_set", "review_completed", "meeting_set")
+_FURTHER_DATES = ("order_date", "disposition_date", "meeting_completed", "meeting_time")
+
 
 def is_closed_attempt() -> Column:
     """Whether a raw row is a real attempt, with a contact, that has been won or lost."""
     return F.col("contact_id").isNotNull() & is_closed(F.col("stage"))
 
 
-def with_dates(opportunities: DataFrame) -> DataFrame:
-    """Turn all date cells into timestamps. Dates that a query never uses are never parsed."""
-    dates = {name: read_date(F.col(name)) for name in OPPORTUNITIES.date_columns}
-    created = {"created": dates.pop("created")}
-    return with_computed_once(opportunities, created).withColumns(dates)
+def with_dates(
+    opportunities: DataFrame, columns: Sequence[str] = OPPORTUNITIES.date_columns
+) -> DataFrame:
+    """Turn date cells into timestamps. Dates that a query never uses are never parsed."""
+    return opportunities.withColumns({name: read_date(F.col(name)) for name in columns})
+
+
+def _placed(opportunities: DataFrame) -> DataFrame:
+    """Read the creation and milestone dates, and add the ``dropoff_stage``."""
+    created = with_computed_once(opportunities, {"created": read_date(F.col("created"))})
+    stage = dropoff_stage(F.col("stage"), *map(F.col, _MILESTONES))
+    return with_dates(created, _MILESTONES).withColumn("dropoff_stage", stage)
 
 
-def _with_dropoff_stage(opportunities: DataFrame) -> DataFrame:
-    inputs = map(F.col, ("stage", "review_set", "review_completed", "meeting_set"))
-    return with_dates(opportunities).withColumn("dropoff_stage", dropoff_stage(*inputs))
+def _closed(opportunities: DataFrame) -> DataFrame:
+    closed = opportunities.filter(is_closed_attempt())
+    return _placed(closed.fillna(DEFAULT_LEAD_SOURCE, subset="lead_source"))
 
 
 def funnel_positions(opportunities: DataFrame) -> DataFrame:
     """Every attempt with a contact, open or closed, placed in the sales funnel."""
-    return _with_dropoff_stage(opportunities.dropna(subset="contact_id")).select(
+    return _placed(opportunities.dropna(subset="contact_id")).select(
         "opportunity_id",
         "contact_id",
         "account_id",
@@ -48,35 +60,33 @@ def funnel_positions(opportunities: DataFrame) -> DataFrame:
 
 def closed_opportunities(opportunities: DataFrame) -> DataFrame:
     """The won and lost attempts, with typed dates and the stage at which each left the funnel."""
-    closed = opportunities.filter(is_closed_attempt()).withColumn(
-        "missing_ratio", missing_ratio(CHECKED_COLUMNS)
-    )
-    return _with_dropoff_stage(closed).select(
+    closed = _closed(opportunities.withColumn("missing_ratio", missing_ratio(CHECKED_COLUMNS)))
+    return with_dates(closed, _FURTHER_DATES).select(
         "opportunity_id",
         "contact_id",
         "account_id",
         "stage",
-        F.coalesce("lead_source", F.lit(DEFAULT_LEAD_SOURCE)).alias("lead_source"),
+        "lead_source",
         "dropoff_stage",
         *OPPORTUNITIES.date_columns,
-        *(part.alias(name) for name, part in calendar_parts("created").items()),
+        *calendar_parts("created"),
         "missing_ratio",
     )
 
 
 def usable_opportunities(opportunities: DataFrame) -> DataFrame:
     """The closed attempts that can be matched to a period: those with an account and a date."""
-    return closed_opportunities(opportunities).dropna(subset=["account_id", "created"])
+    return (
+        _closed(opportunities)
+        .filter("account_id IS NOT NULL AND created IS NOT NULL")
+        .select("account_id", "opportunity_id", "created", "stage", "lead_source", "dropoff_stage")
+    )
 
 
-def category_counts(opportunities: DataFrame) -> DataFrame:
+def category_counts(usable: DataFrame) -> DataFrame:
     """Usable attempts per account and creation time, with a column per known source and stage."""
-    return (
-        usable_opportunities(opportunities)
-        .groupBy("account_id", "created")
-        .agg(
-            *category_counters("lead_source", SOURCE_COLUMNS),
-            *category_counters("dropoff_stage", STAGE_COLUMNS),
-            F.count("*").alias("oppty_count"),
-        )
+    return usable.groupBy("account_id", "created").agg(
+        *category_counters("lead_source", SOURCE_COLUMNS),
+        *category_counters("dropoff_stage", STAGE_COLUMNS),
+        F.count("*").alias("oppty_count"),
     )

@@ -62,7 +62,8 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed attempts per account and creation time, with a column per lead source and stage."""
-    return opportunities.category_counts(read_table(spark, data_dir, "opportunities"))
+    usable = opportunities.usable_opportunities(read_table(spark, data_dir, "opportunities"))
+    return opportunities.category_counts(usable)
 
 
 def prepare_activity(spark: SparkSession, data_dir: str) -> DataFrame:

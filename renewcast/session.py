@@ -1,7 +1,9 @@
-"""A Spark session with the settings that suit the jobs."""
+"""A Spark session with the settings that suit the jobs, and running jobs side by side on it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,3 +25,13 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing come from ``spark-submit``."""
     settings = {**RECOMMENDED, **(overrides or {})}
     return SparkSession.builder.appName("renewcast").config(map=settings).getOrCreate()
+
+
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that each fills the cores the others leave idle.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
