@@ -173,8 +173,8 @@ def test_exports_read_the_same_from_csv_files_as_from_tables(spark, tables, tmp_
     exports = exports_from_inputs(spark, inputs, str(tmp_path / "quarantine"))
     usage = read_table(spark, tables, "activity").select(*ACTIVITY.columns)
     assert_same_rows(exports.activity.drop("file_name"), usage)
-    deals = read_table(spark, tables, "deals").drop("deal_name")
-    assert_same_rows(exports.deals.select(*deals.columns), deals)
+    without_footers = read_table(spark, tables, "deals").dropna(subset="opportunity_id")
+    assert_same_rows(exports.deals.drop("file_name", "deal_name"), without_footers.drop("deal_name"))
 
 
 def test_unreadable_usage_is_quarantined_or_stops_a_strict_job(spark, awkward, tmp_path):
