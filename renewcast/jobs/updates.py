@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from renewcast.catalog import PERIOD_KEY
 from renewcast.operators.columns import union_by_name
-from renewcast.operators.joins import lookup
-from renewcast.plans.deals import waitlisted_ids
+from renewcast.operators.joins import lookup, with_keys_in
 from renewcast.plans.periods import membership_periods
 from renewcast.settings import Reporting
 from renewcast.sources.layouts import DEALS
@@ -77,8 +76,7 @@ class DealStore:
         """The accounts that held a changed deal at the first version or hold one at the second."""
         changed = self.table.changed_keys(after, through)
         both = union_by_name([self.read(after), self.read(through)])
-        owners = lookup(both, changed, ["deal_id"], "left_semi").select("account_id")
-        return owners.dropna().distinct()
+        return with_keys_in(both, changed).select("account_id").dropna().distinct()
 
 
 def refresh_accounts(
@@ -100,9 +98,7 @@ def refresh_accounts(
         derived.create(summarise(membership_periods(deals, reporting)), target)
         return
     accounts = materialize(store.touched_accounts(reached, target), "accounts")
-    theirs = materialize(lookup(deals, accounts, ["account_id"], "left_semi"), "deals")
-    periods = membership_periods(theirs, reporting, waitlisted_ids(deals))
-    derived.replace(target, summarise(periods), keys=accounts)
+    derived.replace(target, summarise(membership_periods(deals, reporting, accounts)), accounts)
 
 
 def period_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from renewcast.operators.joins import lookup
 from renewcast.operators.ordered import position, scan_large_groups
 
+_BROADCAST_ENTRIES = 100_000
+
 
 def category_counters(column: str, categories: Mapping[str, str]) -> list[Column]:
     """Aggregates that count a fixed list of categories, keyed by the name of their output."""
@@ -38,6 +40,8 @@ def one_hot(rows: DataFrame, vocabularies: DataFrame, prefixes: Mapping[str, str
         vocabulary = vocabularies.filter(entries[prefix]).select(
             F.col("value").alias(column), F.col("index").alias(index_name)
         )
+        if size <= _BROADCAST_ENTRIES:
+            vocabulary = F.broadcast(vocabulary)
         flags = _flags(F.col(index_name), size)
         rows = lookup(rows, vocabulary, [column]).withColumn(f"{prefix}_flags", flags)
     return rows

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from renewcast.functions.text import format_percent
 from renewcast.operators.ordered import GroupTotal, position, scan_large_groups
 
+_BUCKETS = 4096
+
 
 def value_breakdown(rows: DataFrame, column: str, group: Sequence[str] = ()) -> DataFrame:
     """Count, share and rank of every non-null value of a column within each group.
@@ -32,20 +34,17 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values that make up at least ``min_share`` of a column's non-null cells, with their
     ``n_rows`` and the ``total_rows``.
 
-    A frequent-items sketch names at most ``2 / min_share`` candidates, which include every heavy
-    value. A second scan counts just those, so the distinct values are never shuffled.
+    A first scan counts the cells into a fixed number of hash buckets. A heavy value can only lie in
+    a heavy bucket, so the second scan counts the values of those few and shuffles no others.
     """
     values = rows.select(column).dropna()
-    sketch = values.freqItems([column], min_share / 2)
-    candidates = F.broadcast(sketch.select(F.explode(sketch.columns[0]).alias("_candidate")))
-    counts = (
-        values.join(candidates, F.col(column) == F.col("_candidate"), "left")
-        .groupBy(F.col("_candidate").alias(column))
-        .agg(F.count("*").alias("n_rows"))
+    bucket = F.pmod(F.xxhash64(column), F.lit(_BUCKETS))
+    sizes = dict(values.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    heavy = [number for number, size in sizes.items() if size / total >= min_share]
+    return (
+        values.filter(bucket.isin(heavy))
+        .groupBy(column)
+        .agg(F.count("*").alias("n_rows"), F.lit(total).cast("bigint").alias("total_rows"))
+        .filter(F.col("n_rows") / F.col("total_rows") >= min_share)
     )
-    with_total = counts.agg(
-        F.collect_list(F.struct(column, "n_rows")).alias("counts"),
-        F.sum("n_rows").alias("total_rows"),
-    ).select(F.inline("counts"), "total_rows")
-    is_heavy = F.col("n_rows") / F.col("total_rows") >= min_share
-    return with_total.filter(F.col(column).isNotNull() & is_heavy)

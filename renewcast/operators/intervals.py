@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup
-from renewcast.operators.ordered import LastKnown, RunningSum, scan_slices, window_by
+from renewcast.operators.ordered import GroupTotal, LastKnown, RunningSum, scan_slices
+from renewcast.operators.skew import hot_keys
 from renewcast.sources.storage import materialize
 
 # What a marker on the timeline says of its period. At most one span of each role holds a moment.
@@ -64,7 +65,7 @@ class Timeline:
         """Give every period the aggregates of the moments in it. A period without any gets nulls
         or, if ``how`` is ``inner``, is left out."""
         totals = self.inside(moments, periods, include_end).groupBy(*self.span).agg(*aggregates)
-        return lookup(periods, totals, self.span, how)
+        return self._attach(periods, totals, how)
 
     def join(self, periods: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
         """An ``inner`` or ``left`` join of periods to the single events in them, ends included.
@@ -75,45 +76,43 @@ class Timeline:
             raise ValueError(f"An interval join is 'inner' or 'left', not {how!r}")
         moment = [self.key, self.time]
         links = materialize(self.inside(events.select(*moment).distinct(), periods), "links")
-        pairs = events.join(links, moment).join(periods, list(self.span))
-        if how == "inner":
-            return pairs
-        occupied = links.select(*self.span).distinct()
-        return union_by_name([pairs, lookup(periods, occupied, self.span, "left_anti")])
+        placed = lookup(events, links, moment, "inner", hot_keys(events, *moment))
+        # A span with length has one period and maybe many events; one without, maybe many periods.
+        lasting, instant = ~self._is_instant, self._is_instant
+        busy = hot_keys(events, self.key)
+        parts = [
+            lookup(placed.filter(lasting), periods.filter(lasting), self.span, "inner", busy),
+            self._attach(periods.filter(instant), placed.filter(instant), "inner"),
+        ]
+        if how == "left":
+            parts.append(self._attach(periods, links.select(*self.span).distinct(), "left_anti"))
+        return union_by_name(parts)
 
     def count_around(self, periods: DataFrame, events: DataFrame) -> DataFrame:
         """Add ``n_before``, ``n_within``, ``n_after`` and ``n_undated``: how the single events of
         a period's key lie relative to it. They are read off a running count at its two ends."""
-        edge = F.explode(F.array(self.start, self.end)).alias(self.time)
-        points = union_by_name(
-            [
-                events.select(self.key, self.time, F.lit(False).alias("_is_edge")),
-                periods.select(self.key, edge, F.lit(True).alias("_is_edge")),
-            ]
+        moments = events.groupBy(self.key, self.time).agg(F.count("*").alias("_n"))
+        # A span asks for the count just before the events at its start, and just after those at
+        # its end.
+        edges = F.stack(F.lit(2), self.start, F.lit(-1), self.end, F.lit(1)).alias(self.time, "_side")
+        questions = periods.select(*self.span).distinct().select("*", edges)
+        timeline = union_by_name([moments, questions]).fillna(0, subset=["_n", "_side"])
+        n, side = F.col("_n"), F.col("_side")
+        running = self._scan(
+            materialize(timeline, "timeline"),
+            [self.time, "_side"],
+            _so_far=RunningSum(n),
+            _all=GroupTotal(n),
+            _undated=GroupTotal(F.when(F.col(self.time).isNull(), n).otherwise(0)),
         )
-        per_moment = points.groupBy(self.key, self.time).agg(
-            F.count_if(~F.col("_is_edge")).alias("_n"), F.max("_is_edge").alias("_is_edge")
-        )
-        moments = materialize(per_moment, "moments")
-        dated = F.col(self.time).isNotNull()
-        running = self._scan(moments.filter(dated), [self.time], _through=RunningSum(F.col("_n")))
-        edges = running.filter("_is_edge")
-        at_start = edges.select(
-            self.key, F.col(self.time).alias(self.start), F.expr("_through - _n AS n_before")
-        )
-        at_end = edges.select(self.key, F.col(self.time).alias(self.end), "_through")
-        totals = moments.groupBy(self.key).agg(
-            F.sum(F.col("_n") * dated.cast("int")).alias("_dated"), F.sum("_n").alias("_all")
-        )
-        counted = lookup(periods, at_start, [self.key, self.start])
-        counted = lookup(counted, at_end, [self.key, self.end])
-        return lookup(counted, totals, [self.key]).selectExpr(
-            *periods.columns,
-            "n_before",
-            "_through - n_before AS n_within",
-            "_dated - _through AS n_after",
-            "_all - _dated AS n_undated",
+        at_start, at_end, undated = F.min("_so_far"), F.max("_so_far"), F.max("_undated")
+        counts = running.filter(side != 0).groupBy(*self.span).agg(
+            (at_start - undated).alias("n_before"),
+            (at_end - at_start).alias("n_within"),
+            (F.max("_all") - at_end).alias("n_after"),
+            undated.alias("n_undated"),
         )
+        return self._attach(periods, counts, "left")
 
     def as_of(self, moments: DataFrame, history: DataFrame, value: str) -> DataFrame:
         """Give each dated moment the latest non-null ``value`` that its key had in ``history`` at
@@ -124,8 +123,18 @@ class Timeline:
         answered = self._scan(merged, [self.time, "_asks"], _latest=LastKnown(F.col(value)))
         return answered.filter("_asks").select(*moments.columns, F.col("_latest").alias(value))
 
+    @property
+    def _is_instant(self) -> Column:
+        return F.col(self.start) == F.col(self.end)
+
+    def _attach(self, periods: DataFrame, per_span: DataFrame, how: str) -> DataFrame:
+        """Join by span. Only periods without length can share one, so only they can be hot."""
+        return lookup(periods, per_span, self.span, how, hot=self._is_instant)
+
     def _scan(self, moments: DataFrame, order: Sequence[str], **steps) -> DataFrame:
-        return scan_slices(moments, [self.key], order, F.year(self.time), **steps)
+        """Scan each key's moments year by year, those without a time first."""
+        year = F.coalesce(F.year(self.time), F.lit(0))
+        return scan_slices(moments, [self.key], order, year, **steps)
 
     def _markers(self, periods: DataFrame, include_end: bool) -> DataFrame:
         """Announce each distinct span in every year that it runs through, and at its end."""
@@ -150,8 +159,9 @@ class Timeline:
         Returns the moments, and an array over them of those spans and whether each ``_holds`` it.
         """
         time, role = F.col(self.time), F.col("_role")
+        # The hash speeds up the sort, which first compares eight bytes that ids tend to share.
         so_far = (
-            window_by(self.key, "_year")
+            Window.partitionBy(F.xxhash64(self.key, "_year"), self.key, "_year")
             .orderBy(time, role.asc_nulls_last())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )

@@ -8,7 +8,7 @@ The three entry points differ in where the cuts come from:
 
 * :func:`scan_slices` takes them from the caller, such as the year of a timestamp.
 * :func:`scan_large_groups` takes them from Spark's range partitioner.
-* :func:`scan_groups` looks for large groups first, and cuts only those.
+* :func:`scan_groups` cuts only the groups that are known to be hot.
 
 ``order`` always lists expressions that sort ascending with nulls first.
 """
@@ -20,16 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from renewcast.operators.joins import lookup
 from renewcast.sources.storage import materialize
 
-LARGE_GROUP_SETTING = "spark.renewcast.largeGroupRows"
-DEFAULT_LARGE_GROUP_ROWS = 50_000
-
-# A group outside the largest 10,000 holds at most 0.01% of the rows, and gets a plain window.
-_MOST_LARGE_GROUPS = 10_000
-_SAMPLES_PER_LARGE_GROUP = 100
-
 _GROUP, _SLICE, _ORIGIN, _CARRIED = "_group", "_slice", "_origin", "_carried"
 
 Order = Sequence[Column | str]
@@ -129,15 +121,6 @@ def nulls_last(column: str) -> Order:
     return F.col(column).isNull(), column
 
 
-def window_by(*group: str) -> WindowSpec:
-    """``Window.partitionBy``, led by a hash of the group.
-
-    Spark's sort compares the first eight bytes of its first key before it compares whole rows.
-    Ids tend to share those bytes, and their hashes do not.
-    """
-    return Window.partitionBy(F.xxhash64(*group), *group)
-
-
 def scan_slices(
     rows: DataFrame, group: Sequence[str], order: Order, slice_no: Column, **steps: Step
 ) -> DataFrame:
@@ -184,37 +167,16 @@ def scan_large_groups(
 
 
 def scan_groups(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    sized_by: DataFrame | None = None,
-    **steps: Step,
+    rows: DataFrame, group: Sequence[str], order: Order, hot: Column | None, **steps: Step
 ) -> DataFrame:
     """Add one column per step, for many small groups among which a few may be huge.
 
-    Small groups cost one shuffle, as with a plain window. ``sized_by`` is a table that is cheaper
-    to read than ``rows`` and has groups of about the same sizes, such as their raw source.
+    ``hot`` marks those few, as :func:`renewcast.operators.skew.hot_keys` finds them. The others
+    cost one shuffle, as with a plain window.
     """
     window = Window.partitionBy(*group).orderBy(*order)
     results = {name: step.within(window) for name, step in steps.items()}
-    large = _large_groups(rows if sized_by is None else sized_by, group)
-    if large is None:
+    if hot is None:
         return rows.withColumns(results)
-    whole = lookup(rows, large, group, "left_anti").withColumns(results)
-    cut = scan_large_groups(lookup(rows, large, group, "left_semi"), group, order, **steps)
-    return whole.unionByName(cut)
-
-
-def _large_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that a sample shows to be large, or None if there are none.
-
-    The sample only chooses between two exact methods, so its errors never change a result.
-    """
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_LARGE_GROUP / threshold)
-    keys = rows.select(*group)
-    sizes = keys.sample(fraction=fraction, seed=0).groupBy(*group).count()
-    largest = sizes.filter(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    found = largest.limit(_MOST_LARGE_GROUPS).select(*group).toArrow()
-    return F.broadcast(spark.createDataFrame(found, keys.schema)) if found.num_rows else None
+    cut = scan_large_groups(rows.filter(hot), group, order, **steps)
+    return rows.filter(~hot).withColumns(results).unionByName(cut)

@@ -9,20 +9,24 @@ from renewcast.catalog import PERIOD_COLUMNS, PERIOD_KEY
 from renewcast.functions.cells import read_date
 from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup
+from renewcast.operators.skew import hot_keys
 from renewcast.plans.activity import typed_activity, usage_moments
 from renewcast.plans.opportunities import (
     closed_opportunities,
     is_closed_attempt,
     usable_opportunities,
 )
-from renewcast.plans.periods import TIMELINE
+from renewcast.plans.periods import TIMELINE, membership_periods
+from renewcast.settings import Reporting
+from renewcast.sources.storage import materialize
 
 
 def opportunities_in_periods(periods: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Each period with every closed opportunity created in it, or once with nulls if it has none."""
     details = ("opportunity_id", "created", "lead_source", "dropoff_stage")
-    events = usable_opportunities(opportunities).select("account_id", *details)
-    pairs = replace(TIMELINE, time="created").join(periods.select(*PERIOD_COLUMNS), events, "left")
+    events = materialize(usable_opportunities(opportunities).select("account_id", *details), "events")
+    stored = materialize(periods.select(*PERIOD_COLUMNS), "periods")
+    pairs = replace(TIMELINE, time="created").join(stored, events, "left")
     on_boundary = F.col("created").isin(F.col("start_ts"), F.col("end_ts"))
     return pairs.select(*PERIOD_COLUMNS, *details, on_boundary.alias("on_boundary"))
 
@@ -45,7 +49,7 @@ def events_around_periods(
     return counted.select(*PERIOD_KEY, "event_kind", "n_before", "n_within", "n_after", "n_undated")
 
 
-def unscored_periods(periods: DataFrame, opportunities: DataFrame) -> DataFrame:
+def unscored_periods(deals: DataFrame, opportunities: DataFrame, reporting: Reporting) -> DataFrame:
     """The periods that the feature table leaves out for want of a usable opportunity, and why."""
     closed = is_closed_attempt()
     attempts = opportunities.groupBy("account_id").agg(
@@ -58,8 +62,9 @@ def unscored_periods(periods: DataFrame, opportunities: DataFrame) -> DataFrame:
         .when(F.col("n_closed") == 0, "none closed")
         .otherwise("none dated")
     )
+    periods = membership_periods(deals, reporting)
     return (
-        lookup(periods, attempts, ["account_id"])
+        lookup(periods, attempts, ["account_id"], hot=hot_keys(deals, "account_id"))
         .fillna(0, subset=["n_raw", "n_usable"])
         .filter(F.col("n_usable") == 0)
         .select(*PERIOD_COLUMNS, reason.alias("reason"), "n_raw")
@@ -80,8 +85,9 @@ def unclaimed_activity(periods: DataFrame, activity: DataFrame) -> DataFrame:
         .when(at > F.col("last_end"), "after last")
         .otherwise("between")
     )
+    unclaimed = TIMELINE.outside(usage_moments(activity), periods)
     return (
-        lookup(TIMELINE.outside(usage_moments(activity), periods), memberships, ["account_id"])
+        lookup(unclaimed, memberships, ["account_id"], hot=hot_keys(activity, "account_id"))
         .groupBy("account_id", reason.alias("reason"))
         .agg(
             F.sum("n_rows").alias("n_rows"),

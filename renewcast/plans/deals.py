@@ -10,8 +10,9 @@ from renewcast.functions.membership import term_text
 from renewcast.functions.missing import count_present, missing_ratio
 from renewcast.functions.text import contains_any_case
 from renewcast.operators.columns import with_computed_once
-from renewcast.operators.joins import lookup
+from renewcast.operators.joins import lookup, with_keys_in
 from renewcast.operators.ordered import NextRow, nulls_last, position, scan_groups
+from renewcast.operators.skew import hot_keys
 from renewcast.sources.layouts import DEALS
 
 AREA_COLUMNS = tuple(name for name in DEALS.columns if name.startswith("area_"))
@@ -45,23 +46,21 @@ def _is_waitlisted() -> Column:
     return F.col("activated").isNull() & contains_any_case(F.col("deal_name"), "waitlist")
 
 
-def waitlisted_ids(deals: DataFrame) -> DataFrame:
-    """The ids of deals that wait for a place and were never activated. Null is one id."""
-    return deals.filter(~is_footer() & _is_waitlisted()).select("deal_id").distinct()
-
-
-def screen_deals(deals: DataFrame, waitlist: DataFrame | None = None) -> DataFrame:
+def screen_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """Give every raw deal its ``term_months`` and the first ``reason`` to reject it, if any.
 
-    A waitlisted id rejects its rows in every account. When ``deals`` holds only some accounts,
-    pass the :func:`waitlisted_ids` of the whole export as ``waitlist``.
+    Here and below, a table of distinct ``account_id`` values in ``accounts`` limits the work to
+    those accounts. Filtering the deals beforehand would not be the same: a deal that waits for a
+    place rejects every row with its id, in whichever account, and null counts as one id.
     """
-    waitlist = waitlisted_ids(deals) if waitlist is None else waitlist
-    # Reading the name before the join keeps its long notes out of any shuffle.
+    waitlist = deals.filter(~is_footer() & _is_waitlisted()).select("deal_id").distinct()
+    chosen = deals if accounts is None else with_keys_in(deals, accounts)
+    # Reading the name before the join keeps its long notes out of that shuffle.
     read = with_computed_once(
-        deals, {"term_months": read_term_months(deal_term_text()), "_waits": _is_waitlisted()}
+        chosen, {"term_months": read_term_months(deal_term_text()), "_waits": _is_waitlisted()}
     )
-    marked = lookup(read, waitlist.withColumn("_id_waits", F.lit(True)), ["deal_id"])
+    flags = waitlist.withColumn("_id_waits", F.lit(True))
+    marked = lookup(read, flags, ["deal_id"], hot=hot_keys(deals, "deal_id"))
     reason = (
         F.when(is_footer(), "footer")
         .when(F.col("_waits"), "waitlist")
@@ -73,9 +72,9 @@ def screen_deals(deals: DataFrame, waitlist: DataFrame | None = None) -> DataFra
     return marked.select(*deals.columns, "term_months", reason.alias("reason"))
 
 
-def accepted_deals(deals: DataFrame, waitlist: DataFrame | None = None) -> DataFrame:
+def accepted_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """The raw deals that pass screening, with their ``term_months``."""
-    return screen_deals(deals, waitlist).filter(F.col("reason").isNull()).drop("reason")
+    return screen_deals(deals, accounts).filter(F.col("reason").isNull()).drop("reason")
 
 
 def rejected_deals(deals: DataFrame) -> DataFrame:
@@ -83,10 +82,10 @@ def rejected_deals(deals: DataFrame) -> DataFrame:
     return screen_deals(deals).filter(F.col("reason").isNotNull()).drop("term_months")
 
 
-def clean_deals(deals: DataFrame, waitlist: DataFrame | None = None) -> DataFrame:
+def clean_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """The accepted deals with typed cells. An unreadable start date becomes null."""
     dated = with_computed_once(
-        accepted_deals(deals, waitlist), {"activated": read_date(F.col("activated"))}
+        accepted_deals(deals, accounts), {"activated": read_date(F.col("activated"))}
     )
     area_count = count_present(AREA_COLUMNS)
     return dated.select(
@@ -101,12 +100,12 @@ def clean_deals(deals: DataFrame, waitlist: DataFrame | None = None) -> DataFram
     )
 
 
-def ordered_deals(deals: DataFrame, waitlist: DataFrame | None = None) -> DataFrame:
+def ordered_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """Number each account's clean deals by start, undated ones last, and describe the next one.
 
     Adds ``deal_no``, ``next_activated``, ``next_type`` and ``next_term_months``.
     """
-    clean = clean_deals(deals, waitlist).drop("opportunity_id", "area_count", "area_type")
+    clean = clean_deals(deals, accounts).drop("opportunity_id", "area_count", "area_type")
     following = F.struct(
         F.col("activated").alias("next_activated"),
         F.col("membership_type").alias("next_type"),
@@ -116,7 +115,7 @@ def ordered_deals(deals: DataFrame, waitlist: DataFrame | None = None) -> DataFr
         clean,
         group=["account_id"],
         order=[*nulls_last("activated"), *nulls_last("deal_id"), "term_months", "membership_type"],
-        sized_by=deals.dropna(subset="account_id"),
+        hot=hot_keys(deals, "account_id"),
         deal_no=position(),
         following=NextRow(following),
     )

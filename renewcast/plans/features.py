@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from renewcast.catalog import MEASURES, PERIOD_COLUMNS, PERIOD_KEY, SALES_COLUMNS, TERM_COLUMNS
 from renewcast.functions.dates import midnight, plus_days
 from renewcast.operators.columns import union_by_name
-from renewcast.operators.joins import lookup
 from renewcast.plans.activity import usage_moments, with_means
 from renewcast.plans.opportunities import category_counts, usable_opportunities
 from renewcast.plans.periods import TIMELINE, membership_periods
@@ -45,14 +44,11 @@ def _with_totals(periods: DataFrame, kinds: Sequence[DataFrame], rules: FeatureR
     return TIMELINE.roll_up(periods, moments, sums, rules.include_end).fillna(0)
 
 
-def _with_sales_totals(
-    periods: DataFrame, opportunities: DataFrame, others: Sequence[DataFrame], rules: FeatureRules
+def _periods_in_scope(
+    deals: DataFrame, usable: DataFrame, reporting: Reporting, rules: FeatureRules
 ) -> DataFrame:
-    usable = usable_opportunities(opportunities)
-    totals = _with_totals(periods, [_sales_moments(usable), *others], rules)
-    if not rules.require_opportunity:
-        return totals
-    return lookup(totals, usable.select("account_id").distinct(), ["account_id"], "left_semi")
+    accounts = usable.select("account_id").distinct() if rules.require_opportunity else None
+    return membership_periods(deals, reporting, accounts)
 
 
 def _term_columns(rules: FeatureRules) -> list[str]:
@@ -61,10 +57,15 @@ def _term_columns(rules: FeatureRules) -> list[str]:
 
 
 def sales_features(
-    periods: DataFrame, opportunities: DataFrame, rules: FeatureRules = FeatureRules()
+    deals: DataFrame,
+    opportunities: DataFrame,
+    reporting: Reporting,
+    rules: FeatureRules = FeatureRules(),
 ) -> DataFrame:
     """Each period's term columns, and its sales attempts by lead source and funnel stage."""
-    totals = _with_sales_totals(periods, opportunities, [], rules)
+    usable = usable_opportunities(opportunities)
+    periods = _periods_in_scope(deals, usable, reporting, rules)
+    totals = _with_totals(periods, [_sales_moments(usable)], rules)
     return totals.selectExpr(*PERIOD_COLUMNS, *_term_columns(rules), *SALES_COLUMNS)
 
 
@@ -76,13 +77,15 @@ def usage_features(
     return with_means(totals).selectExpr(*PERIOD_COLUMNS, "n_rows", *MEASURES)
 
 
-def _all_totals(
-    periods: DataFrame, described_by: Sequence[str], exports: Exports, rules: FeatureRules
+def _numeric_totals(
+    periods: DataFrame,
+    described_by: Sequence[str],
+    usable: DataFrame,
+    activity: DataFrame,
+    rules: FeatureRules,
 ) -> DataFrame:
-    usage = _usage_moments(exports.activity, rules)
-    totals = _with_sales_totals(periods, exports.opportunities, [usage], rules)
-    numeric = (*_term_columns(rules), *SALES_COLUMNS, *MEASURES)
-    return totals.selectExpr(*described_by, *numeric, "n_rows")
+    totals = _with_totals(periods, [_sales_moments(usable), _usage_moments(activity, rules)], rules)
+    return totals.selectExpr(*described_by, *_term_columns(rules), *SALES_COLUMNS, *MEASURES, "n_rows")
 
 
 def feature_totals(
@@ -90,7 +93,9 @@ def feature_totals(
 ) -> DataFrame:
     """The feature table in a form that more usage can be added to: every measure is still a sum,
     and ``n_rows`` counts the usage rows behind it."""
-    return _all_totals(membership_periods(exports.deals, reporting), PERIOD_COLUMNS, exports, rules)
+    usable = usable_opportunities(exports.opportunities)
+    periods = _periods_in_scope(exports.deals, usable, reporting, rules)
+    return _numeric_totals(periods, PERIOD_COLUMNS, usable, exports.activity, rules)
 
 
 def feature_table(
@@ -103,12 +108,17 @@ def feature_table(
 def early_warning_features(
     exports: Exports, reporting: Reporting, lead_days: int = 90
 ) -> DataFrame:
-    """Features from the events before ``cutoff_ts``, which lies ``lead_days`` before a period's
-    end, so that the sale that renews a period cannot give its outcome away."""
+    """Features of all periods from the events before ``cutoff_ts``, which lies ``lead_days`` before
+    a period's end, so that the sale that renews a period cannot give its outcome away."""
     cutoff = F.least(plus_days(F.col("end_ts"), -lead_days), midnight(reporting.as_of))
     shortened = membership_periods(exports.deals, reporting).withColumns(
         {"full_end_ts": F.col("end_ts"), "end_ts": cutoff}
     )
-    described_by = (*PERIOD_KEY, "start_ts", "full_end_ts AS end_ts", "status", "end_ts AS cutoff_ts")
-    rules = FeatureRules(require_opportunity=False, include_end=False, term_as_flag=True)
-    return with_means(_all_totals(shortened, described_by, exports, rules)).drop("n_rows")
+    totals = _numeric_totals(
+        shortened,
+        [*PERIOD_KEY, "start_ts", "full_end_ts AS end_ts", "status", "end_ts AS cutoff_ts"],
+        usable_opportunities(exports.opportunities),
+        exports.activity,
+        FeatureRules(include_end=False, term_as_flag=True),
+    )
+    return with_means(totals).drop("n_rows")

@@ -19,6 +19,7 @@ from renewcast.functions.dates import (
 from renewcast.functions.membership import expiry_status
 from renewcast.operators.joins import lookup
 from renewcast.operators.ordered import nulls_last
+from renewcast.operators.skew import hot_keys
 from renewcast.plans.deals import due_time
 from renewcast.settings import Reporting
 from renewcast.sources.storage import materialize
@@ -43,9 +44,9 @@ def cohort_retention(clean: DataFrame, reporting: Reporting) -> DataFrame:
 
     group = ["cohort", "years_since"]
     reached = anniversaries(accounts, joined, as_of)
-    covered = anniversaries(
-        lookup(covers, accounts, ["account_id"]), F.col("activated"), F.least("due", as_of)
-    ).filter("activated <= anniversary AND anniversary < due")
+    deals = lookup(covers, accounts, ["account_id"], hot=hot_keys(covers, "account_id"))
+    nearby = anniversaries(deals, F.col("activated"), F.least("due", as_of))
+    covered = nearby.filter("activated <= anniversary AND anniversary < due")
     retained = covered.groupBy(*group).agg(F.count_distinct("account_id").alias("n_retained"))
     return (
         lookup(reached.groupBy(*group).agg(F.count("*").alias("n_accounts")), retained, group)

@@ -15,7 +15,7 @@ TIMELINE = Timeline(key="account_id", start="start_ts", end="end_ts", time="at")
 
 
 def membership_periods(
-    deals: DataFrame, reporting: Reporting, waitlist: DataFrame | None = None
+    deals: DataFrame, reporting: Reporting, accounts: DataFrame | None = None
 ) -> DataFrame:
     """One period per dated deal of the raw export, ending when the next deal starts or, failing
     that, when its own term runs out.
@@ -29,7 +29,7 @@ def membership_periods(
         expiry_status(end, midnight(reporting.as_of), reporting.grace_months)
     )
     return (
-        ordered_deals(deals, waitlist)
+        ordered_deals(deals, accounts)
         .filter(F.col("activated").isNotNull() & ~next_type.eqNullSafe(NO_VALUE))
         .select(
             "account_id",

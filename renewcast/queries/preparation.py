@@ -75,8 +75,8 @@ def prepare_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_opportunity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales attempts made during each period, by lead source and funnel stage."""
-    attempts = read_table(spark, data_dir, "opportunities")
-    return features.sales_features(periods_of(spark, data_dir), attempts)
+    deals, attempts, _ = read_exports(spark, data_dir)
+    return features.sales_features(deals, attempts, REPORTING)
 
 
 def period_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,47 +1,23 @@
-"""Reading delivered CSV files, each by its own header.
+"""Delivered CSV files that lie in a table of ``file_id``, ``kind``, ``file_name`` and ``content``."""
 
-Spark's CSV source matches columns by position across all files of a scan, and cannot read files
-that arrive as cells of a table. Deliveries differ in layout from file to file, so their records and
-fields are cut out with Spark's regular expressions instead, all in the JVM.
-
-A table of files has the columns ``file_id``, ``kind``, ``file_name`` and ``content``.
-"""
-
-import codecs
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup
-from renewcast.sources.layouts import LAYOUTS, MISSING_MARKERS, Layout
+from renewcast.operators.skew import hot_keys
+from renewcast.sources import csv_text
+from renewcast.sources.layouts import LAYOUTS, Layout
 from renewcast.sources.storage import materialize
 
 CSV_PATTERN = "*.csv"
 
-# RFC 4180, leniently: a quote is special only at the start of a field, and a lone CR is text.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
 # Files are dealt out to tasks in blocks of this many records, since their sizes are very uneven.
 _BLOCK_RECORDS = 2000
 
 
-def files_at(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The files at a path or glob as a table of files. No match is an error."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.lit(layout.kind).alias("kind"),
-            F.col("path").alias("file_name"),
-            "content",
-        )
-    )
-
-
 def select_files(files: DataFrame, layout: Layout, pattern: str = CSV_PATTERN) -> DataFrame:
     """The files of one kind whose name fits a pattern with the wildcards ``*`` and ``?``."""
     like = re.sub(r"[%_\\]", r"\\\g<0>", pattern).replace("*", "%").replace("?", "_")
@@ -53,107 +29,46 @@ def content_digest() -> Column:
     return F.sha2("content", 256)
 
 
-def _text(layout: Layout) -> Column:
-    """A file's decoded content without byte order mark. Bad bytes spoil only their own cell."""
-    content, mark = F.col("content"), codecs.BOM_UTF8
-    has_mark = F.substring(content, 1, len(mark)) == F.lit(mark)
-    body = F.when(has_mark, F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
-    if layout.encoding == "UTF-8":
-        return F.make_valid_utf8(body.cast("string"))
-    return F.decode(body, layout.encoding)
-
-
-def _fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def _headings(header: Column) -> Column:
-    return F.transform(_fields(header), _unquote)
-
-
 def read_records(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record after the header: ``file_name``, the layout's columns as text, and
-    ``rejected_record``, which holds the raw text of a record with more fields than its header.
-
-    Columns are found by heading; absent ones, missing markers and the tail of a short record are
-    null. Empty lines are skipped.
-    """
-    records = F.col("records")
-    starts = F.when(F.size(records) > 1, F.sequence(F.lit(2), F.size(records), F.lit(_BLOCK_RECORDS)))
-    blocks = (
-        files.withColumn("records", F.regexp_extract_all(_text(layout), F.lit(_RECORD), 0))
-        .withColumn("headings", _headings(F.get(records, 0)))
-        .select(
-            "file_name",
-            F.size("headings").alias("width"),
-            F.transform(
-                F.lit(list(layout.headings.values())),
-                lambda heading: F.array_position("headings", heading).cast("int") - 1,
-            ).alias("places"),
-            F.posexplode(
-                F.transform(starts, lambda start: F.slice(records, start, _BLOCK_RECORDS))
-            ).alias("block_no", "block"),
-        )
+    """The records of all files, each file read by its own header; see :func:`csv_text.to_columns`."""
+    records, size = F.col("records"), F.size("records")
+    starts = F.when(size > 1, F.sequence(F.lit(2), size, F.lit(_BLOCK_RECORDS)))
+    blocks = F.transform(starts, lambda start: F.slice(records, start, _BLOCK_RECORDS))
+    dealt = (
+        files.withColumn("records", csv_text.all_records(csv_text.file_text(F.col("content"), layout)))
+        .withColumn("arrangement", csv_text.arrangement(F.get(records, 0), layout))
+        .select("file_name", "arrangement", F.posexplode(blocks).alias("block_no", "block"))
         .repartition("file_name", "block_no")
     )
-
-    cells = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquote)
-    values = F.transform(cells, lambda cell: F.when(~cell.isin(*MISSING_MARKERS), cell))
-    return (
-        blocks.withColumn("record", F.explode("block"))
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumn("cells", values)
-        .selectExpr(
-            "file_name",
-            *(f"cells[{place}] AS {name}" for place, name in enumerate(layout.columns)),
-            "if(size(fields) > width, record, null) AS rejected_record",
-        )
-    )
-
-
-def accepted(records: DataFrame) -> DataFrame:
-    """File name and cells of the records that fit their header."""
-    return records.filter(F.col("rejected_record").isNull()).drop("rejected_record")
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    """File name and raw text of the records that do not fit their header."""
-    return records.dropna(subset="rejected_record").select("file_name", "rejected_record")
+    return csv_text.to_columns(dealt.withColumn("record", F.explode("block")), layout)
 
 
 def check_headers(files: DataFrame, pattern: str = CSV_PATTERN) -> DataFrame:
     """Per file, the headings that are missing or extra, whether the expected ones are out of
     order, and the earliest file of its kind that it is a ``copy_of``."""
-    checked = materialize(
-        union_by_name(_check_kind(select_files(files, kind, pattern), kind) for kind in LAYOUTS),
-        "headers",
-    )
+    kinds = (_check_kind(select_files(files, layout, pattern), layout) for layout in LAYOUTS)
+    checked = materialize(union_by_name(kinds), "headers")
     same_content = ["kind", "digest"]
     originals = checked.groupBy(*same_content).agg(F.min("file_id").alias("copy_of"))
-    linked = lookup(checked, originals, same_content)
+    linked = lookup(checked, originals, same_content, hot=hot_keys(checked, "digest"))
     return linked.withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("digest")
 
 
 def _check_kind(files: DataFrame, layout: Layout) -> DataFrame:
-    header = F.regexp_substr(_text(layout), F.lit(_RECORD))
+    header = csv_text.first_record(csv_text.file_text(F.col("content"), layout))
     found, expected = F.col("found"), F.lit(list(layout.headings.values()))
+    # An intersection keeps the order of its first argument.
+    reordered = F.array_intersect(found, expected) != F.array_intersect(expected, found)
 
     def listed(headings: Column) -> Column:
         return F.array_join(F.sort_array(headings), "|")
 
-    return files.withColumn("found", F.coalesce(_headings(header), F.array())).select(
+    return files.withColumn("found", F.coalesce(csv_text.headings(header), F.array())).select(
         "file_id",
         "kind",
         "file_name",
         listed(F.array_except(expected, found)).alias("missing_headers"),
         listed(F.array_except(found, expected)).alias("extra_headers"),
-        (F.array_intersect(found, expected) != F.array_intersect(expected, found)).alias("reordered"),
+        reordered.alias("reordered"),
         content_digest().alias("digest"),
     )

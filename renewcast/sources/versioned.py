@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup
+from renewcast.operators.skew import hot_keys
 from renewcast.sources import filesystem
 from renewcast.sources.storage import small_table
 
@@ -101,13 +102,16 @@ class VersionedTable:
             return self._snapshots.read(snapshot)
         changes = self._changes.read(later)
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+
+        def against_newest(rows: DataFrame, how: str) -> DataFrame:
+            return lookup(rows, newest, self.key, how, hot_keys(rows, *self.key))
+
         if len(later) > 1:
-            changes = lookup(changes, newest, self.key).filter("_version = _newest")
+            changes = against_newest(changes, "inner").filter("_version = _newest")
         current = changes.filter("NOT _removed").drop("_removed", "_version", "_newest")
         if not snapshot:
             return current
-        untouched = lookup(self._snapshots.read(snapshot), newest, self.key, "left_anti")
-        return untouched.unionByName(current)
+        return against_newest(self._snapshots.read(snapshot), "left_anti").unionByName(current)
 
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The keys that were replaced or removed between two versions."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.operators.joins import lookup
-from renewcast.sources import export_files
+from renewcast.sources import csv_text, export_files
 from renewcast.sources.layouts import ACTIVITY
 from renewcast.sources.storage import cached
 from renewcast.sources.versioned import BatchLog
@@ -39,8 +39,8 @@ class ActivityFileLoader(StreamJob):
         self.loaded.append(number, lookup(distinct, self.loaded.read(), ["digest"], "left_anti"))
         fresh = batch.join(self.loaded.read([number]), "file_id", "left_semi")
         with cached(export_files.read_records(fresh, ACTIVITY)) as records:
-            self.quarantine.append(number, export_files.rejected(records))
-            self.records.append(number, export_files.accepted(records))
+            self.quarantine.append(number, csv_text.rejected(records))
+            self.records.append(number, csv_text.accepted(records))
 
     def result(self) -> DataFrame:
         return self.records.read().drop("file_name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from renewcast.catalog import MEASURES, PERIOD_KEY
 from renewcast.functions.dates import midnight, month_start, plus_days
 from renewcast.operators.columns import union_by_name
-from renewcast.operators.joins import lookup
+from renewcast.operators.joins import lookup, with_keys_in
 from renewcast.plans.activity import (
     measure_sums,
     typed_activity,
@@ -56,7 +56,7 @@ def _usage_totals(latest: str) -> list[Column]:
 def added_usage(periods: DataFrame, batch: DataFrame) -> DataFrame:
     """What a batch of raw usage adds to each period that it touches: ``n_rows``, ``last_matched``
     and the sum of every measure. Only the periods of the batch's accounts are looked at."""
-    theirs = lookup(periods, batch.select("account_id").distinct(), ["account_id"], "left_semi")
+    theirs = with_keys_in(periods, batch.select("account_id").distinct())
     spans = theirs.select(*TIMELINE.span, "period_no")
     added = TIMELINE.roll_up(spans, usage_moments(batch), _usage_totals("at"), how="inner")
     return added.drop("start_ts", "end_ts")

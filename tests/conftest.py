@@ -49,7 +49,7 @@ def many_slices(configure):
     """Make tiny inputs take the paths of huge ones: large groups, cut into several slices."""
     configure(
         {
-            "spark.renewcast.largeGroupRows": "20",
+            "spark.renewcast.hotKeyRows": "20",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )

@@ -8,10 +8,11 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from renewcast.jobs import ingest
 from renewcast.queries import files as queries
-from renewcast.sources import export_files
+from renewcast.sources import csv_text, export_files, export_folders
 from renewcast.sources.layouts import ACTIVITY, DEALS, LAYOUTS, MISSING_MARKERS, OPPORTUNITIES
 from renewcast.sources.storage import small_table
 from renewcast.sources.tables import table_path
@@ -73,7 +74,28 @@ def test_records_of_files_in_all_dialects(spark, layout):
     contents = {f"{no}.csv": random_file(rng, layout, no) for no in [*range(40), 6000]}
     contents |= {"empty.csv": b"", "blank.csv": b"\r\n\n"}
     records = export_files.read_records(file_table(spark, layout, contents), layout)
-    assert_same_rows(export_files.accepted(records), named_records(contents, layout))
+    assert_same_rows(csv_text.accepted(records), named_records(contents, layout))
+
+
+@pytest.mark.parametrize("layout", [DEALS, ACTIVITY], ids=lambda layout: layout.kind)
+def test_large_files_are_split_between_tasks_even_inside_a_record(spark, configure, tmp_path, layout):
+    configure({"spark.sql.files.maxPartitionBytes": "3001"})
+    rng = random.Random(8)
+    contents = {f"{no}.csv": random_file(rng, layout, no) for no in (0, 3, 900, 901, 902, 903)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    records = export_folders.read_records_at(spark, f"{tmp_path}/*.csv", layout, split_above=1000)
+    named = records.withColumn("file_name", F.substring_index("file_name", "/", -1))
+    assert_same_rows(csv_text.accepted(named), named_records(contents, layout))
+
+
+def test_stray_quotes_in_a_large_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(export_folders, "MAX_RECORD_BYTES", 10)
+    # The quoting is broken on purpose.
+    (tmp_path / "a.csv").write_text('Deal Name\na 5" nail\nsound\n"never closed\nlost\n')
+    records = export_folders.read_records_at(spark, f"{tmp_path}/a.csv", DEALS, split_above=0)
+    assert_same_rows(csv_text.accepted(records).select("deal_name"), [('a 5" nail',), ("sound",)])
+    assert_same_rows(csv_text.rejected(records).drop("file_name"), [('"never closed',), ("lost",)])
 
 
 def test_a_note_of_a_million_characters(spark):

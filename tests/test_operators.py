@@ -51,7 +51,7 @@ def test_breakdown_of_one_column(numbers):
     assert_same_rows(value_breakdown(numbers, "label"), expected)
 
 
-def test_heavy_hitters_are_exact_among_far_more_values_than_the_sketch_holds(spark):
+def test_heavy_hitters_are_exact_among_far_more_values_than_buckets(spark):
     kind = "CASE WHEN id % 50 = 0 THEN -1 WHEN id % 50 = 1 AND id > 1 THEN -2 ELSE id END AS kind"
     rows = spark.range(0, 50_000, numPartitions=7).selectExpr(kind)
     assert_same_rows(heavy_hitters(rows, "kind", 0.02), [(-1, 1000, 50_000)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from renewcast.operators import ordered
 from renewcast.operators.ordered import GroupTotal, LastKnown, NextRow, RunningSum, position
 from renewcast.operators.quantiles import exact_quantiles, quantile_bins
+from renewcast.operators.skew import hot_keys
 from renewcast.sources.storage import small_table
 from tests.support import assert_same_rows, rows_of
 
@@ -60,7 +61,7 @@ def test_slices_from_range_partitioning(rows, group):
 
 
 def test_only_large_groups_are_sliced(rows):
-    scanned = ordered.scan_groups(rows, ["key"], ["at"], **steps())
+    scanned = ordered.scan_groups(rows, ["key"], ["at"], hot_keys(rows, "key"), **steps())
     assert_same_rows(scanned, with_plain_window(rows, ["key"]))
     sliced = rows.sparkSession.read.parquet(*scanned.inputFiles())
     assert {row.key for row in sliced.collect()} == {"hot", None}
@@ -68,7 +69,7 @@ def test_only_large_groups_are_sliced(rows):
 
 def test_identical_rows_are_numbered_across_several_slices(spark):
     copies = spark.range(0, 600, numPartitions=6).selectExpr("id * 0 AS key", "id * 0 AS at")
-    scanned = ordered.scan_groups(copies, ["key"], ["at"], place=position())
+    scanned = ordered.scan_groups(copies, ["key"], ["at"], hot_keys(copies, "key"), place=position())
     assert sorted(row.place for row in scanned.collect()) == list(range(1, 601))
     assert len(scanned.inputFiles()) >= 6
 
