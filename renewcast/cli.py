@@ -74,7 +74,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     out = argparse.ArgumentParser(add_help=False)
-    out.add_argument("--out", required=True, type=Outputs.under, help="folder of the stages' outputs")
+    out.add_argument("--out", required=True, type=Outputs.under, help="folder of all outputs")
 
     preparation = argparse.ArgumentParser(add_help=False)
     add = preparation.add_argument
@@ -117,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run one of the ready-made queries")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder of the input tables")
-    query.add_argument("--save", help="write the result to a new Parquet table instead of showing it")
+    query.add_argument("--save", help="write the result to a new Parquet table")
     return parser
 
 

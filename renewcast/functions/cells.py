@@ -1,8 +1,8 @@
 """Reading dates, numbers and membership terms out of exported text cells.
 
 Every reader gives null for text that it cannot read. None depends on the session's time zone or
-on ANSI mode. The expressions are kept small on purpose: Spark generates one method for all cells
-of a row, and the JVM does not compile a method of more than 8,000 bytes.
+on ANSI mode. The expressions are kept small on purpose: Spark may generate one method for all
+cells of a row, and the JVM does not compile a method of more than 8,000 bytes.
 """
 
 import string

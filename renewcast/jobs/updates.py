@@ -111,7 +111,8 @@ def compare_periods(before: DataFrame, after: DataFrame) -> DataFrame:
     content = F.struct(*after.drop(*PERIOD_KEY).columns)
     earlier = F.col("earlier")
     kind = F.when(earlier.isNull(), "added").when(earlier == content, "same").otherwise("changed")
-    paired = after.join(before.select(*PERIOD_KEY, content.alias("earlier")), list(PERIOD_KEY), "left")
+    previous = before.select(*PERIOD_KEY, content.alias("earlier"))
+    paired = after.join(previous, list(PERIOD_KEY), "left")
     return paired.select(*after.columns, kind.alias("change_kind"))
 
 

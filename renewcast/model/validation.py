@@ -1,5 +1,6 @@
 """Measuring the model on periods that had no part in making it."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 import numpy as np
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from renewcast.catalog import FEATURES, PERIOD_KEY
 from renewcast.functions.dates import midnight
 from renewcast.model.logistic import Subset, examples, fit_model
+from renewcast.model.metrics import area_under_curve
+from renewcast.operators.columns import features_and_label, union_by_name
 from renewcast.operators.scaling import Ranges
-from renewcast.operators.splitting import TRAIN, train_test_split
+from renewcast.operators.splitting import TEST, TRAIN, train_test_split
 from renewcast.operators.undersampling import centroid_undersample
 from renewcast.plans.periods import with_known_outcome
 from renewcast.settings import Penalty, Reporting
@@ -27,7 +30,7 @@ def split_first_evaluation(
 ) -> DataFrame:
     """Hold out real periods of the unscaled feature table, then scale, balance and fit on the
     others alone. Returns every period with a known outcome, its ``split`` and its prediction."""
-    known = with_known_outcome(features).selectExpr(*PERIOD_KEY, "label", *FEATURES)
+    known = features_and_label(with_known_outcome(features), "label", FEATURES, PERIOD_KEY)
     split = materialize(train_test_split(known, PERIOD_KEY, test_share, seed), "split")
     is_train = F.col("split") == TRAIN
     scaled = Ranges.fit(split.filter(is_train), FEATURES).scale(split)
@@ -36,10 +39,27 @@ def split_first_evaluation(
     return predicted.select(*PERIOD_KEY, "label", "split", "renew_likelihood", "prediction")
 
 
+def compare_feature_sets(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Held-out ``accuracy`` and ``auc`` of a model for each named feature table.
+
+    Tables that hold the same periods are split alike, so that only their features differ.
+    """
+    held_out = union_by_name(
+        split_first_evaluation(features).withColumn("feature_set", F.lit(name))
+        for name, features in tables.items()
+    ).filter(F.col("split") == TEST)
+    right = (F.col("prediction") == F.col("label")).cast("int")
+    pointwise = held_out.groupBy("feature_set").agg(
+        F.count("*").alias("test_rows"), F.avg(right).alias("accuracy")
+    )
+    scored = held_out.withColumnRenamed("renew_likelihood", "score")
+    return pointwise.join(area_under_curve(scored, ["feature_set"]), "feature_set")
+
+
 def temporal_backtest(
     features: DataFrame, reporting: Reporting, penalty: Penalty = Penalty(), min_per_label: int = 20
 ) -> DataFrame:
-    """For each year, scale and fit on the periods that ended earlier and predict those ending in it.
+    """For each year, scale and fit on the periods that ended earlier, and predict its own.
 
     A year needs ``min_per_label`` earlier periods of each outcome. All years share their passes.
     """

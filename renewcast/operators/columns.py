@@ -1,6 +1,6 @@
 """Checked projections, for tables whose columns are part of an agreement."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,23 @@ def drop_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.drop(*names)
 
 
+def features_and_label(
+    rows: DataFrame, label: str, features: Sequence[str] | None = None, key: Sequence[str] = ()
+) -> DataFrame:
+    """The key, the label and then the features in order; by default all other columns."""
+    features = rows.drop(*key, label).columns if features is None else features
+    wanted = (*key, label, *features)
+    require_columns(rows.columns, wanted)
+    return rows.selectExpr(*(f"`{name}`" for name in wanted))
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumn`` for each entry in turn, for costly expressions that are filtered on later.
+    """Like ``withColumn`` for each entry in turn, for costly values that are filtered on later.
 
     Catalyst copies an expression into every filter that it pushes down, so a parsed date would be
     parsed again for each null check. Filters on the output of a generator stay where they are.

@@ -94,8 +94,9 @@ class Timeline:
         moments = events.groupBy(self.key, self.time).agg(F.count("*").alias("_n"))
         # A span asks for the count just before the events at its start, and just after those at
         # its end.
-        edges = F.stack(F.lit(2), self.start, F.lit(-1), self.end, F.lit(1)).alias(self.time, "_side")
-        questions = periods.select(*self.span).distinct().select("*", edges)
+        edges = F.stack(F.lit(2), self.start, F.lit(-1), self.end, F.lit(1))
+        spans = periods.select(*self.span).distinct()
+        questions = spans.select("*", edges.alias(self.time, "_side"))
         timeline = union_by_name([moments, questions]).fillna(0, subset=["_n", "_side"])
         n, side = F.col("_n"), F.col("_side")
         running = self._scan(

@@ -12,8 +12,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.sources.storage import cached
-
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so that executors need
@@ -53,7 +51,10 @@ class RowBlocks:
 
 @contextmanager
 def row_blocks(rows: DataFrame, columns: Sequence[str]) -> Iterator[RowBlocks]:
-    """Pack non-null numeric columns into blocks once, for repeated passes over them."""
+    """Pack non-null numeric columns into blocks once, for repeated passes over them.
+
+    ``rows`` should come from a stored table, from which a lost executor's blocks are packed again.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,5 +62,8 @@ def row_blocks(rows: DataFrame, columns: Sequence[str]) -> Iterator[RowBlocks]:
             yield pa.record_batch({"block": [block.tobytes()]})
 
     doubles = rows.selectExpr(*(f"double(`{name}`)" for name in columns))
-    with cached(doubles.mapInArrow(pack, "block binary")) as blocks:
+    blocks = doubles.mapInArrow(pack, "block binary").persist()
+    try:
         yield RowBlocks(blocks, len(columns))
+    finally:
+        blocks.unpersist()

@@ -1,6 +1,7 @@
 """Which events the membership periods claim, and which periods and events are left over."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +13,44 @@ from renewcast.operators.joins import lookup
 from renewcast.operators.skew import hot_keys
 from renewcast.plans.activity import typed_activity, usage_moments
 from renewcast.plans.opportunities import (
+    category_counts,
     closed_opportunities,
     is_closed_attempt,
     usable_opportunities,
 )
 from renewcast.plans.periods import TIMELINE, membership_periods
+from renewcast.session import concurrently
 from renewcast.settings import Reporting
 from renewcast.sources.storage import materialize
 
 
+def _listed(periods: DataFrame, events: DataFrame, time: str, how: str) -> DataFrame:
+    """Join periods to single events, storing both first since the join reads them repeatedly."""
+    stored_periods, stored_events = concurrently(
+        periods.sparkSession,
+        partial(materialize, periods.select(*PERIOD_COLUMNS), "periods"),
+        partial(materialize, events.dropna(subset=["account_id", time]), "events"),
+    )
+    pairs = replace(TIMELINE, time=time).join(stored_periods, stored_events, how)
+    return pairs.selectExpr(*PERIOD_COLUMNS, *events.drop("account_id").columns)
+
+
 def opportunities_in_periods(periods: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Each period with every closed opportunity created in it, or once with nulls if it has none."""
-    details = ("opportunity_id", "created", "lead_source", "dropoff_stage")
-    events = materialize(usable_opportunities(opportunities).select("account_id", *details), "events")
-    stored = materialize(periods.select(*PERIOD_COLUMNS), "periods")
-    pairs = replace(TIMELINE, time="created").join(stored, events, "left")
+    """Each period with every closed opportunity created in it, or else once with nulls."""
+    events = usable_opportunities(opportunities).drop("stage")
     on_boundary = F.col("created").isin(F.col("start_ts"), F.col("end_ts"))
-    return pairs.select(*PERIOD_COLUMNS, *details, on_boundary.alias("on_boundary"))
+    return _listed(periods, events, "created", "left").withColumn("on_boundary", on_boundary)
+
+
+def sales_times_in_periods(periods: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Each time at which a period saw closed opportunities, with their counts by category."""
+    counts = category_counts(usable_opportunities(opportunities))
+    return _listed(periods, counts, "created", "inner")
+
+
+def activity_in_periods(periods: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each readable usage row with every period that holds it."""
+    return _listed(periods, typed_activity(activity), "matched", "inner")
 
 
 def events_around_periods(

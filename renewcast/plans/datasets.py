@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from renewcast.catalog import EXCLUDED_COLUMNS, FEATURES, PERIOD_COLUMNS, PERIOD_KEY
 from renewcast.functions.membership import outcome_label
-from renewcast.operators.columns import drop_columns
+from renewcast.operators.columns import drop_columns, features_and_label
 from renewcast.operators.scaling import Ranges
 from renewcast.operators.splitting import train_test_split
 from renewcast.operators.undersampling import centroid_undersample
@@ -29,7 +29,7 @@ def model_datasets(features: DataFrame, ranges: Ranges) -> DataFrame:
 def training_rows(datasets: DataFrame) -> DataFrame:
     """Key, label and features of the periods with a known outcome."""
     known = datasets.filter(F.col("dataset") == TRAINING)
-    return known.drop("start_ts", "end_ts", "status", "dataset")
+    return features_and_label(known, "label", FEATURES, PERIOD_KEY)
 
 
 def scoring_rows(datasets: DataFrame) -> DataFrame:

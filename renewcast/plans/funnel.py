@@ -35,6 +35,7 @@ def funnel_by_quarter(closed: DataFrame) -> DataFrame:
             *(F.count_if(step >= no).alias(name) for no, name in enumerate(_REACHED, start=1)),
         )
     )
+    # The window comes after the aggregation, and sees one row for each lead source.
     in_quarter = F.sum(n_closed).over(Window.partitionBy("quarter_label"))
     return counts.withColumns(
         {"win_rate": F.col("n_won") / n_closed, "quarter_share": n_closed / in_quarter}

@@ -37,7 +37,7 @@ def cohort_retention(clean: DataFrame, reporting: Reporting) -> DataFrame:
         numbers = F.sequence(F.year(first) - F.year(joined), F.year(last) - F.year(joined))
         return (
             rows.filter(first <= last)
-            .select("*", quarter_label(joined).alias("cohort"), F.explode(numbers).alias("years_since"))
+            .withColumns({"cohort": quarter_label(joined), "years_since": F.explode(numbers)})
             .withColumn("anniversary", plus_months(joined, 12 * F.col("years_since")))
             .filter((F.col("years_since") > 0) & (F.col("anniversary") <= as_of))
         )

@@ -10,22 +10,23 @@ from renewcast.plans.deals import AREA_COLUMNS, accepted_deals, area_type, order
 from renewcast.plans.opportunities import usable_opportunities
 from renewcast.plans.periods import TIMELINE
 
-_TALLIES = ("n_periods", "n_renewed", "n_churned")
-
 
 def _tally() -> list[Column]:
     status = F.col("status")
-    counts = F.count("*"), F.count_if(status == catalog.RENEWED), F.count_if(status == catalog.CHURNED)
-    return [count.alias(name) for name, count in zip(_TALLIES, counts)]
+    return [
+        F.count("*").alias("n_periods"),
+        F.count_if(status == catalog.RENEWED).alias("n_renewed"),
+        F.count_if(status == catalog.CHURNED).alias("n_churned"),
+    ]
 
 
 def _merged_tallies() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _TALLIES]
+    return [F.sum(name).alias(name) for name in ("n_periods", "n_renewed", "n_churned")]
 
 
 def _with_rate(tallies: DataFrame) -> DataFrame:
     """Add the share of known outcomes that are renewals; null while none is known."""
-    return tallies.withColumn("renewal_rate", F.expr("try_divide(n_renewed, n_renewed + n_churned)"))
+    return tallies.selectExpr("*", "try_divide(n_renewed, n_renewed + n_churned) AS renewal_rate")
 
 
 def rate_by_term(periods: DataFrame) -> DataFrame:
@@ -73,6 +74,7 @@ def transitions(deals: DataFrame) -> DataFrame:
     """How often each type of deal follows each other type, and how the term changes with it."""
     change = F.col("next_term_months") - F.col("term_months")
     n_transitions = F.count("*")
+    # The window comes after the aggregation, and sees one row for each following type.
     from_same_type = F.sum(n_transitions).over(Window.partitionBy("from_type"))
     return (
         ordered_deals(deals)

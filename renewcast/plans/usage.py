@@ -14,7 +14,7 @@ from renewcast.plans.activity import typed_activity, usage_moments
 from renewcast.plans.periods import TIMELINE, with_known_outcome
 
 # A quantile's rank is off by at most one row in this many.
-_QUANTILE_ACCURACY = 5000
+_RANK_ACCURACY = 5000
 # 2^14 buckets give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -32,9 +32,8 @@ def usage_before_expiry(
         return F.floor(seconds / (window_days * SECONDS_PER_DAY)).cast("int")
 
     n_windows = F.least(windows_before_end("start_ts"), F.lit(windows)).alias("n_windows")
-    long_enough = (
-        with_known_outcome(periods).select(*TIMELINE.span, "label", n_windows).filter("n_windows > 0")
-    )
+    known = with_known_outcome(periods).select(*TIMELINE.span, "label", n_windows)
+    long_enough = known.filter("n_windows > 0")
     group = ["label", "window_no"]
     offered = (
         long_enough.withColumn("window_no", F.explode(F.sequence(F.lit(1), "n_windows")))
@@ -101,14 +100,12 @@ def merge_spells(pieces: DataFrame, gap_days: int) -> DataFrame:
 def yearly_quantiles(activity: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
     """Estimated percentiles of every measure per year, from mergeable sketches in one pass."""
     shares = F.lit([percent / 100 for percent in percents])
+    sketches = (F.percentile_approx(name, shares, _RANK_ACCURACY).alias(name) for name in MEASURES)
     sketched = (
         typed_activity(activity)
         .dropna(subset="matched")
         .groupBy(F.year("matched").alias("matched_year"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in MEASURES),
-        )
+        .agg(F.count("*").alias("n_rows"), *sketches)
     )
     per_measure = sketched.unpivot(["matched_year", "n_rows"], None, "measure", "estimate")
     points = F.arrays_zip(F.lit(list(percents)).alias("percent"), "estimate")

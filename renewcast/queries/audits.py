@@ -65,8 +65,20 @@ def interval_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.opportunities_in_periods(periods_of(spark, data_dir), opportunities)
 
 
+def period_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts behind each period's sales features, one row per time of creation."""
+    opportunities = read_table(spark, data_dir, "opportunities")
+    return coverage.sales_times_in_periods(periods_of(spark, data_dir), opportunities)
+
+
+def interval_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind each period's usage features, with the login and file that each came from."""
+    activity = read_table(spark, data_dir, "activity")
+    return coverage.activity_in_periods(periods_of(spark, data_dir), activity)
+
+
 def interval_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of an account's opportunities and usage rows lie before, in and after each period."""
+    """How many of its account's attempts and usage rows lie before, in and after each period."""
     _, opportunities, activity = read_exports(spark, data_dir)
     return coverage.events_around_periods(periods_of(spark, data_dir), opportunities, activity)
 

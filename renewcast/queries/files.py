@@ -42,4 +42,5 @@ def feature_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table, built straight from the delivered files."""
     outputs = scratch_outputs(spark)
     files = read_table(spark, data_dir, "export_files")
-    return store_feature_table(ingest.exports_from_files(files, outputs.quarantine), outputs, REPORTING)
+    exports = ingest.exports_from_files(files, outputs.quarantine)
+    return store_feature_table(exports, outputs, REPORTING)

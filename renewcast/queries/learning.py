@@ -14,6 +14,7 @@ from renewcast.model.tuning import best_candidate, cross_validate, tuning_table
 from renewcast.operators import splitting, undersampling
 from renewcast.operators.scaling import Ranges
 from renewcast.plans.datasets import model_datasets, scoring_rows, training_rows
+from renewcast.plans.features import early_warning_features
 from renewcast.plans.periods import with_known_outcome
 from renewcast.queries.common import (
     REPORTING,
@@ -24,6 +25,7 @@ from renewcast.queries.common import (
 )
 from renewcast.settings import Grid, Penalty
 from renewcast.sources.storage import write_table
+from renewcast.sources.tables import read_exports
 
 
 def _labelled_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def logistic_path_l1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated accuracy of each penalty and strength; the winner is refitted and saved."""
+    """The cross-validated accuracy of each penalty and strength. The refitted winner is saved."""
     candidates = cross_validate(training_rows(datasets_of(spark, data_dir)), PERIOD_KEY, FEATURES)
     if candidates:
         best_candidate(candidates).model.save(spark, scratch_outputs(spark).model)
@@ -106,6 +108,14 @@ def split_first_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.split_first_evaluation(features_of(spark, data_dir))
 
 
+def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the model's skill is left when it cannot see a period's last 90 days."""
+    whole = features_of(spark, data_dir)
+    early = early_warning_features(read_exports(spark, data_dir), REPORTING)
+    same_periods = early.join(whole, list(PERIOD_KEY), "left_semi")
+    return validation.compare_feature_sets({"whole period": whole, "early warning": same_periods})
+
+
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each year's outcomes are predicted from those of earlier years."""
     return validation.temporal_backtest(features_of(spark, data_dir), REPORTING)

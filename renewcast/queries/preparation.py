@@ -15,6 +15,7 @@ from renewcast.queries.common import (
     periods_of,
     scratch_outputs,
 )
+from renewcast.settings import ActivityRules, FeatureRules
 from renewcast.sources.storage import scratch_path, write_table
 from renewcast.sources.tables import read_exports, read_table
 
@@ -52,7 +53,7 @@ def funnel_dropoff_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed attempts encoded with stored vocabularies of the lead sources and stages that occur."""
+    """Closed attempts, encoded with stored vocabularies of their lead sources and stages."""
     prefixes = {"lead_source": "source", "dropoff_stage": "stage"}
     closed = opportunities_of(spark, data_dir).select("opportunity_id", "account_id", *prefixes)
     learnt = encoding.learn_vocabularies(closed, list(prefixes))
@@ -85,6 +86,13 @@ def period_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.usage_features(periods_of(spark, data_dir), activity)
 
 
+def period_activity_stripped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage features with signs and decimal points stripped, for models trained that way."""
+    activity = read_table(spark, data_dir, "activity")
+    rules = FeatureRules(activity=ActivityRules(strip_punctuation=True))
+    return features.usage_features(periods_of(spark, data_dir), activity, rules)
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, unscaled feature table: each period's term, sales and usage columns."""
     return store_feature_table(read_exports(spark, data_dir), scratch_outputs(spark), REPORTING)

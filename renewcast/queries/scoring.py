@@ -57,3 +57,9 @@ def at_risk_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that count most against each membership that is predicted to churn."""
     return scoring.churn_reasons(datasets_of(spark, data_dir), _newest_model(spark, data_dir))
+
+
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many open memberships the newest model expects to lose in each month of expiry."""
+    rows = scoring_rows(datasets_of(spark, data_dir))
+    return scoring.churn_forecast(scoring.churn_report(rows, _newest_model(spark, data_dir)))

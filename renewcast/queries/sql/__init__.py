@@ -33,7 +33,8 @@ _COLUMN_LISTS = {
 
 def names() -> set[str]:
     """The queries that have a statement. Files in ``parts`` are only their building blocks."""
-    return {file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql")}
+    listed = (file.name for file in _FOLDER.iterdir())
+    return {name.removesuffix(".sql") for name in listed if name.endswith(".sql")}
 
 
 def statement(name: str) -> str:
@@ -51,7 +52,8 @@ def _source(name: str) -> str:
 def _with_dependencies(name: str) -> list[str]:
     """A file and all that it uses, each after its own dependencies."""
     direct = re.findall(r"\w+", "".join(re.findall(r"^-- uses:(.*)", _source(name), re.MULTILINE)))
-    return list(dict.fromkeys([*(step for used in direct for step in _with_dependencies(used)), name]))
+    earlier = (step for used in direct for step in _with_dependencies(used))
+    return [*dict.fromkeys(earlier), name]
 
 
 def _expanded(name: str) -> str:

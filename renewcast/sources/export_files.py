@@ -1,4 +1,4 @@
-"""Delivered CSV files that lie in a table of ``file_id``, ``kind``, ``file_name`` and ``content``."""
+"""Delivered CSV files in a table of ``file_id``, ``kind``, ``file_name`` and ``content``."""
 
 import re
 
@@ -30,12 +30,13 @@ def content_digest() -> Column:
 
 
 def read_records(files: DataFrame, layout: Layout) -> DataFrame:
-    """The records of all files, each file read by its own header; see :func:`csv_text.to_columns`."""
+    """Read each file by its own header, giving the rows of :func:`csv_text.to_columns`."""
+    text = csv_text.file_text(F.col("content"), layout)
     records, size = F.col("records"), F.size("records")
     starts = F.when(size > 1, F.sequence(F.lit(2), size, F.lit(_BLOCK_RECORDS)))
     blocks = F.transform(starts, lambda start: F.slice(records, start, _BLOCK_RECORDS))
     dealt = (
-        files.withColumn("records", csv_text.all_records(csv_text.file_text(F.col("content"), layout)))
+        files.withColumn("records", csv_text.all_records(text))
         .withColumn("arrangement", csv_text.arrangement(F.get(records, 0), layout))
         .select("file_name", "arrangement", F.posexplode(blocks).alias("block_no", "block"))
         .repartition("file_name", "block_no")

@@ -1,9 +1,14 @@
-"""Small marker files on whichever file system Spark is configured to reach."""
+"""Marker files and temporary folders on whichever file system Spark is configured to reach."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a location."""
@@ -44,9 +49,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder inside ``parent`` that lasts until the application ends."""
+    """Make a uniquely named folder inside ``parent``. It lasts until the application ends, or
+    until the enclosing :func:`temporary_scope` does."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+    filesystem, own_folder = _locate(spark, folder)
+    filesystem.mkdirs(own_folder)
+    if scope := _CLEAN_UP.get():
+        scope.callback(filesystem.delete, own_folder, True)
+    else:
+        filesystem.deleteOnExit(own_folder)
     return folder
+
+
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """On leaving the block, remove the temporary folders that this thread made within it."""
+    with ExitStack() as scope:
+        scope.callback(_CLEAN_UP.reset, _CLEAN_UP.set(scope))
+        yield

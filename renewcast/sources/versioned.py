@@ -86,7 +86,7 @@ class VersionedTable:
         """
         latest = self.version()
         if latest is not None and version < latest:
-            raise ValueError(f"{self.path} is at version {latest} and cannot take version {version}")
+            raise ValueError(f"{self.path} has moved on from version {version} to {latest}")
         changes = [rows.withColumn("_removed", F.lit(False))]
         if keys is not None:
             changes.append(keys.select(*self.key, F.lit(True).alias("_removed")))

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from renewcast.sources.filesystem import temporary_scope
 from renewcast.sources.tables import SCHEMAS
 from renewcast.sources.versioned import BatchLog, VersionedTable
 
@@ -49,11 +50,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at intervals such as ``10 minutes``, or else until nothing is left."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scope():
+                self.store(batch, batch_id + 1)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.shape(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
+            .foreachBatch(take)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

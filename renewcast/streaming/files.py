@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from renewcast.operators.joins import lookup
 from renewcast.sources import csv_text, export_files
 from renewcast.sources.layouts import ACTIVITY
-from renewcast.sources.storage import cached
+from renewcast.sources.storage import materialize
 from renewcast.sources.versioned import BatchLog
 from renewcast.streaming.base import StreamJob
 
@@ -38,9 +38,9 @@ class ActivityFileLoader(StreamJob):
         distinct = batch.groupBy(digest).agg(F.min("file_id").alias("file_id"))
         self.loaded.append(number, lookup(distinct, self.loaded.read(), ["digest"], "left_anti"))
         fresh = batch.join(self.loaded.read([number]), "file_id", "left_semi")
-        with cached(export_files.read_records(fresh, ACTIVITY)) as records:
-            self.quarantine.append(number, csv_text.rejected(records))
-            self.records.append(number, csv_text.accepted(records))
+        records = materialize(export_files.read_records(fresh, ACTIVITY), "records")
+        self.quarantine.append(number, csv_text.rejected(records))
+        self.records.append(number, csv_text.accepted(records))
 
     def result(self) -> DataFrame:
         return self.records.read().drop("file_name")

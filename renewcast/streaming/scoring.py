@@ -24,6 +24,8 @@ from renewcast.sources.tables import Exports
 from renewcast.streaming.base import UpsertJob
 from renewcast.streaming.usage import MEASURE_SCHEMA, added_usage
 
+_COUNT_SCHEMA = ", ".join(f"{name} bigint" for name in (*TERM_COLUMNS, *SALES_COLUMNS))
+
 
 @dataclass(frozen=True)
 class ChurnScores(UpsertJob):
@@ -35,8 +37,7 @@ class ChurnScores(UpsertJob):
 
     schema = (
         "account_id string, period_no int, start_ts timestamp_ntz, end_ts timestamp_ntz, "
-        f"status string, {', '.join(f'{name} bigint' for name in (*TERM_COLUMNS, *SALES_COLUMNS))}, "
-        f"{MEASURE_SCHEMA}, n_rows bigint, "
+        f"status string, {_COUNT_SCHEMA}, {MEASURE_SCHEMA}, n_rows bigint, "
         "prediction string, churn_before double, churn_likelihood double"
     )
     key = PERIOD_KEY

@@ -19,7 +19,7 @@ from renewcast.plans.activity import (
 from renewcast.plans.periods import TIMELINE
 from renewcast.plans.usage import merge_spells, spell_pieces
 from renewcast.settings import Reporting
-from renewcast.sources.storage import cached
+from renewcast.sources.storage import materialize
 from renewcast.sources.tables import SCHEMAS
 from renewcast.sources.versioned import BatchLog
 from renewcast.streaming.base import AggregateJob, UpsertJob
@@ -81,10 +81,10 @@ class PeriodUsage(UpsertJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.quarantine.append(number, unreadable_activity(batch))
-        with cached(added_usage(self.periods, batch)) as added:
-            so_far = lookup(self.table.read(), added.select(*self.key), self.key, "left_semi")
-            both = union_by_name([so_far, added])
-            self.table.replace(number, both.groupBy(*self.key).agg(*_usage_totals("last_matched")))
+        added = materialize(added_usage(self.periods, batch), "added")
+        so_far = lookup(self.table.read(), added.select(*self.key), self.key, "left_semi")
+        both = union_by_name([so_far, added])
+        self.table.replace(number, both.groupBy(*self.key).agg(*_usage_totals("last_matched")))
 
     def result(self) -> DataFrame:
         return with_means(self.table.read())
@@ -108,11 +108,11 @@ class UsageSpells(UpsertJob):
     key = ("account_id",)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with cached(spell_pieces(batch, self.gap_days)) as pieces:
-            accounts = pieces.select(*self.key).distinct()
-            so_far = lookup(self.table.read(), accounts, self.key, "left_semi")
-            self.table.replace(number, merge_spells(union_by_name([so_far, pieces]), self.gap_days))
+        pieces = materialize(spell_pieces(batch, self.gap_days), "pieces")
+        accounts = pieces.select(*self.key).distinct()
+        so_far = lookup(self.table.read(), accounts, self.key, "left_semi")
+        self.table.replace(number, merge_spells(union_by_name([so_far, pieces]), self.gap_days))
 
     def result(self) -> DataFrame:
-        quiet_from = plus_days(F.col("last_matched"), self.gap_days)
-        return self.table.read().withColumn("has_ended", quiet_from <= midnight(self.reporting.as_of))
+        ended = plus_days(F.col("last_matched"), self.gap_days) <= midnight(self.reporting.as_of)
+        return self.table.read().withColumn("has_ended", ended)

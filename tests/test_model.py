@@ -201,6 +201,16 @@ def test_held_out_periods_are_ranked_well_and_never_shape_the_model(spark):
     assert_same_rows(again.filter(~is_test), result.filter(~is_test))
 
 
+def test_the_leakage_check_measures_both_feature_sets_on_the_same_periods(spark, tables):
+    early, whole = sorted(learning.feature_leakage_check(spark, tables).collect())
+    held_out = learning.split_first_evaluation(spark, tables).filter("split = 'test'").toPandas()
+    churned, renewed = (held_out.renew_likelihood[held_out.label == no].to_numpy() for no in (0, 1))
+    assert early.test_rows == whole.test_rows == len(held_out)
+    assert whole.accuracy == pytest.approx((held_out.prediction == held_out.label).mean())
+    assert whole.auc == pytest.approx((np.sign(renewed[:, None] - churned).mean() + 1) / 2)
+    assert early.auc < whole.auc
+
+
 def test_correlations_equal_those_of_pandas(spark, awkward):
     known = known_outcomes(awkward)
     matrix = known[[*NUMERIC_COLUMNS, "label"]].corr().replace({np.nan: None})

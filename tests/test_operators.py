@@ -2,7 +2,7 @@
 
 import pytest
 
-from renewcast.operators.columns import drop_columns, union_by_name
+from renewcast.operators.columns import drop_columns, features_and_label, union_by_name
 from renewcast.operators.encoding import learn_vocabularies, one_hot
 from renewcast.operators.frequencies import heavy_hitters, value_breakdown
 from renewcast.operators.scaling import Ranges
@@ -21,6 +21,11 @@ def test_dropping_columns_checks_their_names(numbers):
         drop_columns(numbers, "a", "nope")
 
 
+def test_features_default_to_all_columns_but_the_label(numbers):
+    assert features_and_label(numbers, "label").columns == ["label", "a", "b"]
+    assert features_and_label(numbers, "label", ["b", "a"]).columns == ["label", "b", "a"]
+
+
 def test_union_matches_names_and_keeps_repeats(numbers):
     stacked = union_by_name([numbers.select("b"), numbers.select("a", "b").limit(1)])
     assert_same_rows(stacked, [(3, None)] * 3 + [(3, 2)])

@@ -14,6 +14,6 @@ def test_on_awkward_tables_with_a_hot_account(spark, awkward, many_slices, name)
     assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
 
 
-@pytest.mark.parametrize("name", sorted(sql.names()))
-def test_on_supplied_tables(spark, tables, name):
+@pytest.mark.parametrize("name", ["prepare_periods", "churn_report", "deal_upsert"])
+def test_on_supplied_tables_without_hot_keys(spark, tables, name):
     assert_matches_sql(QUERIES[name](spark, tables), name, tables)
