@@ -1,8 +1,8 @@
-"""Numeric columns as a distributed matrix, for statistics that are sums over its rows."""
+"""Numeric columns as a distributed matrix, reduced to statistics of a fixed size."""
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Batches = Iterable[pa.RecordBatch]
+_BLOCK = "block binary"
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so that executors need
@@ -19,6 +22,29 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+ship_with_tasks(__name__)
+
+
+def _pack(block: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [block.tobytes()]})
+
+
+def _unpack(batches: Batches, width: int) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for packed in batch.column(0):
+            yield np.frombuffer(packed.as_py()).reshape(-1, width)
+
+
+def _as_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Non-null numeric columns as dense blocks of rows, one for each Arrow batch."""
+
+    def stack(batches: Batches) -> Batches:
+        for batch in batches:
+            yield _pack(np.column_stack([column.to_numpy() for column in batch.columns]))
+
+    return rows.selectExpr(*(f"double(`{name}`)" for name in columns)).mapInArrow(stack, _BLOCK)
+
+
 @dataclass(frozen=True)
 class RowBlocks:
     """A matrix of ``width`` columns, kept on the executors as dense blocks of rows."""
@@ -34,11 +60,10 @@ class RowBlocks:
         """
         width, size = self.width, math.prod(shape)
 
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sum_partition(batches: Batches) -> Batches:
             total = np.zeros(size)
-            for batch in batches:
-                for packed in batch.column(0):
-                    total += measure(np.frombuffer(packed.as_py()).reshape(-1, width)).ravel()
+            for block in _unpack(batches, width):
+                total += measure(block).ravel()
             cells = np.flatnonzero(total)
             yield pa.record_batch({"cell": cells, "value": total[cells]})
 
@@ -51,19 +76,32 @@ class RowBlocks:
 
 @contextmanager
 def row_blocks(rows: DataFrame, columns: Sequence[str]) -> Iterator[RowBlocks]:
-    """Pack non-null numeric columns into blocks once, for repeated passes over them.
+    """Pack columns into blocks once, for repeated passes over them.
 
     ``rows`` should come from a stored table, from which a lost executor's blocks are packed again.
     """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = np.column_stack([column.to_numpy() for column in batch.columns])
-            yield pa.record_batch({"block": [block.tobytes()]})
-
-    doubles = rows.selectExpr(*(f"double(`{name}`)" for name in columns))
-    blocks = doubles.mapInArrow(pack, "block binary").persist()
+    blocks = _as_blocks(rows, columns).persist()
     try:
         yield RowBlocks(blocks, len(columns))
     finally:
         blocks.unpersist()
+
+
+def triangular_factor(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The square R of the columns' QR decomposition, in one pass.
+
+    Least squares on R gives what it would on all rows, without the loss of precision that comes of
+    summing products. The R of stacked R's is that of their rows, so tasks merge them in a tree.
+    """
+    width = len(columns)
+
+    def merge(batches: Batches) -> Batches:
+        factor = np.zeros((width, width))
+        for block in _unpack(batches, width):
+            factor = np.linalg.qr(np.vstack([factor, block]), mode="r")
+        yield _pack(factor)
+
+    mergers = math.isqrt(rows.sparkSession.sparkContext.defaultParallelism)
+    per_task = _as_blocks(rows, columns).mapInArrow(merge, _BLOCK)
+    merged = per_task.repartition(mergers).mapInArrow(merge, _BLOCK).toArrow()
+    return next(_unpack(merge(merged.to_batches()), width))
