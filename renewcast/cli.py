@@ -14,6 +14,7 @@ from renewcast.jobs.prepare import prepare
 from renewcast.jobs.run import ResumableRun
 from renewcast.jobs.score import score
 from renewcast.jobs.train import train
+from renewcast.queries.common import AS_OF_SETTING
 from renewcast.queries.index import all_queries
 from renewcast.session import build_session
 from renewcast.settings import ActivityRules, FeatureRules, Grid, Preparation, Reporting
@@ -65,7 +66,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.tables)
+    spark.conf.set(AS_OF_SETTING, args.as_of.isoformat())
+    options = {"state": args.state} if "state" in args else {}
+    result = all_queries()[args.name](spark, args.tables, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -76,12 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     out = argparse.ArgumentParser(add_help=False)
     out.add_argument("--out", required=True, type=Outputs.under, help="folder of all outputs")
 
-    preparation = argparse.ArgumentParser(add_help=False)
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument(
+        "--as-of", type=date.fromisoformat, default=date.today(), help="reporting date (today)"
+    )
+
+    preparation = argparse.ArgumentParser(add_help=False, parents=[dated])
     add = preparation.add_argument
     add("--tables", help="folder that holds the inputs as <name>.parquet")
     for field in fields(Inputs):
         add(f"--{field.name.replace('_', '-')}", help="a Parquet table, or a .csv file or glob")
-    add("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     add("--grace-months", type=int, default=Reporting.grace_months)
     add("--test-share", type=float, default=Preparation.test_share)
     add("--seed", type=int, default=Preparation.seed)
@@ -114,10 +121,17 @@ def _parser() -> argparse.ArgumentParser:
     scoring = command("score", _score, "write the churn report", out)
     scoring.add_argument("--model", help="a table of weights to use instead of the trained model")
     command("evaluate", _evaluate, "store and show the hold-out confusion matrix", out)
-    query = command("query", _query, "run one of the ready-made queries")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--tables", required=True, help="folder of the input tables")
-    query.add_argument("--save", help="write the result to a new Parquet table")
+
+    reading = argparse.ArgumentParser(add_help=False, parents=[dated])
+    reading.add_argument("--tables", required=True, help="folder of the input tables")
+    reading.add_argument("--save", help="write the result to a new Parquet table")
+    names = sorted(all_queries())
+    query = command("query", _query, "run one of the ready-made queries", reading)
+    query.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
+    stream = command("stream", _query, "feed a stream the files that are new to it", reading)
+    streams = [name for name in names if name.startswith("stream_")]
+    stream.add_argument("name", choices=streams, metavar="NAME", help="%(choices)s")
+    stream.add_argument("--state", required=True, help="folder of its tables and checkpoint")
     return parser
 
 

@@ -28,10 +28,11 @@ _LEADING_COUNT = r"\A([0-9]{1,3})(?:\.0)?(?: |\z)"
 def read_date(cell: Column) -> Column:
     """Read ``2021-03-07``, ``2021-03-07 14:05:09``, ``3/7/2021`` or ``3/7/2021 2:05 PM``."""
     year_first = F.regexp_replace(cell, r"\A *(\d+)/(\d+)/(\d+)( \d+:\d+)?.*", "$3-$1-$2$4")
-    starts_at_twelve = cell.contains("M") & cell.contains(" 12:")
-    half_days = cell.contains("PM").cast("int") - starts_at_twelve.cast("int")
-    moment = year_first.try_cast("timestamp_ntz") + half_days * F.expr("INTERVAL 12 HOURS")
-    return F.when(matches(cell, f" *(?:{_ISO_DATE}|{_SLASH_DATE}) *"), moment)
+    # The 12-hour clock starts each half of the day at 12.
+    half_days = cell.contains("PM").cast("int") - cell.contains(" 12:").cast("int")
+    from_slashes = year_first.try_cast("timestamp_ntz") + half_days * F.expr("INTERVAL 12 HOURS")
+    is_iso, has_slashes = (matches(cell, f" *{form} *") for form in (_ISO_DATE, _SLASH_DATE))
+    return F.when(is_iso, cell.try_cast("timestamp_ntz")).when(has_slashes, from_slashes)
 
 
 def date_form(cell: Column, parsed: Column) -> Column:

@@ -14,9 +14,10 @@ from renewcast.operators.skew import hot_keys
 from renewcast.plans.activity import typed_activity, usage_moments
 from renewcast.plans.opportunities import (
     category_counts,
-    closed_opportunities,
+    closed_attempts,
     is_closed_attempt,
-    usable_opportunities,
+    usable_attempts,
+    with_dropoff_stage,
 )
 from renewcast.plans.periods import TIMELINE, membership_periods
 from renewcast.session import concurrently
@@ -37,14 +38,16 @@ def _listed(periods: DataFrame, events: DataFrame, time: str, how: str) -> DataF
 
 def opportunities_in_periods(periods: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Each period with every closed opportunity created in it, or else once with nulls."""
-    events = usable_opportunities(opportunities).drop("stage")
+    events = with_dropoff_stage(usable_attempts(opportunities)).select(
+        "account_id", "opportunity_id", "created", "lead_source", "dropoff_stage"
+    )
     on_boundary = F.col("created").isin(F.col("start_ts"), F.col("end_ts"))
     return _listed(periods, events, "created", "left").withColumn("on_boundary", on_boundary)
 
 
 def sales_times_in_periods(periods: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Each time at which a period saw closed opportunities, with their counts by category."""
-    counts = category_counts(usable_opportunities(opportunities))
+    counts = category_counts(usable_attempts(opportunities))
     return _listed(periods, counts, "created", "inner")
 
 
@@ -58,7 +61,7 @@ def events_around_periods(
 ) -> DataFrame:
     """Per period and kind of event, how many of the account's lie before, within and after it."""
     kinds = {
-        "opportunity": closed_opportunities(opportunities).withColumnRenamed("created", "at"),
+        "opportunity": closed_attempts(opportunities).withColumnRenamed("created", "at"),
         "activity": typed_activity(activity).withColumnRenamed("matched", "at"),
     }
     series = F.struct("account_id", "event_kind").alias("series")

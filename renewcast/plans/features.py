@@ -10,7 +10,7 @@ from renewcast.catalog import MEASURES, PERIOD_COLUMNS, PERIOD_KEY, SALES_COLUMN
 from renewcast.functions.dates import midnight, plus_days
 from renewcast.operators.columns import union_by_name
 from renewcast.plans.activity import usage_moments, with_means
-from renewcast.plans.opportunities import category_counts, usable_opportunities
+from renewcast.plans.opportunities import category_counts, usable_attempts
 from renewcast.plans.periods import TIMELINE, membership_periods
 from renewcast.settings import FeatureRules, Reporting
 from renewcast.sources.tables import Exports
@@ -63,7 +63,7 @@ def sales_features(
     rules: FeatureRules = FeatureRules(),
 ) -> DataFrame:
     """Each period's term columns, and its sales attempts by lead source and funnel stage."""
-    usable = usable_opportunities(opportunities)
+    usable = usable_attempts(opportunities)
     periods = _periods_in_scope(deals, usable, reporting, rules)
     totals = _with_totals(periods, [_sales_moments(usable)], rules)
     return totals.selectExpr(*PERIOD_COLUMNS, *_term_columns(rules), *SALES_COLUMNS)
@@ -94,7 +94,7 @@ def feature_totals(
 ) -> DataFrame:
     """The feature table in a form that more usage can be added to: every measure is still a sum,
     and ``n_rows`` counts the usage rows behind it."""
-    usable = usable_opportunities(exports.opportunities)
+    usable = usable_attempts(exports.opportunities)
     periods = _periods_in_scope(exports.deals, usable, reporting, rules)
     return _numeric_totals(periods, PERIOD_COLUMNS, usable, exports.activity, rules)
 
@@ -118,7 +118,7 @@ def early_warning_features(
     totals = _numeric_totals(
         shortened,
         [*PERIOD_KEY, "start_ts", "full_end_ts AS end_ts", "status", "end_ts AS cutoff_ts"],
-        usable_opportunities(exports.opportunities),
+        usable_attempts(exports.opportunities),
         exports.activity,
         FeatureRules(include_end=False, term_as_flag=True),
     )

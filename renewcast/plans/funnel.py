@@ -1,4 +1,4 @@
-"""Reports on the sales funnel. All take closed opportunities."""
+"""Reports on the sales funnel. All take clean opportunities."""
 
 from itertools import pairwise
 

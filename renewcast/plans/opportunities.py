@@ -25,32 +25,24 @@ def is_closed_attempt() -> Column:
     return F.col("contact_id").isNotNull() & is_closed(F.col("stage"))
 
 
-def with_dates(
-    opportunities: DataFrame, columns: Sequence[str] = OPPORTUNITIES.date_columns
-) -> DataFrame:
-    """Turn date cells into timestamps. Dates that a query never uses are never parsed."""
-    return opportunities.withColumns({name: read_date(F.col(name)) for name in columns})
+def with_dates(opportunities: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn date cells into timestamps, null where unreadable."""
+    return with_computed_once(opportunities, {name: read_date(F.col(name)) for name in columns})
 
 
-def _placed(opportunities: DataFrame) -> DataFrame:
-    """Read the creation and milestone dates, and add the ``dropoff_stage``."""
-    created = with_computed_once(opportunities, {"created": read_date(F.col("created"))})
+def with_dropoff_stage(opportunities: DataFrame) -> DataFrame:
+    """Read the milestone dates, and add the ``dropoff_stage`` that follows from them."""
     stage = dropoff_stage(F.col("stage"), *map(F.col, _MILESTONES))
-    return with_dates(created, _MILESTONES).withColumn("dropoff_stage", stage)
-
-
-def _closed(opportunities: DataFrame) -> DataFrame:
-    closed = opportunities.filter(is_closed_attempt())
-    return _placed(closed.fillna(DEFAULT_LEAD_SOURCE, subset="lead_source"))
+    return with_dates(opportunities, _MILESTONES).withColumn("dropoff_stage", stage)
 
 
 def funnel_positions(opportunities: DataFrame) -> DataFrame:
     """Every attempt with a contact, open or closed, placed in the sales funnel."""
-    return _placed(opportunities.dropna(subset="contact_id")).select(
+    return with_dropoff_stage(opportunities.dropna(subset="contact_id")).select(
         "opportunity_id",
         "contact_id",
         "account_id",
-        "created",
+        read_date(F.col("created")).alias("created"),
         "stage",
         closed_flag(F.col("stage")).alias("closed_flag"),
         "dropoff_stage",
@@ -58,35 +50,43 @@ def funnel_positions(opportunities: DataFrame) -> DataFrame:
     )
 
 
-def closed_opportunities(opportunities: DataFrame) -> DataFrame:
-    """The won and lost attempts, with typed dates and the stage at which each left the funnel."""
-    closed = _closed(opportunities.withColumn("missing_ratio", missing_ratio(CHECKED_COLUMNS)))
-    return with_dates(closed, _FURTHER_DATES).select(
+def closed_attempts(opportunities: DataFrame) -> DataFrame:
+    """The won and lost attempts with a lead source and a typed ``created``; the rest stays raw."""
+    closed = opportunities.filter(is_closed_attempt())
+    return with_dates(closed.fillna(DEFAULT_LEAD_SOURCE, subset="lead_source"), ["created"])
+
+
+def usable_attempts(opportunities: DataFrame) -> DataFrame:
+    """The closed attempts that can be matched to a period: those with an account and a date."""
+    return closed_attempts(opportunities).filter("account_id IS NOT NULL AND created IS NOT NULL")
+
+
+def clean_opportunities(opportunities: DataFrame) -> DataFrame:
+    """The closed attempts with all dates typed and the stage at which each left the funnel."""
+    rated = opportunities.withColumn("missing_ratio", missing_ratio(CHECKED_COLUMNS))
+    return with_dropoff_stage(closed_attempts(rated)).select(
         "opportunity_id",
         "contact_id",
         "account_id",
         "stage",
         "lead_source",
         "dropoff_stage",
-        *OPPORTUNITIES.date_columns,
+        "created",
+        *_MILESTONES,
+        *(read_date(F.col(name)).alias(name) for name in _FURTHER_DATES),
         *calendar_parts("created"),
         "missing_ratio",
     )
 
 
-def usable_opportunities(opportunities: DataFrame) -> DataFrame:
-    """The closed attempts that can be matched to a period: those with an account and a date."""
-    return (
-        _closed(opportunities)
-        .filter("account_id IS NOT NULL AND created IS NOT NULL")
-        .select("account_id", "opportunity_id", "created", "stage", "lead_source", "dropoff_stage")
-    )
-
-
 def category_counts(usable: DataFrame) -> DataFrame:
     """Usable attempts per account and creation time, with a column per known source and stage."""
-    return usable.groupBy("account_id", "created").agg(
-        *category_counters("lead_source", SOURCE_COLUMNS),
-        *category_counters("dropoff_stage", STAGE_COLUMNS),
-        F.count("*").alias("oppty_count"),
+    return (
+        with_dropoff_stage(usable)
+        .groupBy("account_id", "created")
+        .agg(
+            *category_counters("lead_source", SOURCE_COLUMNS),
+            *category_counters("dropoff_stage", STAGE_COLUMNS),
+            F.count("*").alias("oppty_count"),
+        )
     )

@@ -7,7 +7,7 @@ from renewcast import catalog
 from renewcast.functions.dates import quarter_label
 from renewcast.operators.joins import lookup
 from renewcast.plans.deals import AREA_COLUMNS, accepted_deals, area_type, ordered_deals
-from renewcast.plans.opportunities import usable_opportunities
+from renewcast.plans.opportunities import usable_attempts
 from renewcast.plans.periods import TIMELINE
 
 
@@ -60,7 +60,7 @@ def rate_by_practice_area(periods: DataFrame, deals: DataFrame) -> DataFrame:
 def rate_by_lead_source(periods: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Outcomes per lead source of the last sale won at or before a period's start."""
     sales = (
-        usable_opportunities(opportunities)
+        usable_attempts(opportunities)
         .filter(F.col("stage") == catalog.WON)
         .groupBy("account_id", F.col("created").alias("at"))
         .agg(F.min("lead_source").alias("lead_source"))

@@ -12,6 +12,7 @@ from renewcast.operators.columns import with_computed_once
 from renewcast.operators.joins import lookup
 from renewcast.plans.activity import typed_activity, usage_moments
 from renewcast.plans.periods import TIMELINE, with_known_outcome
+from renewcast.sources.storage import materialize
 
 # A quantile's rank is off by at most one row in this many.
 _RANK_ACCURACY = 5000
@@ -33,7 +34,7 @@ def usage_before_expiry(
 
     n_windows = F.least(windows_before_end("start_ts"), F.lit(windows)).alias("n_windows")
     known = with_known_outcome(periods).select(*TIMELINE.span, "label", n_windows)
-    long_enough = known.filter("n_windows > 0")
+    long_enough = materialize(known.filter("n_windows > 0"), "periods")
     group = ["label", "window_no"]
     offered = (
         long_enough.withColumn("window_no", F.explode(F.sequence(F.lit(1), "n_windows")))

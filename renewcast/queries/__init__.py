@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of input tables.
 
 Every query is a function ``(spark, data_dir) -> DataFrame`` that reads whole tables and uses the
-default settings, with the exports' cut-off day as reporting date. A query that stores something
-does so in a scratch folder that lasts until the application ends; to keep outputs, or to choose
-other settings, call the job or plan that it wraps.
+default settings. The session setting ``spark.renewcast.asOf`` names the reporting date. A query
+that stores something does so in a scratch folder that lasts until the application ends; to keep
+outputs, or to choose other settings, call the job or plan that it wraps.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewcast.plans import audits, coverage
 from renewcast.plans.deals import rejected_deals
-from renewcast.queries.common import REPORTING, deals_of, opportunities_of, periods_of
+from renewcast.queries.common import deals_of, opportunities_of, periods_of, reporting
 from renewcast.sources.layouts import DEALS
 from renewcast.sources.storage import scratch_path, write_table
 from renewcast.sources.tables import read_exports, read_table
@@ -86,7 +86,7 @@ def interval_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def periods_left_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that the model never sees, because their account has no usable opportunity."""
     deals, opportunities, _ = read_exports(spark, data_dir)
-    return coverage.unscored_periods(deals, opportunities, REPORTING)
+    return coverage.unscored_periods(deals, opportunities, reporting(spark))
 
 
 def activity_outside_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,19 @@ from renewcast.operators.scaling import Ranges
 from renewcast.plans.datasets import model_datasets
 from renewcast.plans.deals import clean_deals
 from renewcast.plans.features import feature_table
-from renewcast.plans.opportunities import closed_opportunities
+from renewcast.plans.opportunities import clean_opportunities
 from renewcast.plans.periods import membership_periods
 from renewcast.settings import Reporting
 from renewcast.sources.storage import materialize, scratch_folder
 from renewcast.sources.tables import read_exports, read_table
 
-REPORTING = Reporting(as_of=date(2023, 6, 15))
+AS_OF_SETTING = "spark.renewcast.asOf"
+DEFAULT_AS_OF = "2023-06-15"
+
+
+def reporting(spark: SparkSession) -> Reporting:
+    """The reporting date that the session names in ``spark.renewcast.asOf``, or the default."""
+    return Reporting(date.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF)))
 
 
 def scratch_outputs(spark: SparkSession) -> Outputs:
@@ -30,18 +36,18 @@ def deals_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opportunities_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed opportunities."""
-    return closed_opportunities(read_table(spark, data_dir, "opportunities"))
+    """The clean opportunities, all of them closed."""
+    return clean_opportunities(read_table(spark, data_dir, "opportunities"))
 
 
 def periods_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The membership periods."""
-    return membership_periods(read_table(spark, data_dir, "deals"), REPORTING)
+    return membership_periods(read_table(spark, data_dir, "deals"), reporting(spark))
 
 
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled feature table, computed once for any number of passes."""
-    return materialize(feature_table(read_exports(spark, data_dir), REPORTING), "features")
+    return materialize(feature_table(read_exports(spark, data_dir), reporting(spark)), "features")
 
 
 def datasets_of(spark: SparkSession, data_dir: str) -> DataFrame:

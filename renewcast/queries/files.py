@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewcast.jobs import ingest
 from renewcast.jobs.prepare import store_feature_table
-from renewcast.queries.common import REPORTING, scratch_outputs
+from renewcast.queries.common import reporting, scratch_outputs
 from renewcast.sources.export_files import check_headers
 from renewcast.sources.storage import scratch_folder
 from renewcast.sources.tables import read_table
@@ -43,4 +43,4 @@ def feature_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = scratch_outputs(spark)
     files = read_table(spark, data_dir, "export_files")
     exports = ingest.exports_from_files(files, outputs.quarantine)
-    return store_feature_table(exports, outputs, REPORTING)
+    return store_feature_table(exports, outputs, reporting(spark))

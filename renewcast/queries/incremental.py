@@ -1,4 +1,8 @@
-"""Keeping stored tables current: batch upserts, and streams run until their input is used up."""
+"""Keeping stored tables current: batch upserts, and streams run until their input is used up.
+
+Given a ``state`` folder, a stream keeps its tables and checkpoint there, and each call takes in
+only the files that have arrived since the last.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 from renewcast.functions.dates import midnight
 from renewcast.jobs import updates
 from renewcast.model.linear import LinearModel
-from renewcast.queries.common import REPORTING, periods_of
+from renewcast.queries.common import periods_of, reporting
 from renewcast.sources.storage import materialize, scratch_folder
 from renewcast.sources.tables import read_exports, read_table, table_path
 from renewcast.streaming.accounts import AccountStatus
@@ -17,6 +21,10 @@ from renewcast.streaming.scoring import ChurnScores
 from renewcast.streaming.usage import MonthlyUsage, PeriodUsage, UsageSpells
 
 
+def _state_folder(spark: SparkSession, state: str) -> str:
+    return state or scratch_folder(spark, "stream")
+
+
 def _deal_store(spark: SparkSession, data_dir: str) -> updates.DealStore:
     store = updates.DealStore(spark, scratch_folder(spark, "deal-store"))
     store.create(read_table(spark, data_dir, "deals"))
@@ -35,59 +43,59 @@ def periods_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The stored periods after redoing only the accounts that deal updates touch."""
     store = _deal_store(spark, data_dir)
     periods = updates.period_table(spark, scratch_folder(spark, "periods"))
-    updates.refresh_accounts(store, periods, REPORTING)
+    updates.refresh_accounts(store, periods, reporting(spark))
     before = periods.read()
     store.apply(read_table(spark, data_dir, "deal_updates"))
-    updates.refresh_accounts(store, periods, REPORTING)
+    updates.refresh_accounts(store, periods, reporting(spark))
     return updates.compare_periods(before, periods.read())
 
 
-def stream_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_files(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Usage files loaded as they are delivered, each content once under whatever name."""
-    job = ActivityFileLoader(spark, scratch_folder(spark, "activity-files"))
+    job = ActivityFileLoader(spark, _state_folder(spark, state))
     return job.catch_up(stream_table(spark, data_dir, "export_files"))
 
 
-def stream_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_monthly(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Each account's monthly usage, kept current as rows arrive, however late."""
-    job = MonthlyUsage(spark, scratch_folder(spark, "monthly-usage"))
+    job = MonthlyUsage(spark, _state_folder(spark, state))
     return job.catch_up(stream_table(spark, data_dir, "activity"))
 
 
-def stream_period_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_period_activity(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """The usage features of the membership periods, kept current as rows arrive."""
     periods = materialize(periods_of(spark, data_dir), "periods")
-    job = PeriodUsage(spark, scratch_folder(spark, "period-usage"), periods)
+    job = PeriodUsage(spark, _state_folder(spark, state), periods)
     return job.catch_up(stream_table(spark, data_dir, "activity"))
 
 
-def stream_usage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_spells(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Each account's unbroken spells of answering cases, to notice members who go quiet."""
-    job = UsageSpells(spark, scratch_folder(spark, "usage-spells"), REPORTING)
+    job = UsageSpells(spark, _state_folder(spark, state), reporting(spark))
     return job.catch_up(stream_table(spark, data_dir, "activity"))
 
 
-def stream_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_funnel_counts(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Monthly counts of open and closed opportunities per funnel stage, kept current."""
-    job = FunnelCounts(spark, scratch_folder(spark, "funnel-counts"))
+    job = FunnelCounts(spark, _state_folder(spark, state))
     return job.catch_up(stream_table(spark, data_dir, "opportunities"))
 
 
-def stream_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_status(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Each account's latest period and status, kept current from the stream of deal updates."""
-    job = AccountStatus(spark, scratch_folder(spark, "account-status"), REPORTING)
+    job = AccountStatus(spark, _state_folder(spark, state), reporting(spark))
     job.begin_with(read_table(spark, data_dir, "deals"))
     return job.catch_up(stream_table(spark, data_dir, "deal_updates"))
 
 
-def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_churn_scoring(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Open memberships rescored as this year's usage streams in, with ranges frozen at New Year."""
-    is_history = F.col("exported_at") < midnight(REPORTING.as_of.replace(month=1, day=1))
+    is_history = F.col("exported_at") < midnight(reporting(spark).as_of.replace(month=1, day=1))
     exports = read_exports(spark, data_dir)
-    job = ChurnScores(spark, scratch_folder(spark, "churn-scores"))
+    job = ChurnScores(spark, _state_folder(spark, state))
     job.begin_with(
         exports._replace(activity=exports.activity.filter(is_history)),
-        REPORTING,
+        reporting(spark),
         LinearModel.load(spark, table_path(data_dir, "model_weights")),
     )
     return job.catch_up(stream_table(spark, data_dir, "activity").filter(~is_history))

@@ -17,10 +17,10 @@ from renewcast.plans.datasets import model_datasets, scoring_rows, training_rows
 from renewcast.plans.features import early_warning_features
 from renewcast.plans.periods import with_known_outcome
 from renewcast.queries.common import (
-    REPORTING,
     datasets_of,
     features_of,
     periods_of,
+    reporting,
     scratch_outputs,
 )
 from renewcast.settings import Grid, Penalty
@@ -111,14 +111,14 @@ def split_first_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the model's skill is left when it cannot see a period's last 90 days."""
     whole = features_of(spark, data_dir)
-    early = early_warning_features(read_exports(spark, data_dir), REPORTING)
+    early = early_warning_features(read_exports(spark, data_dir), reporting(spark))
     same_periods = early.join(whole, list(PERIOD_KEY), "left_semi")
     return validation.compare_feature_sets({"whole period": whole, "early warning": same_periods})
 
 
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each year's outcomes are predicted from those of earlier years."""
-    return validation.temporal_backtest(features_of(spark, data_dir), REPORTING)
+    return validation.temporal_backtest(features_of(spark, data_dir), reporting(spark))
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from renewcast.operators import encoding, quantiles
 from renewcast.plans import datasets, features, opportunities
 from renewcast.plans.activity import typed_activity
 from renewcast.queries.common import (
-    REPORTING,
     deals_of,
     features_of,
     opportunities_of,
     periods_of,
+    reporting,
     scratch_outputs,
 )
 from renewcast.settings import ActivityRules, FeatureRules
@@ -63,7 +63,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed attempts per account and creation time, with a column per lead source and stage."""
-    usable = opportunities.usable_opportunities(read_table(spark, data_dir, "opportunities"))
+    usable = opportunities.usable_attempts(read_table(spark, data_dir, "opportunities"))
     return opportunities.category_counts(usable)
 
 
@@ -77,7 +77,7 @@ def prepare_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_opportunity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales attempts made during each period, by lead source and funnel stage."""
     deals, attempts, _ = read_exports(spark, data_dir)
-    return features.sales_features(deals, attempts, REPORTING)
+    return features.sales_features(deals, attempts, reporting(spark))
 
 
 def period_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +95,13 @@ def period_activity_stripped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, unscaled feature table: each period's term, sales and usage columns."""
-    return store_feature_table(read_exports(spark, data_dir), scratch_outputs(spark), REPORTING)
+    exports = read_exports(spark, data_dir)
+    return store_feature_table(exports, scratch_outputs(spark), reporting(spark))
 
 
 def early_warning_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features that stop 90 days before each period ends, and so cannot reveal its outcome."""
-    return features.early_warning_features(read_exports(spark, data_dir), REPORTING)
+    return features.early_warning_features(read_exports(spark, data_dir), reporting(spark))
 
 
 def model_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewcast.jobs.history import backfill_statuses
 from renewcast.plans import funnel, membership, renewals, usage
-from renewcast.queries.common import REPORTING, deals_of, opportunities_of, periods_of
+from renewcast.queries.common import deals_of, opportunities_of, periods_of, reporting
 from renewcast.sources.storage import scratch_path
 from renewcast.sources.tables import read_table
 
@@ -43,18 +43,18 @@ def membership_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each quarter's new members that is under contract at every anniversary."""
-    return membership.cohort_retention(deals_of(spark, data_dir), REPORTING)
+    return membership.cohort_retention(deals_of(spark, data_dir), reporting(spark))
 
 
 def monthly_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts under contract each month, and how many joined, returned or left."""
-    return membership.monthly_balance(deals_of(spark, data_dir), REPORTING)
+    return membership.monthly_balance(deals_of(spark, data_dir), reporting(spark))
 
 
 def status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored snapshots of each account's status at the start of every past quarter."""
     deals = read_table(spark, data_dir, "deals")
-    return backfill_statuses(deals, REPORTING, scratch_path(spark, "statuses"))
+    return backfill_statuses(deals, reporting(spark), scratch_path(spark, "statuses"))
 
 
 def usage_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

@@ -25,7 +25,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-_ODD_ACCOUNTS = [None, "", " ", "a1 ", "A1", 'say "hi",\r\nthen\\', "NULL", "é", "￮", "😀"]
+_ODD_ACCOUNTS = [None, "", " ", "a1 ", "A1", 'say "hi",\r\nthen\\', "NULL", "é", "\uffee", "😀"]
 _ANCHORS = [
     datetime(2019, 1, 31, 10),
     datetime(2020, 2, 29),

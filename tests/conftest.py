@@ -1,5 +1,6 @@
 """The session and the input tables that the tests share."""
 
+from contextlib import ExitStack
 from functools import cache
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from renewcast.queries import common, learning, preparation
 from renewcast.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import data_dir
+from tests.support import MANY_SLICES, data_dir, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,30 +30,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def many_slices(configure):
-    """Make tiny inputs take the paths of huge ones: large groups, cut into several slices."""
-    configure(
-        {
-            "spark.renewcast.hotKeyRows": "20",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    """Make one test's tiny inputs take the paths of huge ones."""
+    configure(MANY_SLICES)
 
 
 @pytest.fixture(scope="session")

@@ -1,16 +1,43 @@
-"""Comparing results with each other and with the DuckDB statements."""
+"""Shared settings, and comparing results with each other and with the DuckDB statements."""
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from renewcast.queries import sql
+from renewcast.settings import Reporting
 from renewcast.sources.tables import SCHEMAS, table_path
 
+REPORTING = Reporting(date(2023, 6, 15))
+
+# These make tiny inputs take the paths of huge ones: hot keys, cut into several slices.
+MANY_SLICES = {
+    "spark.renewcast.hotKeyRows": "20",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def data_dir(scale: str) -> str:
     """The folder of input tables at one scale, such as ``sf0.001``."""

@@ -1,6 +1,8 @@
 """Upserts and streams end in the same result however their input is batched or interrupted."""
 
+import os
 import random
+from datetime import datetime
 from itertools import batched
 from pathlib import Path
 
@@ -9,10 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from renewcast import cli
 from renewcast.jobs import updates
 from renewcast.model.linear import LinearModel
 from renewcast.queries import incremental
-from renewcast.queries.common import REPORTING, periods_of
+from renewcast.queries.common import periods_of
 from renewcast.sources.layouts import ACTIVITY
 from renewcast.sources.storage import materialize
 from renewcast.sources.tables import read_exports, read_table, table_path
@@ -23,7 +26,14 @@ from renewcast.streaming.funnel import FunnelCounts
 from renewcast.streaming.scoring import ChurnScores
 from renewcast.streaming.usage import MonthlyUsage, PeriodUsage, UsageSpells
 from tests.awkward_tables import write_rows
-from tests.support import assert_matches_sql, assert_same_rows, data_dir, rows_of, run_sql
+from tests.support import (
+    REPORTING,
+    assert_matches_sql,
+    assert_same_rows,
+    data_dir,
+    rows_of,
+    run_sql,
+)
 from tests.test_export_files import delivered, read_with_python
 
 
@@ -75,6 +85,33 @@ def test_usage_spells(spark, awkward, home, run_with_a_crash):
     assert_matches_sql(result, "stream_usage_spells", awkward)
 
 
+def test_an_old_file_that_arrives_late_unites_two_spells(spark, configure, home, tmp_path):
+    configure({"spark.renewcast.asOf": "2023-06-15"})
+    inbox = Path(table_path(str(tmp_path), "activity"))
+    inbox.mkdir()
+
+    def deliver(name: str, days: list[str], written: datetime) -> list[tuple]:
+        rows = [{"account_id": "a", "matched": day, "responses": "1"} for day in days]
+        write_rows(inbox / name, "activity", rows)
+        os.utime(inbox / name, (written.timestamp(),) * 2)
+        locations = ["--tables", str(tmp_path), "--state", home, "--save", str(tmp_path / name)]
+        cli.main(["stream", "stream_usage_spells", "--as-of", "2021-06-01", *locations])
+        return rows_of(spark.read.parquet(str(tmp_path / name)).select("n_rows", "has_ended"))
+
+    ninety_days_apart = ["2021-01-01", "2021-04-01"]
+    assert deliver("first", ninety_days_apart, datetime(2021, 5, 1)) == [(1, False), (1, True)]
+    assert deliver("late", ["2021-02-01"], datetime(2021, 3, 1)) == [(3, False)]
+
+
+def test_a_job_can_keep_running(spark, awkward, home):
+    job = FunnelCounts(spark, home)
+    running = job.start(stream_table(spark, awkward, "opportunities"), every="1 second")
+    running.processAllAvailable()
+    assert running.isActive
+    running.stop()
+    assert_matches_sql(job.result(), "stream_funnel_counts", awkward)
+
+
 def test_period_usage(spark, awkward, home, run_with_a_crash):
     job = PeriodUsage(spark, home, materialize(periods_of(spark, awkward), "periods"))
     assert_matches_sql(run_with_a_crash(job, awkward, "activity"), "stream_period_activity", awkward)

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from renewcast import cli
 from renewcast.catalog import FEATURES
@@ -24,9 +25,9 @@ from renewcast.sources.csv_tables import write_csv
 from renewcast.sources.layouts import ACTIVITY, DEALS
 from renewcast.sources.tables import read_table
 from tests.awkward_tables import column_sheet, write_rows
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import REPORTING, assert_same_rows, data_dir, run_sql
 
-SETTINGS = Preparation(Reporting(date(2023, 6, 15)))
+SETTINGS = Preparation(REPORTING)
 KEY = ["account_id", "period_no"]
 
 
@@ -158,6 +159,14 @@ def test_a_wrong_column_sheet_stops_the_job_before_it_writes(spark, tables, tmp_
     assert not (tmp_path / "out").exists()
 
 
+def test_a_wrong_or_missing_export_stops_the_run(spark, tables, tmp_path):
+    inputs, outputs = Inputs.tables_in(tables), Outputs.under(str(tmp_path))
+    with pytest.raises(ValueError, match="lacks the columns.*deal_id"):
+        ResumableRun(spark, replace(inputs, deals=inputs.activity), outputs, SETTINGS).start()
+    with pytest.raises(AnalysisException, match="nowhere"):
+        ResumableRun(spark, Inputs.tables_in(f"{tmp_path}/nowhere"), outputs, SETTINGS).start()
+
+
 def test_exports_read_the_same_from_csv_files_as_from_tables(spark, tables, tmp_path):
     stored = Inputs.tables_in(tables)
 

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from renewcast.catalog import MEASURES
 from renewcast.operators.joins import lookup
 from renewcast.operators.skew import hot_keys
 from renewcast.plans.features import feature_table
 from renewcast.queries import preparation, scoring
-from renewcast.queries.common import REPORTING
 from renewcast.sources.tables import read_exports
+from tests.support import REPORTING
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -43,7 +44,9 @@ def test_opportunities_are_filtered_at_the_scan_and_never_shuffled(spark, tables
 
 
 def test_each_usage_cell_is_parsed_once(spark, tables, plan_of):
-    assert plan_of(preparation.prepare_activity(spark, tables)).count("RLIKE") == 10
+    plan = plan_of(preparation.prepare_activity(spark, tables))
+    steps = ["regexp_replace(matched#", *(f"RLIKE({name}#" for name in MEASURES)]
+    assert [plan.count(step) for step in steps] == [1] * 10
 
 
 def test_scoring_with_every_model_shuffles_nothing(spark, tables, plan_of):

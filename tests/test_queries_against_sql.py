@@ -1,17 +1,32 @@
 """Every query that SQL can state gives the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from renewcast.queries import sql
 from renewcast.queries.index import all_queries
-from tests.support import assert_matches_sql
+from tests.support import MANY_SLICES, assert_matches_sql, session_settings
 
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward):
+    """The outcome for each selected query. They run side by side, as each leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in selected]
+    with session_settings(spark, MANY_SLICES), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(sql.names()))
-def test_on_awkward_tables_with_a_hot_account(spark, awkward, many_slices, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+def test_on_awkward_tables_with_a_hot_account(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["prepare_periods", "churn_report", "deal_upsert"])

@@ -1,6 +1,7 @@
 """CSV hand-overs, versioned tables and the shared folder."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from renewcast.sources.csv_tables import read_csv, write_csv
-from renewcast.sources.storage import materialize, shared_folder, small_table
+from renewcast.sources.filesystem import temporary_scope
+from renewcast.sources.storage import materialize, scratch_folder, shared_folder, small_table
 from renewcast.sources.versioned import VersionedTable
 from tests.support import assert_same_rows
 
@@ -18,7 +20,7 @@ SCHEMA = "key string, value int"
 def test_csv_returns_every_value_unchanged(spark, tmp_path):
     texts = [None, "", " a ", "NULL", '"', '""', "a,b", "\\", '\\"', "\n", "a\r\nb", "\r", "#1", "é😀", "\t"]
     rows = [(text, 0.1 + no * 1e-17, datetime(2021, 3, 14, 2, 30)) for no, text in enumerate(texts)]
-    rows.append(("﻿x", 5e-324, datetime(3260, 1, 1)))
+    rows.append(("\ufeffx", 5e-324, datetime(3260, 1, 1)))
     schema = "`the text` string, number double, moment timestamp_ntz"
     write_csv(small_table(spark, rows, schema), str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path), schema), rows, tolerance=0)
@@ -41,6 +43,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    earlier = Path(scratch_folder(spark, "test"))
+    with temporary_scope():
+        within = Path(scratch_folder(spark, "test"))
+        assert within.exists()
+    later = Path(scratch_folder(spark, "test"))
+    assert [earlier.exists(), within.exists(), later.exists()] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
