@@ -95,6 +95,9 @@ SALES_COLUMNS = (*SOURCE_COLUMNS, *STAGE_COLUMNS, "oppty_count")
 
 PERIOD_KEY = ("account_id", "period_no")
 PERIOD_COLUMNS = (*PERIOD_KEY, "start_ts", "end_ts", "status")
+PERIOD_SCHEMA = (
+    "account_id string, period_no int, start_ts timestamp_ntz, end_ts timestamp_ntz, status string"
+)
 NUMERIC_COLUMNS = (*TERM_COLUMNS, *SALES_COLUMNS, *MEASURES)
 FEATURE_TABLE_COLUMNS = (*PERIOD_COLUMNS, *NUMERIC_COLUMNS)
 

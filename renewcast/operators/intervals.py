@@ -24,7 +24,8 @@ from renewcast.operators.ordered import GroupTotal, LastKnown, RunningSum, scan_
 from renewcast.operators.skew import hot_keys
 from renewcast.sources.storage import materialize
 
-# What a marker on the timeline says of its period. At most one span of each role holds a moment.
+# The ways in which a span can hold a moment: it is running (start <= time < end), it is ending
+# just then, or it is that very instant. At most one distinct span of a key does so in each role.
 _RUNNING, _ENDING, _INSTANT = range(3)
 
 
@@ -76,13 +77,15 @@ class Timeline:
             raise ValueError(f"An interval join is 'inner' or 'left', not {how!r}")
         moment = [self.key, self.time]
         links = materialize(self.inside(events.select(*moment).distinct(), periods), "links")
-        placed = lookup(events, links, moment, "inner", hot_keys(events, *moment))
-        # A span with length has one period and maybe many events; one without, maybe many periods.
-        lasting, instant = ~self._is_instant, self._is_instant
-        busy = hot_keys(events, self.key)
+        # A span with length has one period, which its links take along to the events. A span
+        # without may have any number, so there the events are taken to the periods.
+        lasting, instants = ~self._is_instant, links.filter(self._is_instant)
+        long_spans = hot_keys(links, *self.span)
+        described = lookup(links, periods.filter(lasting), self.span, "inner", long_spans)
+        busy = hot_keys(events, *moment)
         parts = [
-            lookup(placed.filter(lasting), periods.filter(lasting), self.span, "inner", busy),
-            self._attach(periods.filter(instant), placed.filter(instant), "inner"),
+            lookup(events, described, moment, "inner", busy),
+            self._attach(periods, lookup(events, instants, moment, "inner", busy), "inner"),
         ]
         if how == "left":
             parts.append(self._attach(periods, links.select(*self.span).distinct(), "left_anti"))

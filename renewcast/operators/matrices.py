@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
 _BLOCK = "block binary"
+_CELLS_PER_ROW = 16
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -59,19 +59,20 @@ class RowBlocks:
         back has the size of one array whatever the number of rows or partitions.
         """
         width, size = self.width, math.prod(shape)
+        # The cells travel as a table of a few columns, which Spark sums faster than one long one.
+        height, names = math.ceil(size / _CELLS_PER_ROW), [f"c{no}" for no in range(_CELLS_PER_ROW)]
 
         def sum_partition(batches: Batches) -> Batches:
-            total = np.zeros(size)
+            total = np.zeros(height * len(names))
             for block in _unpack(batches, width):
-                total += measure(block).ravel()
-            cells = np.flatnonzero(total)
-            yield pa.record_batch({"cell": cells, "value": total[cells]})
-
-        partial_sums = self.blocks.mapInArrow(sum_partition, "cell bigint, value double")
-        sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-        result = np.zeros(size)
-        result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-        return result.reshape(shape)
+                total[:size] += measure(block).ravel()
+            yield pa.record_batch([np.arange(height), *total.reshape(-1, height)], ["row", *names])
+
+        schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
+        sums = self.blocks.mapInArrow(sum_partition, schema).groupBy("row").sum(*names).toArrow()
+        cells = np.zeros((len(names), height))
+        cells[:, sums["row"].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
+        return cells.ravel()[:size].reshape(shape)
 
 
 @contextmanager

@@ -1,4 +1,8 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task.
+
+Rows are counted into a fixed number of hash buckets, so next to nothing is shuffled however many
+keys there are. A hot key shows as a bucket far above the average.
+"""
 
 from functools import lru_cache
 
@@ -8,22 +12,29 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.renewcast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key outside the largest 1,000 holds at most 0.1% of the rows, and is treated like any other.
-_MOST_HOT_KEYS = 1000
-_SAMPLES_PER_HOT_KEY = 100
+_BUCKETS = 1024
+
+
+def key_bucket(*keys: str) -> Column:
+    """The hash bucket of a row's key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+
+
+def bucket_sizes(rows: DataFrame, *keys: str) -> dict[int, int]:
+    """The number of rows in each bucket that has any."""
+    return dict(rows.groupBy(key_bucket(*keys)).count().collect())
 
 
 @lru_cache(maxsize=8)
 def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
     """A condition on the key columns that holds for the hot keys; None if there are none.
 
-    This runs a job over a sample of the key columns, so ask it of a table that is cheap to read.
-    The answer only ever chooses between exact methods, so its errors never change a result.
+    A key is hot with more rows than ``spark.renewcast.hotKeyRows`` and over about 0.1% of all.
+    The condition also holds for the keys that share its bucket, which does no harm: it only ever
+    chooses between exact methods. This scans the key columns, so ask it of a stored table.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
-    digest = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(digest).count()
-    largest = sizes.filter(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    found = [row[0] for row in largest.take(_MOST_HOT_KEYS)]
-    return digest.isin(found) if found else None
+    sizes = bucket_sizes(rows, *keys)
+    average = sum(sizes.values()) / _BUCKETS
+    hot = [bucket for bucket, size in sizes.items() if size - average > max(threshold, average)]
+    return key_bucket(*keys).isin(hot) if hot else None

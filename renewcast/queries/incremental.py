@@ -11,7 +11,7 @@ from renewcast.functions.dates import midnight
 from renewcast.jobs import updates
 from renewcast.model.linear import LinearModel
 from renewcast.queries.common import periods_of, reporting
-from renewcast.sources.storage import materialize, scratch_folder
+from renewcast.sources.storage import scratch_folder
 from renewcast.sources.tables import read_exports, read_table, table_path
 from renewcast.streaming.accounts import AccountStatus
 from renewcast.streaming.base import stream_table
@@ -64,8 +64,8 @@ def stream_activity_monthly(spark: SparkSession, data_dir: str, state: str = "")
 
 def stream_period_activity(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """The usage features of the membership periods, kept current as rows arrive."""
-    periods = materialize(periods_of(spark, data_dir), "periods")
-    job = PeriodUsage(spark, _state_folder(spark, state), periods)
+    job = PeriodUsage(spark, _state_folder(spark, state))
+    job.begin_with(periods_of(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "activity"))
 
 

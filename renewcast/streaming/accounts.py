@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from renewcast.jobs.updates import DealStore, refresh_accounts
 from renewcast.plans.periods import account_status
 from renewcast.settings import Reporting
+from renewcast.sources.versioned import VersionedTable
 from renewcast.streaming.base import UpsertJob
 
 
@@ -27,6 +28,13 @@ class AccountStatus(UpsertJob):
         """The deals with all updates so far."""
         return DealStore(self.spark, self.folder)
 
+    @property
+    def table(self) -> VersionedTable:
+        """The statuses at this reporting date. A new date changes those of untouched accounts too,
+        so it gets a table of its own, which starts from all stored deals."""
+        name = f"{self.reporting.as_of}_grace_{self.reporting.grace_months}"
+        return VersionedTable(self.spark, f"{self.folder}/statuses/{name}", self.schema, self.key)
+
     def begin_with(self, deals: DataFrame) -> None:
         """Store the full export that the updates follow, and its statuses. Harmless on resuming."""
         self.deals.create(deals)

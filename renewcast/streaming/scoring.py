@@ -10,6 +10,7 @@ from renewcast.catalog import (
     MEASURES,
     OPEN_STATUSES,
     PERIOD_KEY,
+    PERIOD_SCHEMA,
     SALES_COLUMNS,
     TERM_COLUMNS,
 )
@@ -36,8 +37,7 @@ class ChurnScores(UpsertJob):
     """
 
     schema = (
-        "account_id string, period_no int, start_ts timestamp_ntz, end_ts timestamp_ntz, "
-        f"status string, {_COUNT_SCHEMA}, {MEASURE_SCHEMA}, n_rows bigint, "
+        f"{PERIOD_SCHEMA}, {_COUNT_SCHEMA}, {MEASURE_SCHEMA}, n_rows bigint, "
         "prediction string, churn_before double, churn_likelihood double"
     )
     key = PERIOD_KEY

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.catalog import MEASURES, PERIOD_KEY
+from renewcast.catalog import MEASURES, PERIOD_COLUMNS, PERIOD_KEY, PERIOD_SCHEMA
 from renewcast.functions.dates import midnight, month_start, plus_days
 from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup, with_keys_in
@@ -62,11 +62,8 @@ def added_usage(periods: DataFrame, batch: DataFrame) -> DataFrame:
     return added.drop("start_ts", "end_ts")
 
 
-@dataclass(frozen=True)
 class PeriodUsage(UpsertJob):
-    """The usage features of a fixed, stored table of ``periods``."""
-
-    periods: DataFrame
+    """The usage features of a fixed set of periods. Call :meth:`begin_with` before starting."""
 
     schema = (
         "account_id string, period_no int, n_rows bigint, last_matched timestamp_ntz, "
@@ -79,9 +76,18 @@ class PeriodUsage(UpsertJob):
         """The unreadable rows."""
         return self.log("quarantine", f"{SCHEMAS['activity']}, bad_column string")
 
+    @property
+    def periods(self) -> BatchLog:
+        """The periods, as batch 0."""
+        return self.log("periods", PERIOD_SCHEMA)
+
+    def begin_with(self, periods: DataFrame) -> None:
+        """Fix the periods that usage is counted in. On resuming, the earlier ones stay."""
+        self.periods.append(0, periods.select(*PERIOD_COLUMNS))
+
     def store(self, batch: DataFrame, number: int) -> None:
         self.quarantine.append(number, unreadable_activity(batch))
-        added = materialize(added_usage(self.periods, batch), "added")
+        added = materialize(added_usage(self.periods.read([0]), batch), "added")
         so_far = lookup(self.table.read(), added.select(*self.key), self.key, "left_semi")
         both = union_by_name([so_far, added])
         self.table.replace(number, both.groupBy(*self.key).agg(*_usage_totals("last_matched")))

@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import datetime
+from datetime import date, datetime
 from itertools import batched
 from pathlib import Path
 
@@ -16,8 +16,8 @@ from renewcast.jobs import updates
 from renewcast.model.linear import LinearModel
 from renewcast.queries import incremental
 from renewcast.queries.common import periods_of
+from renewcast.settings import Reporting
 from renewcast.sources.layouts import ACTIVITY
-from renewcast.sources.storage import materialize
 from renewcast.sources.tables import read_exports, read_table, table_path
 from renewcast.streaming.accounts import AccountStatus
 from renewcast.streaming.base import stream_table
@@ -113,7 +113,8 @@ def test_a_job_can_keep_running(spark, awkward, home):
 
 
 def test_period_usage(spark, awkward, home, run_with_a_crash):
-    job = PeriodUsage(spark, home, materialize(periods_of(spark, awkward), "periods"))
+    job = PeriodUsage(spark, home)
+    job.begin_with(periods_of(spark, awkward))
     assert_matches_sql(run_with_a_crash(job, awkward, "activity"), "stream_period_activity", awkward)
     n_readable = len(run_sql("prepare_activity", awkward))
     assert job.quarantine.read().count() == read_table(spark, awkward, "activity").count() - n_readable
@@ -127,6 +128,15 @@ def test_account_status(spark, awkward, home, run_with_a_crash):
     assert_matches_sql(job.result(), "stream_account_status", awkward)
 
 
+def test_a_later_reporting_date_rejudges_untouched_accounts(spark, tables, home):
+    def n_active(reporting: Reporting) -> int:
+        job = AccountStatus(spark, home, reporting)
+        job.begin_with(read_table(spark, tables, "deals"))
+        return job.result().filter("status = 'active'").count()
+
+    assert n_active(REPORTING) > n_active(Reporting(date(2040, 1, 1))) == 0
+
+
 def test_churn_scores(spark, awkward, home, run_with_a_crash):
     exports = read_exports(spark, awkward)
     history = exports._replace(activity=exports.activity.filter("year(exported_at) < 2023"))
