@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from renewcast.functions.text import format_percent
 from renewcast.operators.ordered import GroupTotal, position, scan_large_groups
-from renewcast.operators.skew import bucket_sizes, key_bucket
+from renewcast.operators.skew import count_buckets
 
 
 def value_breakdown(rows: DataFrame, column: str, group: Sequence[str] = ()) -> DataFrame:
@@ -37,11 +37,11 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     a heavy bucket, so the second scan counts the values of those few and shuffles no others.
     """
     values = rows.select(column).dropna()
-    sizes = bucket_sizes(values, column)
-    total = sum(sizes.values())
-    heavy = [number for number, size in sizes.items() if size / total >= min_share]
+    buckets = count_buckets(values, column)
+    total = sum(buckets.sizes.values())
+    heavy = [number for number, size in buckets.sizes.items() if size / total >= min_share]
     return (
-        values.filter(key_bucket(column).isin(heavy))
+        values.filter(buckets.number.isin(heavy))
         .groupBy(column)
         .agg(F.count("*").alias("n_rows"), F.lit(total).cast("bigint").alias("total_rows"))
         .filter(F.col("n_rows") / F.col("total_rows") >= min_share)

@@ -9,9 +9,16 @@ from renewcast.operators.ordered import GroupTotal, RunningSum, scan_large_group
 
 
 def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], column: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    group: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float],
+    interpolate: bool = True,
 ) -> DataFrame:
-    """Per group, the named quantiles of the non-null values, interpolated at position p(n - 1).
+    """Per group, the number of non-null values, ``n_values``, and their named quantiles.
+
+    A quantile lies at position p(n - 1). Without ``interpolate`` that is rounded down, so that the
+    result is always a value that occurs.
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory. This counts
     each value instead, and reads the quantiles off a running total that is computed in slices.
@@ -24,11 +31,14 @@ def exact_quantiles(
     def quantile(probability: float) -> Column:
         place = probability * (F.col("_total") - 1)
         below = F.min(F.when(F.col("_through") > F.floor(place), F.col(column)))
+        if not interpolate:
+            return below
         above = F.min(F.when(F.col("_through") > F.ceil(place), F.col(column)))
         return below + (above - below) * F.min(place - F.floor(place))
 
     return ranked.groupBy(*group).agg(
-        *(quantile(float(probability)).alias(name) for name, probability in quantiles.items())
+        F.sum("_n").alias("n_values"),
+        *(quantile(float(probability)).alias(name) for name, probability in quantiles.items()),
     )
 
 
@@ -39,7 +49,7 @@ def quantile_bins(rows: DataFrame, column: str, bins: int = 4) -> DataFrame:
     repeated edges leave a bin empty.
     """
     wanted = {f"edge_{number}": number / bins for number in range(bins + 1)}
-    found = exact_quantiles(rows, [], column, wanted).first()
+    found = exact_quantiles(rows, [], column, wanted).select(*wanted).first()
     edges = F.lit(list(found)).cast("array<double>")
     value, bin_no = F.col(column), F.col("bin")
     inner_edges_below = F.size(F.filter(F.slice(edges, 2, bins - 1), lambda edge: edge < value))

@@ -4,37 +4,46 @@ Rows are counted into a fixed number of hash buckets, so next to nothing is shuf
 keys there are. A hot key shows as a bucket far above the average.
 """
 
+from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from renewcast.session import shuffle_partitions
+
 HOT_KEY_SETTING = "spark.renewcast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-_BUCKETS = 1024
+_MIN_BUCKETS = 1024
+
 
+@dataclass(frozen=True, eq=False)
+class Buckets:
+    """A table's keys hashed into ``count`` buckets: each row's ``number``, and the rows in each."""
 
-def key_bucket(*keys: str) -> Column:
-    """The hash bucket of a row's key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    count: int
+    number: Column
+    sizes: dict[int, int]
 
 
-def bucket_sizes(rows: DataFrame, *keys: str) -> dict[int, int]:
-    """The number of rows in each bucket that has any."""
-    return dict(rows.groupBy(key_bucket(*keys)).count().collect())
+def count_buckets(rows: DataFrame, *keys: str) -> Buckets:
+    """Scan the key columns, using at least as many buckets as a shuffle has partitions."""
+    count = max(_MIN_BUCKETS, shuffle_partitions(rows.sparkSession))
+    number = F.pmod(F.xxhash64(*keys), F.lit(count))
+    return Buckets(count, number, dict(rows.groupBy(number).count().collect()))
 
 
 @lru_cache(maxsize=8)
 def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
     """A condition on the key columns that holds for the hot keys; None if there are none.
 
-    A key is hot with more rows than ``spark.renewcast.hotKeyRows`` and over about 0.1% of all.
+    A key is hot with more rows than both ``spark.renewcast.hotKeyRows`` and the average bucket.
     The condition also holds for the keys that share its bucket, which does no harm: it only ever
     chooses between exact methods. This scans the key columns, so ask it of a stored table.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = bucket_sizes(rows, *keys)
-    average = sum(sizes.values()) / _BUCKETS
-    hot = [bucket for bucket, size in sizes.items() if size - average > max(threshold, average)]
-    return key_bucket(*keys).isin(hot) if hot else None
+    buckets = count_buckets(rows, *keys)
+    average = sum(buckets.sizes.values()) / buckets.count
+    hot = [no for no, size in buckets.sizes.items() if size - average > max(threshold, average)]
+    return buckets.number.isin(hot) if hot else None

@@ -61,4 +61,5 @@ def step_durations(closed: DataFrame) -> DataFrame:
         F.avg(F.when(forward, F.col("days"))).alias("mean_days"),
     )
     wanted = {"median_days": 0.5, "p90_days": 0.9}
-    return lookup(counts, exact_quantiles(steps.filter(forward), group, "days", wanted), group)
+    quantiles = exact_quantiles(steps.filter(forward), group, "days", wanted)
+    return lookup(counts, quantiles.drop("n_values"), group)

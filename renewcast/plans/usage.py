@@ -10,12 +10,11 @@ from renewcast.functions.cells import read_date
 from renewcast.functions.dates import SECONDS_PER_DAY, month_start, plus_days, seconds_between
 from renewcast.operators.columns import with_computed_once
 from renewcast.operators.joins import lookup
+from renewcast.operators.quantiles import exact_quantiles
 from renewcast.plans.activity import typed_activity, usage_moments
 from renewcast.plans.periods import TIMELINE, with_known_outcome
 from renewcast.sources.storage import materialize
 
-# A quantile's rank is off by at most one row in this many.
-_RANK_ACCURACY = 5000
 # 2^14 buckets give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -99,18 +98,22 @@ def merge_spells(pieces: DataFrame, gap_days: int) -> DataFrame:
 
 
 def yearly_quantiles(activity: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
-    """Estimated percentiles of every measure per year, from mergeable sketches in one pass."""
-    shares = F.lit([percent / 100 for percent in percents])
-    sketches = (F.percentile_approx(name, shares, _RANK_ACCURACY).alias(name) for name in MEASURES)
-    sketched = (
-        typed_activity(activity)
-        .dropna(subset="matched")
-        .groupBy(F.year("matched").alias("matched_year"))
-        .agg(F.count("*").alias("n_rows"), *sketches)
+    """Percentiles of every measure per year, each a value that occurs.
+
+    They come from counting values, and so are exact. Measures repeat few values, which makes the
+    counts smaller than quantile sketches, and no task has to merge all sketches of a year.
+    """
+    group = ["matched_year", "measure"]
+    dated = typed_activity(activity).dropna(subset="matched")
+    cells = dated.withColumn("matched_year", F.year("matched")).unpivot(
+        "matched_year", list(MEASURES), "measure", "value"
+    )
+    wanted = {str(percent): percent / 100 for percent in percents}
+    return (
+        exact_quantiles(cells, group, "value", wanted, interpolate=False)
+        .unpivot([*group, "n_values"], None, "percent", "estimate")
+        .selectExpr(*group, "int(percent) AS percent", "estimate", "n_values AS n_rows")
     )
-    per_measure = sketched.unpivot(["matched_year", "n_rows"], None, "measure", "estimate")
-    points = F.arrays_zip(F.lit(list(percents)).alias("percent"), "estimate")
-    return per_measure.select("matched_year", "measure", F.inline(points), "n_rows")
 
 
 def active_accounts(activity: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def usage_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles and upper tail of every usage measure per year."""
+    """The quartiles and upper tail of every usage measure per year, for bins and outliers."""
     return usage.yearly_quantiles(read_table(spark, data_dir, "activity"))
 
 

@@ -81,7 +81,7 @@ def test_no_rows_give_no_rows(rows):
 def test_quantiles_equal_those_of_numpy(rows):
     wanted = {"least": 0, "third": 0.33, "median": 0.5, "most": 1}
     expected = [
-        (key, *np.quantile(values, list(wanted.values())).tolist())
+        (key, len(values), *np.quantile(values, list(wanted.values())).tolist())
         for key, values in rows.groupBy("key").agg(F.collect_list("amount")).collect()
     ]
     assert_same_rows(exact_quantiles(rows, ["key"], "amount", wanted), expected)
