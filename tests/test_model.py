@@ -232,8 +232,12 @@ def test_collinearity_equals_least_squares_on_the_rows(spark, request, folder):
 
 
 def test_the_review_names_each_broken_assumption(rows):
-    spiked = rows.withColumn("spike", F.expr("if(id = 7, 1e6, id % 5)"))
-    review = review_assumptions(spiked, [*AXES, "spike"]).collect()
+    more = rows.selectExpr(
+        "*",
+        "if(id = 7, 1e6, id % 5) AS spike",
+        "(id % 11 - 5) * if(label = 1, 3, 1) AS extreme_if_renewed",
+    )
+    review = review_assumptions(more, [*AXES, "spike", "extreme_if_renewed"]).collect()
     reasons = {row.feature: row.reason for row in review}
     assert {reasons.pop("x"), reasons.pop("copy_of_x")} == {"collinear", None}
     assert reasons == {
@@ -243,6 +247,7 @@ def test_the_review_names_each_broken_assumption(rows):
         "constant": "constant",
         "only_renewed": "separates outcomes",
         "spike": "dominated by one row",
+        "extreme_if_renewed": "not linear",
     }
 
 
