@@ -1,6 +1,8 @@
 """Delivered CSV files in a table of ``file_id``, ``kind``, ``file_name`` and ``content``."""
 
 import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,14 @@ CSV_PATTERN = "*.csv"
 _BLOCK_RECORDS = 2000
 
 
+def _name_fits(pattern: str) -> Column:
+    like = re.sub(r"[%_\\]", r"\\\g<0>", pattern).replace("*", "%").replace("?", "_")
+    return F.col("file_name").like(like)
+
+
 def select_files(files: DataFrame, layout: Layout, pattern: str = CSV_PATTERN) -> DataFrame:
     """The files of one kind whose name fits a pattern with the wildcards ``*`` and ``?``."""
-    like = re.sub(r"[%_\\]", r"\\\g<0>", pattern).replace("*", "%").replace("?", "_")
-    return files.filter((F.col("kind") == layout.kind) & F.col("file_name").like(like))
+    return files.filter((F.col("kind") == layout.kind) & _name_fits(pattern))
 
 
 def content_digest() -> Column:
@@ -31,40 +37,44 @@ def content_digest() -> Column:
 
 def read_records(files: DataFrame, layout: Layout) -> DataFrame:
     """Read each file by its own header, giving the rows of :func:`csv_text.to_columns`."""
-    text = csv_text.file_text(F.col("content"), layout)
-    records, size = F.col("records"), F.size("records")
-    starts = F.when(size > 1, F.sequence(F.lit(2), size, F.lit(_BLOCK_RECORDS)))
-    blocks = F.transform(starts, lambda start: F.slice(records, start, _BLOCK_RECORDS))
-    dealt = (
-        files.withColumn("records", csv_text.all_records(text))
-        .withColumn("arrangement", csv_text.arrangement(F.get(records, 0), layout))
+    blocks = csv_text.record_blocks(F.col("text"), _BLOCK_RECORDS)
+    records = (
+        files.withColumn("text", csv_text.file_text(F.col("content"), layout))
+        .withColumn("header", csv_text.first_record(F.col("text")))
+        .withColumn("arrangement", csv_text.arrangement(F.col("header"), layout))
         .select("file_name", "arrangement", F.posexplode(blocks).alias("block_no", "block"))
         .repartition("file_name", "block_no")
+        .select("*", F.posexplode(csv_text.all_records(F.col("block"))).alias("place", "record"))
     )
-    return csv_text.to_columns(dealt.withColumn("record", F.explode("block")), layout)
+    return csv_text.to_columns(records.filter("block_no > 0 OR place > 0"), layout)
 
 
 def check_headers(files: DataFrame, pattern: str = CSV_PATTERN) -> DataFrame:
     """Per file, the headings that are missing or extra, whether the expected ones are out of
     order, and the earliest file of its kind that it is a ``copy_of``."""
-    kinds = (_check_kind(select_files(files, layout, pattern), layout) for layout in LAYOUTS)
-    checked = materialize(union_by_name(kinds), "headers")
+    is_export = F.col("kind").isin([layout.kind for layout in LAYOUTS]) & _name_fits(pattern)
+    checked = materialize(_compare_headings(files.filter(is_export)), "headers")
     same_content = ["kind", "digest"]
     originals = checked.groupBy(*same_content).agg(F.min("file_id").alias("copy_of"))
     linked = lookup(checked, originals, same_content, hot=hot_keys(checked, "digest"))
     return linked.withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("digest")
 
 
-def _check_kind(files: DataFrame, layout: Layout) -> DataFrame:
-    header = csv_text.first_record(csv_text.file_text(F.col("content"), layout))
-    found, expected = F.col("found"), F.lit(list(layout.headings.values()))
+def _by_kind(value: Callable[[Layout], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("kind") == layout.kind, value(layout)) for layout in LAYOUTS))
+
+
+def _compare_headings(files: DataFrame) -> DataFrame:
+    header = csv_text.first_record(_by_kind(partial(csv_text.file_text, F.col("content"))))
+    expected = _by_kind(lambda layout: F.lit(list(layout.headings.values())))
+    found = F.coalesce(csv_text.headings(F.col("header")), F.array())
     # An intersection keeps the order of its first argument.
     reordered = F.array_intersect(found, expected) != F.array_intersect(expected, found)
 
     def listed(headings: Column) -> Column:
         return F.array_join(F.sort_array(headings), "|")
 
-    return files.withColumn("found", F.coalesce(csv_text.headings(header), F.array())).select(
+    return files.withColumn("header", header).select(
         "file_id",
         "kind",
         "file_name",
