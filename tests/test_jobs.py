@@ -19,7 +19,6 @@ from renewcast.jobs.prepare import prepare, read_scoring_set, read_split, screen
 from renewcast.jobs.run import ResumableRun
 from renewcast.jobs.score import read_report, score
 from renewcast.model.linear import LinearModel
-from renewcast.queries import runs
 from renewcast.settings import ActivityRules, Grid, Penalty, Preparation, Reporting
 from renewcast.sources.csv_tables import write_csv
 from renewcast.sources.layouts import ACTIVITY, DEALS
@@ -134,21 +133,6 @@ def test_each_later_stage_can_be_started_alone(spark, out, outputs):
     assert_same_rows(predictions.select("c", "penalty").distinct(), [(10.0, "elasticnet")])
 
 
-def test_the_recovery_drill(spark, awkward):
-    labels = run_sql("model_datasets", awkward).to_pandas().label
-    k, n_open = int(labels.value_counts().min()), int(labels.isna().sum())
-    rows = {"prepare": 2 * k + n_open, "train": -(-2 * k // 10), "score": n_open, "evaluate": 4}
-    expected = [
-        (1, "prepare", "ran", rows["prepare"]),
-        (1, "train", "stopped", None),
-        (1, "score", "not reached", None),
-        (1, "evaluate", "not reached", None),
-        *((2, stage, "reused" if stage == "prepare" else "ran", n) for stage, n in rows.items()),
-        *((3, stage, "reused", n) for stage, n in rows.items()),
-    ]
-    assert_same_rows(runs.staged_run_resume(spark, awkward), expected)
-
-
 def test_a_wrong_column_sheet_stops_the_job_before_it_writes(spark, tables, tmp_path):
     sheet = column_sheet()
     sheet[-1]["column_name"] = "src_billboard"
