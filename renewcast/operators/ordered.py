@@ -7,7 +7,7 @@ lies before and after them, and the two are combined into exactly the plain wind
 The three entry points differ in where the cuts come from:
 
 * :func:`scan_slices` takes them from the caller, such as the year of a timestamp.
-* :func:`scan_large_groups` takes them from Spark's range partitioner.
+* :func:`scan_large_groups` takes them from a distributed sort.
 * :func:`scan_groups` cuts only the groups that are known to be hot.
 
 ``order`` always lists expressions that sort ascending with nulls first.
@@ -121,6 +121,11 @@ def nulls_last(column: str) -> Order:
     return F.col(column).isNull(), column
 
 
+def slice_of(row_id: Column) -> Column:
+    """Slices of 65,536 consecutive row ids: small enough for a shuffle to spread them evenly."""
+    return F.shiftright(row_id, 16)
+
+
 def scan_slices(
     rows: DataFrame, group: Sequence[str], order: Order, slice_no: Column, **steps: Step
 ) -> DataFrame:
@@ -128,7 +133,10 @@ def scan_slices(
 
     ``slice_no`` must not be null and must never decrease along ``order``. The rows are read twice.
     """
-    sliced = rows.withColumns({_GROUP: F.struct(*group), _SLICE: slice_no})
+    # Without a group, all slices share one window over their one-row summaries. A literal key
+    # would be optimised away, and Spark would then warn as though it held the whole table.
+    group_key = F.struct(*group) if group else F.hash(slice_no) * 0
+    sliced = rows.withColumns({_GROUP: group_key, _SLICE: slice_no})
     place = F.struct(*order)
     summaries = sliced.groupBy(_GROUP, _SLICE).agg(
         *(step.summary(place).alias(name) for name, step in steps.items())
@@ -142,7 +150,8 @@ def scan_slices(
         name: step.combine(step.within(in_slice), F.col(_CARRIED)[name])
         for name, step in steps.items()
     }
-    joined = sliced.join(carried, [_GROUP, _SLICE])
+    # As a left join it can broadcast the summaries but never the rows, however well they compress.
+    joined = sliced.join(carried, [_GROUP, _SLICE], "left")
     return joined.withColumns(results).drop(_GROUP, _SLICE, _CARRIED)
 
 
@@ -155,15 +164,14 @@ def scan_large_groups(
     rows. The partition that a row came from breaks ties, which lets even a run of identical rows
     be cut; unlike a random salt, it is the same when a lost task runs again.
     """
-    whole_table = {} if group else {_GROUP: F.lit(0)}
     sliced = (
         rows.withColumn(_ORIGIN, F.spark_partition_id())
         .repartitionByRange(*group, *order, _ORIGIN)
-        .withColumns({_SLICE: F.spark_partition_id(), **whole_table})
+        .sortWithinPartitions(*group, *order)
+        .withColumn(_SLICE, slice_of(F.monotonically_increasing_id()))
         .drop(_ORIGIN)
     )
-    pinned = materialize(sliced, "slices")
-    return scan_slices(pinned, [*group, *whole_table], order, F.col(_SLICE), **steps)
+    return scan_slices(materialize(sliced, "slices"), group, order, F.col(_SLICE), **steps)
 
 
 def scan_groups(

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup
 from renewcast.operators.skew import hot_keys
 from renewcast.sources import csv_text

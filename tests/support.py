@@ -46,13 +46,18 @@ def data_dir(scale: str) -> str:
 
 def run_sql(name: str, folder: str) -> pa.Table:
     """The result of a query's DuckDB statement over the tables in a folder."""
+    return run_statement(sql.statement(name), folder)
+
+
+def run_statement(statement: str, folder: str) -> pa.Table:
+    """The result of any DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = table_path(folder, table)
             if os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-        return pa.table(database.sql(sql.statement(name)))
+        return pa.table(database.sql(statement))
 
 
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
@@ -81,7 +86,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     """A result has the columns, types and rows of the query's DuckDB statement."""
-    actual, expected = result.toArrow(), run_sql(name, folder)
+    assert_same_table(result.toArrow(), run_sql(name, folder))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns, types and rows."""
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)

@@ -89,6 +89,13 @@ def test_large_files_are_split_between_tasks_even_inside_a_record(spark, configu
     assert_same_rows(csv_text.accepted(named), named_records(contents, layout))
 
 
+def test_a_large_file_without_line_breaks_in_its_cells(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "a.csv").write_text("\nHas Login\r\n" + "".join(f'"{no}"\r\n' for no in range(900)))
+    records = export_folders.read_records_at(spark, f"{tmp_path}/a.csv", ACTIVITY, split_above=0)
+    assert_same_rows(records.select("has_login"), zip(map(str, range(900))))
+
+
 def test_stray_quotes_in_a_large_file(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(export_folders, "MAX_RECORD_BYTES", 10)
     # The quoting is broken on purpose.

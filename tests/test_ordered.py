@@ -74,6 +74,12 @@ def test_identical_rows_are_numbered_across_several_slices(spark):
     assert len(scanned.inputFiles()) >= 6
 
 
+def test_a_long_partition_is_cut_further(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    scanned = ordered.scan_large_groups(spark.range(300_000), [], [-F.col("id")], place=position())
+    assert scanned.filter("place + id = 300000").count() == 300_000
+
+
 def test_no_rows_give_no_rows(rows):
     assert ordered.scan_large_groups(rows.limit(0), [], ["at"], **steps()).isEmpty()
 
