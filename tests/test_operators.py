@@ -15,7 +15,7 @@ def numbers(spark):
     return small_table(spark, [(2, 3, 0), (4, 3, 1), (6, 3, 1)], "a int, b int, label int")
 
 
-def test_dropping_columns_checks_their_names(numbers):
+def test_dropping_an_unknown_column_is_an_error(numbers):
     assert drop_columns(numbers, "a").columns == ["b", "label"]
     with pytest.raises(ValueError, match="nope"):
         drop_columns(numbers, "a", "nope")
