@@ -89,10 +89,14 @@ def stream_account_status(spark: SparkSession, data_dir: str, state: str = "") -
 
 
 def stream_churn_scoring(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
-    """Open memberships rescored as this year's usage streams in, with ranges frozen at New Year."""
-    is_history = F.col("exported_at") < midnight(reporting(spark).as_of.replace(month=1, day=1))
+    """Open memberships rescored as this year's usage streams in, with ranges frozen at New Year.
+
+    The reporting date decides what is open and what is history, so each date has its own state.
+    """
+    as_of = reporting(spark).as_of
+    is_history = F.col("exported_at") < midnight(as_of.replace(month=1, day=1))
     exports = read_exports(spark, data_dir)
-    job = ChurnScores(spark, _state_folder(spark, state))
+    job = ChurnScores(spark, f"{_state_folder(spark, state)}/{as_of}")
     job.begin_with(
         exports._replace(activity=exports.activity.filter(is_history)),
         reporting(spark),
