@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from renewcast.llm import arrays
 from renewcast.llm.arrays import Batches, Ragged
-from renewcast.llm.checkpoints import checkpoint, checkpoint_result
+from renewcast.llm.checkpoints import checkpoint_result
 from renewcast.llm.corpus import KEY_TYPE, document_key
-from renewcast.llm.salting import join_counted
-from renewcast.llm.spans import remove_spans, spans_by_document
+from renewcast.llm.spans import merged, remove_spans, repeated_chunks
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,8 @@ class LineChunking:
         starts = np.concatenate([[0], ends[:-1]])
         starts = starts[np.logical_or.reduceat(~arrays.is_space(texts.values), starts)]
         first_lines = np.searchsorted(starts, texts.bounds)
-        lines = arrays.hash_spans(texts.values, starts, ends[np.searchsorted(ends, starts, "right")])
+        ends = ends[np.searchsorted(ends, starts, side="right")]
+        lines = arrays.hash_spans(texts.values, starts, ends)
 
         rolling = arrays.ngram_hashes(Ragged(lines, np.array([0, len(lines)])), self.window)
         found = arrays.local_minima(rolling.values, self.radius) + 1
@@ -64,23 +64,17 @@ def remove_repeated_lines(
     Returns every row with its new ``text``, and ``removed`` and ``removed_chars`` as in
     :func:`renewcast.llm.spans.remove_spans`. Null and blank texts stay as they are, and texts of
     any length are read whole. Ties on ``doc_id`` are broken by the hash of the text; repeated rows
-    count as one document and all get its result.
+    count as one document and all get its result. Other columns pass through unless a result has
+    their name, and an empty table stays empty.
     """
 
     def repeats() -> DataFrame:
         chunks = _chunks(docs, chunking, min_lines).withColumn("digest", _digest(F.col("content")))
-        shared = checkpoint(chunks.groupBy("digest").count().filter("count > 1"), "shared-digests")
-        candidates = join_counted(chunks, shared, "digest", F.struct("key", "start"))
-        candidates = checkpoint(candidates.drop("digest", "count"), "candidate-chunks")
-
-        place = F.struct("key", "start")
-        firsts = candidates.groupBy("content").agg(
-            F.min(place).alias("first"), F.count("*").alias("count")
-        )
-        equal = join_counted(candidates, checkpoint(firsts, "first-chunks"), "content", place)
-        return spans_by_document(equal.filter(place != F.col("first")))
-
-    return remove_spans(docs, checkpoint_result(docs.sparkSession, "repeated-lines", repeats))
+        spans = F.collect_set(F.struct("start", "end"))
+        return repeated_chunks(chunks).groupBy("key").agg(spans.alias("marks"))
+
+    marks = checkpoint_result(docs.sparkSession, "repeated-lines", repeats)
+    return remove_spans(docs, marks, lambda _, own: merged((it["start"], it["end"]) for it in own))
 
 
 def _digest(content: Column) -> Column:

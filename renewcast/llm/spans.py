@@ -1,56 +1,60 @@
-"""Cutting spans out of documents."""
+"""Finding the chunks of documents that repeat, and cutting spans out of documents."""
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from renewcast.llm.checkpoints import checkpoint
 from renewcast.llm.corpus import document_key, unwrap, wrap
+from renewcast.llm.salting import join_counted
 
 Span = tuple[int, int]
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _REWRITTEN = pa.struct({"text": pa.binary(), "removed": _SPANS, "removed_chars": pa.int64()})
 
-_SPACE = re.compile(rb"\s")
-_LONGEST_WORD = 32
 
+def repeated_chunks(chunks: DataFrame) -> DataFrame:
+    """The chunks whose ``content`` stands earlier in the corpus, with that ``first`` place.
 
-def spans_by_document(spans: DataFrame) -> DataFrame:
-    """Gather rows of ``key``, ``start`` and ``end`` into one sorted list of ``spans`` per key.
-
-    A list has no more entries than its text has chunks, however often the row is repeated.
+    A chunk has the ``key`` of its document, ``start`` and ``end``, and a 64-bit ``digest`` of its
+    content. Digests are counted first, so that only chunks that share one are compared.
     """
-    packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    return spans.groupBy("key").agg(F.sort_array(F.collect_set(packed)).alias("spans"))
+    place = F.struct("key", "start", "end")
+    shared = checkpoint(chunks.groupBy("digest").count().filter("count > 1"), "shared-digests")
+    candidates = join_counted(chunks, shared, "digest", place)
+    candidates = checkpoint(candidates.drop("count"), "candidate-chunks")
+
+    candidates = candidates.withColumn("content", F.struct("digest", "content"))
+    firsts = candidates.groupBy("content").agg(
+        F.min(place).alias("first"), F.count("*").alias("count")
+    )
+    equal = join_counted(candidates, checkpoint(firsts, "first-chunks"), "content", place)
+    return equal.filter(place != F.col("first")).select("key", "start", "end", "first")
 
 
 def remove_spans(
-    docs: DataFrame, spans: DataFrame, min_bytes: int = 1, whole_words: bool = False
+    docs: DataFrame, marks: DataFrame, choose: Callable[[bytes, list[dict]], Iterable[Span]]
 ) -> DataFrame:
-    """Remove the byte ranges of :func:`spans_by_document` from the texts.
+    """Cut byte ranges from the texts that have a row of ``key`` and ``marks``.
 
-    Ranges that touch are merged first, and those still shorter than ``min_bytes`` stay. With
-    ``whole_words``, a word that is only partly covered stays too. Adds ``removed``, the ranges in
-    code points of the original text with the end excluded, and their total, ``removed_chars``.
+    ``choose`` turns a text and its marks into ranges, in order and not overlapping. Adds
+    ``removed``, those ranges in code points of the original text with the end excluded, and their
+    total, ``removed_chars``.
     """
 
     @F.arrow_udf(from_arrow_type(_REWRITTEN))
     def rewrite(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        def rewritten(text: bytes, packed: list[int]) -> dict:
-            runs = (run for run in _merged(packed) if run[1] - run[0] >= min_bytes)
-            return _without(text, (_trimmed(text, *run) if whole_words else run for run in runs))
+        rows = zip(texts.to_pylist(), lists)
+        cut = [_without(text, choose(text, own.as_py())) if text else None for text, own in rows]
+        return pa.array(cut, _REWRITTEN)
 
-        rows = zip(texts.to_pylist(), lists.to_numpy(zero_copy_only=False))
-        results = [rewritten(text, packed.tolist()) if text else None for text, packed in rows]
-        return pa.array(results, _REWRITTEN)
-
-    joined = wrap(docs, document_key()).join(spans.hint("shuffle_hash"), "key", "left")
+    joined = wrap(docs, document_key()).join(marks.hint("shuffle_hash"), "key", "left")
     text = F.col("row.text")
-    result = rewrite(F.when(F.col("spans").isNotNull(), text.cast("binary")), "spans")
+    result = rewrite(F.when(F.col("marks").isNotNull(), text.cast("binary")), "marks")
     return unwrap(
         joined,
         text=F.coalesce(result["text"].cast("string"), text),
@@ -59,33 +63,23 @@ def remove_spans(
     )
 
 
-def _merged(packed: list[int]) -> list[Span]:
+def merged(spans: Iterable[Span]) -> list[Span]:
+    """The spans in order, with those that touch or overlap made one."""
     runs: list[Span] = []
-    for start, end in (divmod(span, 1 << 32) for span in packed):
-        runs.append((runs.pop()[0] if runs and runs[-1][1] == start else start, end))
+    for start, end in sorted(spans):
+        if runs and runs[-1][1] >= start:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
     return runs
 
 
-def _trimmed(text: bytes, start: int, end: int) -> Span:
-    """Move both ends inwards to white space, so that what is left has one separator at the cut.
-
-    An end stays where it is in scripts that have no white space nearby.
-    """
-    if start and (gap := _SPACE.search(text, start - 1, min(start + _LONGEST_WORD, end))):
-        start = gap.end()
-    if end < len(text):
-        gaps = _SPACE.finditer(text, max(start, end - _LONGEST_WORD), end + 1)
-        end = max((gap.start() for gap in gaps), default=end)
-    return start, end
-
-
-def _without(text: bytes, runs: Iterator[Span]) -> dict:
+def _without(text: bytes, spans: Iterable[Span]) -> dict:
     kept, removed, done, chars = [], [], 0, 0
-    for start, end in runs:
-        if start < end:
-            kept.append(text[done:start])
-            first = chars + len(kept[-1].decode(errors="replace"))
-            done, chars = end, first + len(text[start:end].decode(errors="replace"))
-            removed.append({"start": first, "end": chars})
+    for start, end in spans:
+        kept.append(text[done:start])
+        first = chars + len(kept[-1].decode(errors="replace"))
+        done, chars = end, first + len(text[start:end].decode(errors="replace"))
+        removed.append({"start": first, "end": chars})
     total = sum(span["end"] - span["start"] for span in removed)
     return {"text": b"".join([*kept, text[done:]]), "removed": removed, "removed_chars": total}

@@ -2,27 +2,34 @@
 
 A gear hash rolls over each text, and a chunk ends wherever that hash is the lowest in its
 surroundings. The cuts depend on nearby bytes alone, so a passage falls into the same chunks
-wherever it stands and whatever was inserted before it. Only the chunks' digests are shuffled.
+wherever it stands and whatever was inserted before it. Chunks are matched by their digests.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewcast.llm import arrays
 from renewcast.llm.arrays import Batches, Ragged
 from renewcast.llm.checkpoints import checkpoint, checkpoint_result
 from renewcast.llm.corpus import KEY_TYPE, document_key, text_bytes
-from renewcast.llm.salting import Salts
-from renewcast.llm.spans import remove_spans, spans_by_document
+from renewcast.llm.salting import join_counted
+from renewcast.llm.spans import Span, merged, remove_spans, repeated_chunks
 
 # One random 16-bit value per byte. Each step shifts the hash by one bit, so it spans 16 bytes.
 GEAR = arrays.mix(np.arange(256)).astype(np.uint16)
 GEAR_BYTES = 16
 
+_SPACE = re.compile(rb"\s")
+_LONGEST_WORD = 32
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -58,39 +65,42 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, chunking: Chunking = Chunking(), min_bytes: int = 80
+    docs: DataFrame, chunking: Chunking = Chunking(), min_words: int = 50, min_bytes: int = 600
 ) -> DataFrame:
     """Remove each passage from all but the first place in the corpus where it stands.
 
-    A chunk is repeated if its 128-bit digest occurs in a document with a smaller id, or earlier in
-    the same text. Runs of repeated chunks of ``min_bytes`` or more go; shorter ones are common
-    phrases. Some 45 bytes at either end of a passage share a chunk with their surroundings and
-    stay, so the defaults suit passages of fifty words and up.
+    A chunk is repeated if its 128-bit digest occurs earlier, by ``doc_id`` and then by offset. The
+    ends of a passage share a chunk with their surroundings, so each run of repeated chunks is
+    extended for as long as its bytes match those around the first place. It then goes, in whole
+    words, if it has ``min_words`` or, for scripts without spaces, ``min_bytes``.
 
     Returns every row with its new ``text``, and ``removed`` and ``removed_chars`` as in
     :func:`renewcast.llm.spans.remove_spans`. Null and empty texts stay as they are, and texts of
-    any length are read whole. Rows that tie on ``doc_id``, repeated rows among them, are equally
-    early and take nothing from each other.
+    any length are read whole. Ties on ``doc_id`` are broken by the hash of the text; repeated rows
+    count as one document and all get its result. Other columns pass through unless a result has
+    their name, and an empty table stays empty.
     """
 
-    def repeats() -> DataFrame:
-        chunks = checkpoint(_chunks(docs, chunking), "chunks")
-        fresh = chunks.filter(~F.col("again"))
-        counted = fresh.groupBy("high", "low").agg(
-            F.count("*").alias("count"), F.min("key.doc_id").alias("first_id")
-        )
-        shared = checkpoint(counted.filter("count > 1 AND first_id IS NOT NULL"), "shared-chunks")
-        salts = Salts.plan(shared, "high", "count")
-        matched = salts.join(fresh, shared.withColumnRenamed("low", "first_low"), "key")
-        later = matched.filter("low = first_low AND NOT key.doc_id <=> first_id")
-        return spans_by_document(later.select(*chunks.columns).union(chunks.filter("again")))
+    def run_edges() -> DataFrame:
+        return _run_edges(repeated_chunks(checkpoint(_chunks(docs, chunking), "chunks")), chunking)
+
+    def edges_in_context() -> DataFrame:
+        return _with_contexts(checkpoint_result(docs.sparkSession, "run-edges", run_edges), docs)
+
+    def passages(text: bytes, edges: list[dict]) -> Iterator[Span]:
+        for run in merged(_extended(text, *pair) for pair in batched(edges, 2)):
+            start, end = _trimmed(text, *run)
+            if end - start >= min_bytes or len(text[start:end].split()) >= min_words:
+                yield start, end
 
-    spans = checkpoint_result(docs.sparkSession, "repeated-chunks", repeats)
-    return remove_spans(docs, spans, min_bytes, whole_words=True)
+    if min(min_words, min_bytes) < 1:
+        raise ValueError("A passage has at least one word and one byte")
+    marks = checkpoint_result(docs.sparkSession, "repeated-passages", edges_in_context)
+    return remove_spans(docs, marks, passages)
 
 
 def _chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each chunk's byte range, the halves of its digest, and whether its text had it before."""
+    """Each chunk's byte range and two independent hashes, of which one stands for its content."""
 
     def cut(batches: Batches) -> Batches:
         for batch in arrays.small_batches(batches, "text"):
@@ -98,21 +108,71 @@ def _chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
             cuts = chunking.cuts(texts)
             starts, ends = cuts[:-1], cuts[1:]
             row = np.searchsorted(texts.bounds, starts, side="right") - 1
-            high, low = (arrays.hash_spans(texts.values, starts, ends, seed) for seed in (1, 2))
-            order = np.argsort(high, kind="stable")
-            again = np.zeros(len(order), bool)
-            again[order[1:]] = np.all([np.diff(part[order]) == 0 for part in (high, low, row)], 0)
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(row),
                     "start": (starts - texts.bounds[row]).astype(np.int32),
                     "end": (ends - texts.bounds[row]).astype(np.int32),
-                    "high": high.view(np.int64),
-                    "low": low.view(np.int64),
-                    "again": again,
+                    "digest": arrays.hash_spans(texts.values, starts, ends, seed=1).view(np.int64),
+                    "content": arrays.hash_spans(texts.values, starts, ends, seed=2).view(np.int64),
                 }
             )
 
-    keyed = docs.select(document_key(), text_bytes())
-    columns = "start int, end int, high bigint, low bigint, again boolean"
-    return keyed.mapInArrow(cut, f"key {KEY_TYPE}, {columns}")
+    columns = "start int, end int, digest bigint, content bigint"
+    return docs.select(document_key(), text_bytes()).mapInArrow(cut, f"key {KEY_TYPE}, {columns}")
+
+
+def _run_edges(repeats: DataFrame, chunking: Chunking) -> DataFrame:
+    """The offsets ``at`` which runs of repeated chunks open and close, each with its ``source``:
+    the range that lies beyond the same chunk at its first place."""
+    in_order, reach = Window.partitionBy("key").orderBy("start"), chunking.max_bytes
+    start, end = F.col("first.start"), F.col("first.end")
+
+    def edge(at: str, neighbour: Column, lower: Column, upper: Column) -> Column:
+        source = F.struct("first.key", lower.alias("start"), (upper - lower).alias("size"))
+        is_edge = ~neighbour.over(in_order).eqNullSafe(F.col(at))
+        return F.when(is_edge, F.struct(F.col(at).alias("at"), source.alias("source")))
+
+    edges = F.array(
+        edge("start", F.lag("end"), F.greatest(start - reach, F.lit(0)), start),
+        edge("end", F.lead("start"), end, end + reach),
+    )
+    marked = repeats.distinct().select("key", edges.alias("edges"))
+    return marked.select("key", F.inline("edges")).dropna(subset="at")
+
+
+def _with_contexts(edges: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each document's edges in order as its ``marks``, with the bytes of their sources.
+
+    No list has more than two entries per chunk of one text, however many documents quote it.
+    """
+    asked = edges.groupBy("source").count().groupBy(F.col("source.key").alias("key"))
+    asked = asked.agg(F.collect_list(F.struct("source", "count")).alias("asked"))
+    texts = docs.select(document_key(), text_bytes()).join(asked.hint("shuffle_hash"), "key")
+    contexts = texts.select("text", F.inline("asked")).selectExpr(
+        "source", "count", "substring(text, source.start + 1, source.size) AS context"
+    )
+    answered = join_counted(edges, checkpoint(contexts.distinct(), "contexts"), "source", "key")
+    marks = F.sort_array(F.collect_list(F.struct("at", "context")))
+    return answered.groupBy("key").agg(marks.alias("marks"))
+
+
+def _extended(text: bytes, opening: dict, closing: dict) -> Span:
+    """A run with as many bytes on either side as equal the contexts of its edges."""
+    (start, before), (end, after) = opening.values(), closing.values()
+    start -= len(commonprefix([text[max(start - len(before), 0) : start][::-1], before[::-1]]))
+    return start, end + len(commonprefix([text[end : end + len(after)], after]))
+
+
+def _trimmed(text: bytes, start: int, end: int) -> Span:
+    """Move both ends inwards to white space or, with none nearby, to a whole character."""
+    if start and (gap := _SPACE.search(text, start - 1, min(start + _LONGEST_WORD, end))):
+        start = gap.end()
+    if end < len(text):
+        gaps = _SPACE.finditer(text, max(start, end - _LONGEST_WORD), end + 1)
+        end = max((gap.start() for gap in gaps), default=end)
+    while start < end and arrays.is_continuation(text[start]):
+        start += 1
+    while start < end < len(text) and arrays.is_continuation(text[end]):
+        end -= 1
+    return start, end

@@ -49,24 +49,31 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert 1 <= len(changed) <= 3
 
 
-def test_passages_of_fifty_words_go_from_all_but_their_first_document(spark):
-    passages = [prose(1000 + no, 51) for no in range(150)]
+def test_passages_of_fifty_words_go_whole_from_all_but_their_first_document(spark):
+    passages = [prose(1000 + no, 50 if no % 3 else 45) for no in range(150)]
     rows = [(no, f"{prose(no, 30)} {passages[no % 150]} {prose(500 + no, 30)}") for no in range(300)]
     for row in remove_repeated_substrings(corpus(spark, rows)).collect():
         original = rows[row.doc_id][1]
         assert row.text == without(original, row.removed)
         assert row.removed_chars == len(original) - len(row.text)
-        assert len(row.removed) == (row.doc_id >= 150)
+        assert len(row.removed) == (row.doc_id >= 150 and row.doc_id % 3 > 0)
         assert set(words_of(row.text)) <= set(words_of(original))
         for start, end in row.removed:
-            assert original[start:end] in rows[row.doc_id - 150][1]
+            assert passages[row.doc_id - 150] in original[start:end] in rows[row.doc_id - 150][1]
 
 
 def test_a_passage_in_most_documents_stays_once(spark):
     passage = prose(3, 80)
-    rows = [(None, passage), *((no, f"{prose(no + 10, 9)} {passage}") for no in range(400))]
+    rows = [(None, passage), *((no, f"{prose(no + 10, 9)} {no} {passage}") for no in range(400))]
     cleaned = remove_repeated_substrings(corpus(spark, rows)).collect()
-    assert [row.doc_id for row in cleaned if passage[200:] in row.text] == [0]
+    expected = {doc_id: text if doc_id == 0 else text.removesuffix(passage) for doc_id, text in rows}
+    assert {row.doc_id: row.text for row in cleaned} == expected
+
+
+def test_passages_without_spaces_are_cut_between_characters(spark):
+    passage = "".join(chr(0x4E00 + no * no % 9973) for no in range(300))
+    cleaned = remove_repeated_substrings(corpus(spark, [(1, f"é{passage}é"), (2, f"©{passage}è")]))
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == [f"é{passage}é", "©è"]
 
 
 def test_substrings_of_odd_rows_go_only_where_a_text_repeats_itself(spark):
