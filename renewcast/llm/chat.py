@@ -134,11 +134,13 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     )
 
     role, next_role, is_first = F.col("role"), F.col("following.role"), F.col("position") == 1
+    bad_start = is_first & ~template.of(role, "may_start")
     bad_move = next_role.isNotNull() & ~template.allows(role, next_role)
+    bad_end = next_role.isNull() & ~template.of(role, "may_end")
     violation = (
-        F.when(is_first & ~template.of(role, "may_start"), F.format_string("starts with %s", role))
+        F.when(bad_start, F.format_string("starts with %s", role))
         .when(bad_move, F.format_string("%s is followed by %s", role, next_role))
-        .when(next_role.isNull() & ~template.of(role, "may_end"), F.format_string("ends with %s", role))
+        .when(bad_end, F.format_string("ends with %s", role))
     )
     opening = F.replace(template.of(role, "opening"), F.lit("{role}"), template.escape(role))
     loss = template.of(role, "loss")

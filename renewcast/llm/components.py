@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _contract(edges: pa.Table) -> pa.Table:
     """Replace edges by one from each node to the smallest that they connect it with."""
-    nodes, ends = np.unique([edges["node"].to_numpy(), edges["root"].to_numpy()], return_inverse=True)
+    pairs = [edges["node"].to_numpy(), edges["root"].to_numpy()]
+    nodes, ends = np.unique(pairs, return_inverse=True)
     roots = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

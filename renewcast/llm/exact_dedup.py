@@ -43,6 +43,7 @@ def mark_exact_duplicates(
     Exactly one row of a group is kept, also where ids tie or rows repeat; one with a null id only
     if the group has no other. Null and empty texts are one group. Texts of any length are compared
     whole. A large group is sorted in parts, and one text from each part is then sorted again.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")

@@ -43,7 +43,8 @@ def near_duplicate_classes(
     class, and ``component_size``. A pair exactly at the threshold is similar. A text with fewer
     words than a shingle is one shingle, a null or blank text has none and is alone, and a long one
     is used whole. Repeated rows are copies of each other. Rows that only share an id are separate
-    documents, and a class with only null ids has a null id. Other columns are ignored.
+    documents, and a class with only null ids has a null id. Other columns are ignored, and an empty
+    table gives no rows.
 
     ``block_shingles`` bounds what one task compares at a time, and has no effect on the result.
     """
@@ -86,7 +87,9 @@ def _classes(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
 
         rooted = _with_roots(nodes, _Join(nodes, similarity, block_shingles).components())
         classes = rooted.groupBy("root").agg(
-            F.min("key").alias("first"), F.sum("count").alias("members"), F.count("*").alias("count")
+            F.min("key").alias("first"),
+            F.sum("count").alias("members"),
+            F.count("*").alias("count"),
         )
         copies = rooted.select("digest", "root", F.col("count").alias("copies"))
         classed = join_counted(copies, checkpoint(classes, "classes"), "root", "digest")
@@ -151,7 +154,9 @@ class _Join:
             return [Signatures(batch, np.arange(len(batch)), may_lack + 1)]
 
         members = _neighbourhoods(sets, single_bits)
-        groups = members.groupBy("hub").agg(F.count("*").alias("count"), F.min("size").alias("least"))
+        groups = members.groupBy("hub").agg(
+            F.count("*").alias("count"), F.min("size").alias("least")
+        )
         members = join_counted(members, checkpoint(groups, "smallest-sets"), "hub", "node")
         # Documents that merely quote the same passage cannot reach even the smallest of them.
         members = members.filter(f"reach * {whole + shared} >= (size + least) * {shared}")

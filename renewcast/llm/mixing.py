@@ -103,10 +103,12 @@ def mix_sources(
     A source with a share of 0 gets nulls, and one without documents leaves the mixture. Null
     sources join the pool. Texts are carried but not read. The order within a source comes from a
     hash of the id; rows that tie on it, null or repeated, take consecutive places in any order.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     if block_size < 1:
         raise ValueError("The block size must be at least 1")
     spark = docs.sparkSession
+    # All that is collected or broadcast has a row per share or per slot of one cycle.
     names = small_table(spark, enumerate(mixture.shares, 1), "stream int, source string")
     rows = wrap(docs, F.col("source"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
     rows = rows.join(F.broadcast(names), "source", "left").fillna(0, "stream")
@@ -120,6 +122,7 @@ def mix_sources(
         "stream int, turn bigint, cycle_slot bigint",
     )
     active = {stream: share for stream, share in enumerate(shares) if share}
+    weights = small_table(spark, active.items(), "stream int, share int")
 
     def first_gap(stream: int) -> int:
         block, offset = divmod(sizes[stream], block_size)
@@ -131,7 +134,7 @@ def mix_sources(
     ranked = scan_slices(rows, ["stream"], ["draw"], slice_no, rank=position())
     placed = (
         ranked.withColumn("block", F.expr(f"(rank - 1) div {block_size}"))
-        .join(F.broadcast(small_table(spark, active.items(), "stream int, share int")), "stream", "left")
+        .join(F.broadcast(weights), "stream", "left")
         .withColumn("turn", F.col("block") % F.col("share"))
         .join(F.broadcast(turns), ["stream", "turn"], "left")
     )

@@ -104,7 +104,8 @@ def pack_documents(
 
     A null or empty text is just the end id, and a long one takes as many windows as it needs.
     Every row is packed as a document, also if it is repeated or its id is null. Ties between
-    equal lengths are broken by a hash of the content. Other columns are ignored.
+    equal lengths are broken by a hash of the content. Other columns are ignored, and an empty
+    table gives no rows.
     """
     chunks = token_chunks(docs, vocabulary, tiers.longest).withColumns(
         {"chunk_id": F.monotonically_increasing_id(), "draw": F.xxhash64("doc_id", "start", "ids")}
@@ -112,10 +113,9 @@ def pack_documents(
     chunks = checkpoint(chunks, "tokens")
 
     def plan() -> DataFrame:
-        windows = checkpoint(_windows(chunks.select("chunk_id", "draw", "length"), tiers), "windows")
-        return _with_steps(windows, tiers).select(
-            F.inline("pieces"), "sequence_id", "capacity", "step"
-        )
+        windows = _windows(chunks.select("chunk_id", "draw", "length"), tiers)
+        numbered = _with_steps(checkpoint(windows, "windows"), tiers)
+        return numbered.select(F.inline("pieces"), "sequence_id", "capacity", "step")
 
     pieces = checkpoint_result(docs.sparkSession, "packing-plan", plan)
     joined = chunks.drop("length").join(pieces.hint("shuffle_hash"), "chunk_id")

@@ -67,6 +67,7 @@ def score_quality(docs: DataFrame, model: TextModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that a document is good, without a shuffle.
 
     It depends on the whole text, however long, and on nothing else: equal texts and repeated rows
-    tie, ids may be null, and a null text scores as an empty one.
+    tie, ids may be null, and a null text scores as an empty one. Other columns pass through, but
+    for one named ``score``, and an empty table stays empty.
     """
     return docs.withColumn("score", model.probability(docs))

@@ -85,6 +85,7 @@ def apply_quality_rules(
 
     A value exactly at a threshold passes. Each text is judged whole and on its own, so ids may be
     null and repeated rows get the same verdict. A null or empty text has no words, and fails.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in STATISTICS))

@@ -61,7 +61,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
     def listed(findings: Column | str) -> Column:
-        each = F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        each = F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(each, ",")
 
     kinds = [known.kind for known in KNOWN_FORMATS]

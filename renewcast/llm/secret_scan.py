@@ -113,7 +113,8 @@ def find_secrets(
     within an earlier finding, or if a pattern of the ``allow_list`` occurs in it.
 
     Every row is scanned whole and on its own, so ids do not matter and repeated rows get the same
-    findings. A null or empty text has none.
+    findings. A null or empty text has none. Other columns pass through, but for one named
+    ``secrets``, and an empty table stays empty.
     """
     allowed = [re.compile(pattern, re.ASCII) for pattern in allow_list]
 

@@ -107,8 +107,9 @@ def fit_text_model(
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """At most ``max_rows`` ids are broadcast, so that the corpus is scanned but not shuffled."""
-    agreed = labels.filter(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
-    known = agreed.filter(F.col("label").isin(0, 1)).join(docs.select("doc_id").distinct(), "doc_id")
+    label = F.col("label")
+    means = labels.filter(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    known = means.filter(label.isin(0, 1)).join(docs.select("doc_id").distinct(), "doc_id")
     drawn = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     chosen = checkpoint(drawn.orderBy("draw").limit(training.max_rows), "labelled-ids")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -117,7 +118,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 
 
 def dual_coordinate_descent(
-    rows: SparseRows, signs: np.ndarray, width: int, best_dual: Callable[[float, float, float], float]
+    rows: SparseRows,
+    signs: np.ndarray,
+    width: int,
+    best_dual: Callable[[float, float, float], float],
 ) -> np.ndarray:
     """Minimise an L2-penalised loss by optimising one row's dual variable at a time.
 
@@ -160,7 +164,8 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
     for _ in range(100):
         fitted = (1 + np.tanh(design @ line / 2)) / 2
         gradient = design.T @ (fitted - labels) + pull * (line - identity)
-        step = np.linalg.solve(design.T * (fitted * (1 - fitted)) @ design + pull * np.eye(2), gradient)
+        hessian = design.T * (fitted * (1 - fitted)) @ design + pull * np.eye(2)
+        step = np.linalg.solve(hessian, gradient)
         while loss(line - step) > loss(line):
             step /= 2
         line -= step
