@@ -1,8 +1,10 @@
 """Marker files and temporary folders on whichever file system Spark is configured to reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,17 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def as_literal_path(uri: str) -> str:
+    """A file's URI as a path that Spark's readers do not take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)
@@ -63,7 +76,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 @contextmanager
 def temporary_scope() -> Iterator[None]:
-    """On leaving the block, remove the temporary folders that this thread made within it."""
+    """On leaving the block, remove the temporary folders that were made within it."""
     with ExitStack() as scope:
         scope.callback(_CLEAN_UP.reset, _CLEAN_UP.set(scope))
         yield

@@ -78,31 +78,50 @@ def test_records_of_files_in_all_dialects(spark, layout):
 
 
 @pytest.mark.parametrize("layout", [DEALS, ACTIVITY], ids=lambda layout: layout.kind)
-def test_large_files_are_split_between_tasks_even_inside_a_record(spark, configure, tmp_path, layout):
+def test_files_on_disk_in_all_dialects_and_of_any_size(spark, configure, tmp_path, layout):
     configure({"spark.sql.files.maxPartitionBytes": "3001"})
     rng = random.Random(8)
     contents = {f"{no}.csv": random_file(rng, layout, no) for no in (0, 3, 900, 901, 902, 903)}
+    contents |= {"empty.csv": b"", "blank.csv": b"\r\n\n", "copy.csv": contents["900.csv"]}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    records = export_folders.read_records_at(spark, f"{tmp_path}/*.csv", layout, split_above=1000)
+    records = export_folders.read_records_at(spark, f"{tmp_path}/*.csv", layout)
     named = records.withColumn("file_name", F.substring_index("file_name", "/", -1))
     assert_same_rows(csv_text.accepted(named), named_records(contents, layout))
 
 
-def test_a_large_file_without_line_breaks_in_its_cells(spark, configure, tmp_path):
+@pytest.mark.parametrize("layout", LAYOUTS, ids=lambda layout: layout.kind)
+def test_supplied_files_read_the_same_from_disk(spark, tmp_path, layout):
+    contents = delivered(data_dir("sf0.01"), layout)
+    for number, content in enumerate(contents.values()):
+        (tmp_path / f"office [{number}] 100%.csv").write_bytes(content)
+    records = csv_text.accepted(export_folders.read_records_at(spark, str(tmp_path), layout))
+    assert_same_rows(records.drop("file_name"), [row[1:] for row in named_records(contents, layout)])
+
+
+def test_a_file_without_line_breaks_in_its_cells_can_be_split(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     (tmp_path / "a.csv").write_text("\nHas Login\r\n" + "".join(f'"{no}"\r\n' for no in range(900)))
-    records = export_folders.read_records_at(spark, f"{tmp_path}/a.csv", ACTIVITY, split_above=0)
+    records = export_folders.read_records_at(spark, f"{tmp_path}/a.csv", ACTIVITY, multi_line=False)
     assert_same_rows(records.select("has_login"), zip(map(str, range(900))))
+    assert records.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_stray_quotes_lose_no_record_and_long_records_are_rejected(spark, tmp_path, multi_line):
+    names = [f'screen {no}"' if no in (100, 900) else f"deal {no}" for no in range(1000)]
+    lines = ["Opportunity ID,Deal Name", *(f"o,{name}" for name in names), "", "o,a,", "short"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    records = export_folders.read_records_at(spark, f"{tmp_path}/a.csv", DEALS, multi_line)
+    assert_same_rows(csv_text.accepted(records).select("deal_name"), zip([*names, None]))
+    assert_same_rows(csv_text.rejected(records).drop("file_name"), [("o,a,",)])
 
 
-def test_stray_quotes_in_a_large_file(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(export_folders, "MAX_RECORD_BYTES", 10)
-    # The quoting is broken on purpose.
-    (tmp_path / "a.csv").write_text('Deal Name\na 5" nail\nsound\n"never closed\nlost\n')
-    records = export_folders.read_records_at(spark, f"{tmp_path}/a.csv", DEALS, split_above=0)
-    assert_same_rows(csv_text.accepted(records).select("deal_name"), [('a 5" nail',), ("sound",)])
-    assert_same_rows(csv_text.rejected(records).drop("file_name"), [('"never closed',), ("lost",)])
+def test_a_record_of_many_megabytes_on_disk(spark, tmp_path):
+    note = 'said "no", and more\n' * 900_000
+    (tmp_path / "a.csv").write_text('Deal Name\n"{}"\nnext\n'.format(note.replace('"', '""')))
+    records = export_folders.read_records_at(spark, f"{tmp_path}/a.csv", DEALS)
+    assert [row.deal_name == note for row in csv_text.accepted(records).collect()] == [True, False]
 
 
 def test_a_note_of_a_million_characters(spark):
