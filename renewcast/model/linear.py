@@ -3,23 +3,23 @@
 Being a plain table, a stored model can be queried, compared and scored with SQL alone.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewcast.catalog import FEATURES
+from renewcast.catalog import FEATURES, NUMERIC_COLUMNS
 from renewcast.functions.likelihood import likelihood
 from renewcast.operators.scaling import Ranges
-from renewcast.sources.storage import small_table, write_table
+from renewcast.session import shuffle_partitions
+from renewcast.sources.storage import materialize, small_table, write_table
 
 INTERCEPT = "intercept"
 
-# Models are scored as constants in the query plan, which bounds how many one query can compare.
-MAX_COMPARED_MODELS = 1000
+# Up to so many weights, 8 MB, are broadcast. More are shuffled, which gives the same rows.
+_BROADCAST_WEIGHTS = 1_000_000
 
 _SCHEMA = "model_id bigint, feature string, weight double, min_value double, max_value double"
 
@@ -57,57 +57,67 @@ class LinearModel:
         write_table(small_table(spark, rows, _SCHEMA).coalesce(1), path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> Self:
+    def load(cls, spark: SparkSession, path: str, features: Sequence[str] = ()) -> Self:
         """The model with the highest ``model_id`` in a stored table of weights.
 
-        A weight that is absent or not finite counts as 0, and unknown names are ignored.
+        Its ``features`` are by default those that it has ranges for, or else the usual ones. A
+        weight that is absent or not finite counts as 0, and unknown names are ignored.
         """
-        newest = _stored_models(spark, path, features).orderBy(F.desc("model_id")).first()
+        names = features or NUMERIC_COLUMNS
+        term = F.struct("feature", _finite_weight().alias("weight"), "min_value", "max_value")
+        known = F.collect_set(F.when(F.col("feature").isin(INTERCEPT, *names), term))
+        models = spark.read.schema(_SCHEMA).parquet(path).groupBy("model_id").agg(known)
+        newest = models.orderBy(F.desc("model_id")).first()
         if newest is None:
             raise ValueError(f"No model is stored at {path}")
-        return cls._from_terms(newest.terms, features)
-
-    @classmethod
-    def load_all(
-        cls, spark: SparkSession, path: str, features: Sequence[str] = FEATURES
-    ) -> dict[int, Self]:
-        """Every model in a stored table of weights, by ``model_id``."""
-        models = _stored_models(spark, path, features).take(MAX_COMPARED_MODELS + 1)
-        if len(models) > MAX_COMPARED_MODELS:
-            raise ValueError(f"{path} holds more than {MAX_COMPARED_MODELS} models")
-        return {model_id: cls._from_terms(terms, features) for model_id, terms in models}
-
-    @classmethod
-    def _from_terms(cls, terms: Sequence[Row], features: Sequence[str]) -> Self:
-        weights = {term.feature: term.weight for term in terms}
-        bounds = {t.feature: (t.min_value, t.max_value) for t in terms if t.min_value is not None}
+        weights = {name: weight for name, weight, _, _ in newest[1]}
+        ends = {name: (low, high) for name, _, low, high in newest[1] if low is not None}
+        bounds = {name: ends[name] for name in names if name in ends}
         return cls(
             intercept=weights.get(INTERCEPT, 0.0),
-            weights={name: weights.get(name, 0.0) for name in features},
+            weights={name: weights.get(name, 0.0) for name in features or bounds or FEATURES},
             ranges=Ranges(bounds) if bounds else None,
         )
 
 
-def _stored_models(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
-    """One row per model, with at most one term per known feature."""
-    finite = F.when(F.abs("weight") < float("inf"), F.col("weight")).otherwise(0.0)
-    term = F.struct("feature", finite.alias("weight"), "min_value", "max_value")
-    known = F.when(F.col("feature").isin(INTERCEPT, *features), term)
-    stored = spark.read.schema(_SCHEMA).parquet(path)
-    return stored.groupBy("model_id").agg(F.collect_set(known).alias("terms"))
-
-
-def score_with_each(scaled: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
-    """One row per input row and model, adding ``model_id`` and ``score``, without a shuffle.
-
-    The models must share their features. They enter the plan as one constant array, so the
-    generated code is the same size for any number of them.
-    """
-    listed = [{"model_id": key, "_terms": [*model.terms.values()]} for key, model in models.items()]
-    constant = F.from_json(
-        F.lit(json.dumps(listed)), "array<struct<model_id: bigint, _terms: array<double>>>"
-    )
-    features = next((model.weights for model in models.values()), ())
-    products = (f"_terms[{place}] * `{name}`" for place, name in enumerate(features, start=1))
-    score = F.expr(" + ".join(["_terms[0]", *products]))
-    return scaled.select("*", F.inline(constant)).withColumn("score", score).drop("_terms")
+def _finite_weight() -> Column:
+    return F.when(F.abs("weight") < float("inf"), F.col("weight")).otherwise(0.0)
+
+
+@dataclass(frozen=True, eq=False)
+class ModelTable:
+    """Any number of models, as ``rows`` of ``model_id`` and ``terms``: the intercept, and then the
+    weights of the ``features``."""
+
+    rows: DataFrame
+    features: Sequence[str]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> Self:
+        """Every model in a stored table of weights, read as :meth:`LinearModel.load` reads one."""
+        stored = spark.read.schema(_SCHEMA).parquet(path).withColumn("weight", _finite_weight())
+        names = (INTERCEPT, *features)
+        each = (f"nvl(max(weight) FILTER (WHERE feature = '{name}'), 0)" for name in names)
+        models = stored.groupBy("model_id").agg(F.expr(f"array({', '.join(each)}) AS terms"))
+        return cls(materialize(models, "models"), features)
+
+    def newest(self) -> LinearModel | None:
+        """The model with the highest ``model_id``, if there is any."""
+        row = self.rows.orderBy(F.desc("model_id")).first()
+        return row and LinearModel(row.terms[0], dict(zip(self.features, row.terms[1:])))
+
+    def score(self, scaled: DataFrame) -> DataFrame:
+        """One row per input row and model, adding ``model_id`` and ``score``.
+
+        The rows are cut into blocks, each of which meets its own copy of the models. Models that
+        are few enough to broadcast need only one block, and no row is shuffled for them.
+        """
+        few = self.rows.count() * (len(self.features) + 1) <= _BROADCAST_WEIGHTS
+        blocks = 1 if few else 4 * shuffle_partitions(scaled.sparkSession)
+        copies = self.rows.withColumn("_block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+        paired = scaled.withColumn("_block", F.pmod(F.hash("*"), F.lit(blocks))).join(
+            copies.hint("broadcast" if few else "merge"), "_block"
+        )
+        products = (f"terms[{place}] * `{name}`" for place, name in enumerate(self.features, 1))
+        score = F.expr(" + ".join(["terms[0]", *products]))
+        return paired.withColumn("score", score).drop("_block", "terms")

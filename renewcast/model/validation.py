@@ -29,14 +29,16 @@ def split_first_evaluation(
     features: DataFrame, test_share: float = 0.3, penalty: Penalty = Penalty(), seed: int = 0
 ) -> DataFrame:
     """Hold out real periods of the unscaled feature table, then scale, balance and fit on the
-    others alone. Returns every period with a known outcome, its ``split`` and its prediction."""
+    others alone. Returns every period with a known outcome, its ``split``, its prediction and
+    the log-odds behind that as ``score``."""
     known = features_and_label(with_known_outcome(features), "label", FEATURES, PERIOD_KEY)
     split = materialize(train_test_split(known, PERIOD_KEY, test_share, seed), "split")
     is_train = F.col("split") == TRAIN
     scaled = Ranges.fit(split.filter(is_train), FEATURES).scale(split)
     balanced = centroid_undersample(scaled.filter(is_train), FEATURES, seed=seed)
-    predicted = fit_model(balanced, FEATURES, penalty).predict(scaled)
-    return predicted.select(*PERIOD_KEY, "label", "split", "renew_likelihood", "prediction")
+    model = fit_model(balanced, FEATURES, penalty)
+    scored = model.predict(scaled).withColumn("score", model.score())
+    return scored.select(*PERIOD_KEY, "label", "split", "renew_likelihood", "prediction", "score")
 
 
 def compare_feature_sets(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,8 +54,7 @@ def compare_feature_sets(tables: Mapping[str, DataFrame]) -> DataFrame:
     pointwise = held_out.groupBy("feature_set").agg(
         F.count("*").alias("test_rows"), F.avg(right).alias("accuracy")
     )
-    scored = held_out.withColumnRenamed("renew_likelihood", "score")
-    return pointwise.join(area_under_curve(scored, ["feature_set"]), "feature_set")
+    return pointwise.join(area_under_curve(held_out, ["feature_set"]), "feature_set")
 
 
 def temporal_backtest(

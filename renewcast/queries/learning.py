@@ -97,15 +97,18 @@ def logistic_path_l1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated accuracy of each penalty and strength. The refitted winner is saved."""
-    candidates = cross_validate(training_rows(datasets_of(spark, data_dir)), PERIOD_KEY, FEATURES)
-    if candidates:
-        best_candidate(candidates).model.save(spark, scratch_outputs(spark).model)
+    features = features_of(spark, data_dir)
+    ranges = Ranges.fit(features, FEATURES)
+    training = training_rows(model_datasets(features, ranges))
+    if candidates := cross_validate(training, PERIOD_KEY, FEATURES):
+        winner = replace(best_candidate(candidates).model, ranges=ranges)
+        winner.save(spark, scratch_outputs(spark).model)
     return tuning_table(spark, candidates)
 
 
 def split_first_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from a model whose scaling, balancing and fit never saw the test periods."""
-    return validation.split_first_evaluation(features_of(spark, data_dir))
+    return validation.split_first_evaluation(features_of(spark, data_dir)).drop("score")
 
 
 def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from renewcast.functions.likelihood import predicted_label
 from renewcast.model import metrics
-from renewcast.model.linear import LinearModel, score_with_each
+from renewcast.model.linear import LinearModel, ModelTable
 from renewcast.plans import scoring
 from renewcast.plans.datasets import scoring_rows, training_rows
 from renewcast.queries.common import datasets_of
 from renewcast.sources.tables import read_table, table_path
 
 
-def _all_models(spark: SparkSession, data_dir: str) -> dict[int, LinearModel]:
-    return LinearModel.load_all(spark, table_path(data_dir, "model_weights"))
+def _all_models(spark: SparkSession, data_dir: str) -> ModelTable:
+    return ModelTable.load(spark, table_path(data_dir, "model_weights"))
 
 
 def _newest_model(spark: SparkSession, data_dir: str) -> LinearModel:
@@ -29,16 +29,16 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's right and wrong calls on the periods with a known outcome."""
     models = _all_models(spark, data_dir)
-    scored = score_with_each(training_rows(datasets_of(spark, data_dir)), models)
+    scored = models.score(training_rows(datasets_of(spark, data_dir)))
     predicted = scored.withColumn("prediction", predicted_label(F.col("score")))
-    return metrics.confusion_matrix(predicted, models)
+    return metrics.confusion_matrix(predicted, models.rows)
 
 
 def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models' accuracy, churn precision and recall, log loss and ranking power."""
     models = _all_models(spark, data_dir)
-    scored = score_with_each(training_rows(datasets_of(spark, data_dir)), models)
-    return metrics.model_quality(scored, models)
+    scored = models.score(training_rows(datasets_of(spark, data_dir)))
+    return metrics.model_quality(scored, models.rows)
 
 
 def churn_lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

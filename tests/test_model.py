@@ -1,5 +1,6 @@
 """Fitted models, checked against the optimality conditions, MLlib and NumPy."""
 
+import shutil
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from renewcast.catalog import EXCLUDED_COLUMNS, FEATURES, NUMERIC_COLUMNS
+from renewcast.jobs.locations import Outputs
+from renewcast.model import linear
 from renewcast.model.assumptions import review_assumptions
 from renewcast.model.linear import LinearModel
 from renewcast.model.logistic import fit_model, fit_models
@@ -16,10 +19,12 @@ from renewcast.model.tuning import best_candidate, cross_validate
 from renewcast.model.validation import split_first_evaluation
 from renewcast.operators.scaling import Ranges
 from renewcast.operators.splitting import stratified_folds
-from renewcast.queries import common, learning
+from renewcast.queries import common, learning, scoring
 from renewcast.settings import Grid, Penalty
 from renewcast.sources.storage import small_table
-from tests.support import assert_same_rows, data_dir, run_sql
+from renewcast.sources.tables import Exports, table_path
+from tests.awkward_tables import write_rows
+from tests.support import assert_same_rows, assert_same_table, data_dir, run_sql
 
 AXES = ["x", "y", "copy_of_x", "zero", "constant", "tiny", "only_renewed"]
 KEY = ["account_id", "period_no"]
@@ -197,20 +202,47 @@ def test_held_out_periods_are_ranked_well_and_never_shape_the_model(spark):
     is_test = F.col("split") == "test"
     marked = common.features_of(spark, folder).join(result.select(*KEY, "split"), KEY)
     tampered = marked.withColumn("responses", F.when(is_test, 1e9).otherwise(F.col("responses")))
-    again = split_first_evaluation(tampered.drop("split"))
+    again = split_first_evaluation(tampered.drop("split")).select(*result.columns)
     assert_same_rows(again.filter(~is_test), result.filter(~is_test))
 
 
 def test_the_leakage_check_measures_both_feature_sets_on_the_same_periods(spark, tables):
     early, whole = sorted(learning.feature_leakage_check(spark, tables).collect())
-    held_out = learning.split_first_evaluation(spark, tables).filter("split = 'test'").toPandas()
-    churned, renewed = (held_out.renew_likelihood[held_out.label == no].to_numpy() for no in (0, 1))
-    assert early.test_rows == whole.test_rows == len(held_out)
-    assert whole.accuracy == pytest.approx((held_out.prediction == held_out.label).mean())
-    assert whole.auc == pytest.approx((np.sign(renewed[:, None] - churned).mean() + 1) / 2)
+    features = spark.createDataFrame(run_sql("feature_table", tables))
+    shortened = spark.createDataFrame(run_sql("early_warning_features", tables))
+    for found, table in ((whole, features), (early, shortened.join(features, KEY, "left_semi"))):
+        held_out = split_first_evaluation(table).filter("split = 'test'").toPandas()
+        churned, renewed = (held_out.score[held_out.label == no].to_numpy().round(9) for no in (0, 1))
+        assert found.test_rows == len(held_out) == whole.test_rows
+        assert found.accuracy == pytest.approx((held_out.prediction == held_out.label).mean())
+        assert found.auc == pytest.approx((np.sign(renewed[:, None] - churned).mean() + 1) / 2)
     assert early.auc < whole.auc
 
 
+def test_the_saved_winner_of_the_grid_can_score_unscaled_rows(spark, tables, tmp_path, monkeypatch):
+    outputs = Outputs.under(str(tmp_path))
+    monkeypatch.setattr(learning, "scratch_outputs", lambda _: outputs)
+    learning.grid_search_cv(spark, tables)
+    expected = Ranges.fit(common.features_of(spark, tables), FEATURES)
+    assert LinearModel.load(spark, outputs.model).ranges == expected
+
+
+@pytest.mark.parametrize("name", ["predict_probability", "confusion_matrix", "model_quality"])
+def test_more_models_than_are_broadcast(spark, tables, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(linear, "_BROADCAST_WEIGHTS", 1000)
+    for table in Exports._fields:
+        shutil.copy(table_path(tables, table), tmp_path)
+    weights = [
+        {"model_id": no, "feature": feature, "weight": np.sin(no + len(feature))}
+        for no in range(1001)
+        for feature in ("intercept", "responses", FEATURES[no % 30])
+    ]
+    write_rows(tmp_path / "model_weights.parquet", "model_weights", weights)
+    result = getattr(scoring, name)(spark, str(tmp_path)).toArrow()
+    assert len(result["model_id"].unique()) == 1001
+    assert_same_table(result, run_sql(name, str(tmp_path)))
+
+
 def test_correlations_equal_those_of_pandas(spark, awkward):
     known = known_outcomes(awkward)
     matrix = known[[*NUMERIC_COLUMNS, "label"]].corr().replace({np.nan: None})
