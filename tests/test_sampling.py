@@ -91,6 +91,21 @@ def test_centres_summarise_the_larger_class(spark, k, larger):
     assert balanced.centre_no.nunique() == k
 
 
+def test_centres_stay_good_when_one_outlier_squeezes_all_other_rows(spark):
+    rng, names = np.random.default_rng(5), list(FEATURES)
+    points = rng.random((60, 38))[rng.integers(60, size=4400)] + rng.normal(1, 0.01, (4400, 38))
+    points[:, 0] = rng.random(4400) / 100
+    points[-1] = 100_000 * points.max()
+    points /= points.max()
+    rows = [(int(no >= 400), *point) for no, point in enumerate(points.tolist())]
+    table = small_table(spark, rows, ", ".join(["label int", *(f"{it} double" for it in names)]))
+    balanced = centroid_undersample(table, names, shard_rows=128).toPandas()
+    assert_good_centres(balanced, names, points[400:], 400)
+    # The outlier alone would outweigh any fault, so the bound must also hold without it.
+    others, centres = points[400:-1], balanced[balanced.synthetic][names].to_numpy()
+    assert spread_around(others, centres) <= spread_around(others, rng.choice(others, 400, replace=False))
+
+
 def test_copies_still_give_as_many_centres_as_wanted(spark):
     points = np.tile([[0.0, 0.5, 1.0], [1.0, 0.5, 0.0]], (1000, 1))
     balanced = centroid_undersample(labelled_points(spark, points, 1400), AXES).toPandas()
