@@ -1,6 +1,7 @@
 """The command line: ``python -m renewcast <command>``, or the same through ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
@@ -8,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from renewcast.catalog import FEATURES, NUMERIC_COLUMNS
 from renewcast.jobs.evaluate import evaluate
 from renewcast.jobs.locations import Inputs, Outputs
 from renewcast.jobs.prepare import prepare
@@ -35,7 +37,14 @@ def _preparation(args: argparse.Namespace) -> Preparation:
         term_as_flag=args.term_as_flag,
         activity=ActivityRules(strict=args.strict, strip_punctuation=args.strip_punctuation),
     )
-    return Preparation(Reporting(args.as_of, args.grace_months), args.test_share, args.seed, rules)
+    return Preparation(
+        Reporting(args.as_of, args.grace_months),
+        args.test_share,
+        args.seed,
+        rules,
+        model_features=tuple(name for name in args.features if name not in args.without),
+        multi_line_csv=not args.single_line_csv,
+    )
 
 
 def _grid(args: argparse.Namespace) -> Grid:
@@ -92,7 +101,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--grace-months", type=int, default=Reporting.grace_months)
     add("--test-share", type=float, default=Preparation.test_share)
     add("--seed", type=int, default=Preparation.seed)
+    columns = {"nargs": "+", "choices": NUMERIC_COLUMNS, "metavar": "COLUMN"}
+    add("--features", default=FEATURES, help="the columns to learn from (the usual 38)", **columns)
+    add("--without", default=(), help="columns to leave out of those", **columns)
     switches = {
+        "--single-line-csv": "no CSV cell holds a line break, so split large files between tasks",
         "--keep-all-accounts": "keep accounts without a closed, dated opportunity",
         "--exclude-period-end": "do not count events at the very end of a period",
         "--term-as-flag": "mark the term band with 1 instead of a count",
@@ -128,8 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     names = sorted(all_queries())
     query = command("query", _query, "run one of the ready-made queries", reading)
     query.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
-    stream = command("stream", _query, "feed a stream the files that are new to it", reading)
-    streams = [name for name in names if name.startswith("stream_")]
+    stream = command("stream", _query, "feed a stream or an upsert what is new to it", reading)
+    streams = [it for it in names if "state" in inspect.signature(all_queries()[it]).parameters]
     stream.add_argument("name", choices=streams, metavar="NAME", help="%(choices)s")
     stream.add_argument("--state", required=True, help="folder of its tables and checkpoint")
     return parser

@@ -2,20 +2,28 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast.catalog import PERIOD_KEY
-from renewcast.operators.columns import union_by_name
-from renewcast.operators.joins import lookup, with_keys_in
-from renewcast.plans.periods import membership_periods
+from renewcast.operators.joins import lookup
+from renewcast.operators.skew import hot_keys
+from renewcast.plans.deals import clean_deals, in_account_order
+from renewcast.plans.periods import periods_between
+from renewcast.session import concurrently
 from renewcast.settings import Reporting
+from renewcast.sources.filesystem import temporary_scope
 from renewcast.sources.layouts import DEALS
 from renewcast.sources.storage import materialize
 from renewcast.sources.tables import SCHEMAS
 from renewcast.sources.versioned import VersionedTable
 
+_CLEAN_SCHEMA = (
+    "deal_id string, account_id string, activated timestamp_ntz, membership_type string, "
+    "term_months int"
+)
 _PERIOD_SCHEMA = (
     "account_id string, period_no int, deal_id string, start_ts timestamp_ntz, "
     "end_ts timestamp_ntz, term_months int, term_band string, status string"
@@ -39,6 +47,13 @@ class DealStore:
         path = f"{self.folder}/deals"
         return VersionedTable(self.spark, path, SCHEMAS["deal_updates"], ["deal_id"])
 
+    @property
+    def by_account(self) -> VersionedTable:
+        """The clean deals, laid out by account. Whether a deal is clean depends only on the rows
+        with its id, so this follows the updates without a look at any other deal."""
+        path = f"{self.folder}/by_account"
+        return VersionedTable(self.spark, path, _CLEAN_SCHEMA, ["account_id", "deal_id"])
+
     @property
     def quarantine(self) -> VersionedTable:
         """The updates that name no deal."""
@@ -49,36 +64,41 @@ class DealStore:
         """Start from a full export, unless the store has been started before."""
         self.table.create(deals.select(*DEALS.columns, F.lit(False).alias("is_deleted")))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The deals as of a version, by default the latest finished one."""
-        return self.table.read(version).filter("NOT is_deleted").selectExpr(*DEALS.columns)
+    def read(self, version: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """The deals as of a version, by default the latest, or only those with some ``ids``."""
+        return self.table.read(version, ids).filter("NOT is_deleted").selectExpr(*DEALS.columns)
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch. Per deal id, the latest export and then the highest update id wins."""
-        version = (self.table.version() or 0) + 1
         nameless = updates.filter(F.col("deal_id").isNull()).distinct()
-        self.quarantine.replace((self.quarantine.version() or 0) + 1, nameless)
+        concurrently(
+            self.spark,
+            partial(self.quarantine.replace, (self.quarantine.version() or 0) + 1, nameless),
+            partial(self._merge, updates.dropna(subset="deal_id")),
+        )
 
+    def update_accounts(self, target: int) -> None:
+        """Bring :attr:`by_account` up to a version, reading only the deals that changed."""
+        reached = self.by_account.version()
+        if reached is None:
+            self.by_account.create(clean_deals(self.read(target)), target)
+        elif reached < target:
+            changed = self.table.changed_keys(reached, target)
+            now = materialize(self.read(target, changed), "changed-deals")
+            self.by_account.replace(target, clean_deals(now), keys=self.read(reached, changed))
+
+    def _merge(self, updates: DataFrame) -> None:
         stamp = F.struct("exported_at", "update_id")
-        winners = (
-            updates.dropna(subset="deal_id")
-            .groupBy("deal_id")
-            .agg(F.max_by(F.struct(*updates.drop("deal_id").columns), stamp).alias("winner"))
-            .select("deal_id", "winner.*")
-        )
-        updated_before = self.table.read().filter(F.col("update_id").isNotNull())
-        applied = updated_before.select("deal_id", stamp.alias("applied"))
+        winner = F.max_by(F.struct(*updates.drop("deal_id").columns), stamp).alias("winner")
+        winners = updates.groupBy("deal_id").agg(winner).select("deal_id", "winner.*")
+        stored = self.table.read(keys=updates.select("deal_id"))
+        applied = stored.filter("update_id IS NOT NULL").select("deal_id", stamp.alias("applied"))
         is_newer = F.col("applied").isNull() | (stamp > F.col("applied"))
         newer = lookup(winners, applied, ["deal_id"]).filter(is_newer).drop("applied")
-        self.table.replace(version, newer)
-
-    def touched_accounts(self, after: int, through: int) -> DataFrame:
-        """The accounts that held a changed deal at the first version or hold one at the second."""
-        changed = self.table.changed_keys(after, through)
-        both = union_by_name([self.read(after), self.read(through)])
-        return with_keys_in(both, changed).select("account_id").dropna().distinct()
+        self.table.replace((self.table.version() or 0) + 1, newer)
 
 
+@temporary_scope()
 def refresh_accounts(
     store: DealStore,
     derived: VersionedTable,
@@ -93,12 +113,19 @@ def refresh_accounts(
     reached, target = derived.version(), store.table.version()
     if reached == target:
         return
-    deals = store.read(target)
+    store.update_accounts(target)
+
+    def summary(clean: DataFrame) -> DataFrame:
+        ordered = in_account_order(clean, hot_keys(clean, "account_id"))
+        return summarise(periods_between(ordered, reporting))
+
     if reached is None:
-        derived.create(summarise(membership_periods(deals, reporting)), target)
+        derived.create(summary(store.by_account.read(target)), target)
         return
-    accounts = materialize(store.touched_accounts(reached, target), "accounts")
-    derived.replace(target, summarise(membership_periods(deals, reporting, accounts)), accounts)
+    changed = store.by_account.changed_keys(reached, target)
+    accounts = changed.select("account_id").dropna().distinct()
+    theirs = materialize(store.by_account.read(target, accounts), "deals")
+    derived.replace(target, summary(theirs), accounts)
 
 
 def period_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -6,7 +6,8 @@ and a single ordered pass tells every event which period it is in.
 
 Two things are asked of the inputs:
 
-* Periods of one key may touch, repeat or have no length, but must not otherwise overlap.
+* Periods of one key may touch, repeat or have no length, but must not otherwise overlap. They are
+  numbered in order, which lets the copies of one span be joined in slices.
 * Events come as *moments*: already aggregated to a fixed number of rows per key and timestamp.
   With timestamps in whole seconds, the calendar then bounds the length of a timeline, however
   many raw rows the key has.
@@ -28,6 +29,9 @@ from renewcast.sources.storage import materialize
 # just then, or it is that very instant. At most one distinct span of a key does so in each role.
 _RUNNING, _ENDING, _INSTANT = range(3)
 
+_SLICE, _SLICES = "_span_slice", ("_first_slice", "_last_slice")
+_PERIODS_PER_SLICE = 256
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -37,17 +41,17 @@ class Timeline:
     start: str
     end: str
     time: str
+    number: str
 
     @property
     def span(self) -> tuple[str, str, str]:
         """The columns that periods with equal dates share."""
         return self.key, self.start, self.end
 
-    def inside(self, moments: DataFrame, periods: DataFrame, include_end: bool = True) -> DataFrame:
+    def inside(self, moments: DataFrame, periods: DataFrame) -> DataFrame:
         """One row per moment and distinct span that holds it, with the span's start and end."""
-        swept, candidates = self._sweep(moments, periods, include_end)
-        pairs = swept.select(*moments.columns, F.inline(candidates))
-        return pairs.filter("_holds").drop("_holds")
+        unnumbered = periods.withColumn(self.number, F.lit(0))
+        return self._inside(moments, unnumbered).drop(*_SLICES)
 
     def outside(self, moments: DataFrame, periods: DataFrame) -> DataFrame:
         """The moments that no period holds, those without a key or a time included."""
@@ -65,8 +69,8 @@ class Timeline:
     ) -> DataFrame:
         """Give every period the aggregates of the moments in it. A period without any gets nulls
         or, if ``how`` is ``inner``, is left out."""
-        totals = self.inside(moments, periods, include_end).groupBy(*self.span).agg(*aggregates)
-        return self._attach(periods, totals, how)
+        held = self._inside(moments, periods, include_end)
+        return self._attach(periods, held.groupBy(*self.span, *_SLICES).agg(*aggregates), how)
 
     def join(self, periods: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
         """An ``inner`` or ``left`` join of periods to the single events in them, ends included.
@@ -76,7 +80,7 @@ class Timeline:
         if how not in ("inner", "left"):
             raise ValueError(f"An interval join is 'inner' or 'left', not {how!r}")
         moment = [self.key, self.time]
-        links = materialize(self.inside(events.select(*moment).distinct(), periods), "links")
+        links = materialize(self._inside(events.select(*moment).distinct(), periods), "links")
         # A span with length has one period, which its links take along to the events. A span
         # without may have any number, so there the events are taken to the periods.
         lasting, instants = ~self._is_instant, links.filter(self._is_instant)
@@ -84,13 +88,26 @@ class Timeline:
         described = lookup(links, periods.filter(lasting), self.span, "inner", long_spans)
         busy = hot_keys(events, *moment)
         parts = [
-            lookup(events, described, moment, "inner", busy),
+            lookup(events, described.drop(*_SLICES), moment, "inner", busy),
             self._attach(periods, lookup(events, instants, moment, "inner", busy), "inner"),
         ]
         if how == "left":
-            parts.append(self._attach(periods, links.select(*self.span).distinct(), "left_anti"))
+            parts.append(self._attach(periods, links.drop(self.time).distinct(), "left_anti"))
         return union_by_name(parts)
 
+    def join_spans(self, periods: DataFrame, events: DataFrame) -> DataFrame:
+        """Each single event with every distinct span that holds it, of which there are at most
+        three. ``n_periods`` and the first and last number say which periods have that span."""
+        moment = [self.key, self.time]
+        links = materialize(self.inside(events.select(*moment).distinct(), periods), "links")
+        spans = periods.groupBy(*self.span).agg(
+            F.count("*").alias("n_periods"),
+            F.min(self.number).alias(f"first_{self.number}"),
+            F.max(self.number).alias(f"last_{self.number}"),
+        )
+        described = lookup(links, spans, self.span, "inner", hot_keys(links, *self.span))
+        return lookup(events, described, moment, "inner", hot_keys(events, *moment))
+
     def count_around(self, periods: DataFrame, events: DataFrame) -> DataFrame:
         """Add ``n_before``, ``n_within``, ``n_after`` and ``n_undated``: how the single events of
         a period's key lie relative to it. They are read off a running count at its two ends."""
@@ -98,8 +115,7 @@ class Timeline:
         # A span asks for the count just before the events at its start, and just after those at
         # its end.
         edges = F.stack(F.lit(2), self.start, F.lit(-1), self.end, F.lit(1))
-        spans = periods.select(*self.span).distinct()
-        questions = spans.select("*", edges.alias(self.time, "_side"))
+        questions = self._spans(periods).select("*", edges.alias(self.time, "_side"))
         timeline = union_by_name([moments, questions]).fillna(0, subset=["_n", "_side"])
         n, side = F.col("_n"), F.col("_side")
         running = self._scan(
@@ -110,7 +126,7 @@ class Timeline:
             _undated=GroupTotal(F.when(F.col(self.time).isNull(), n).otherwise(0)),
         )
         at_start, at_end, undated = F.min("_so_far"), F.max("_so_far"), F.max("_undated")
-        counts = running.filter(side != 0).groupBy(*self.span).agg(
+        counts = running.filter(side != 0).groupBy(*self.span, *_SLICES).agg(
             (at_start - undated).alias("n_before"),
             (at_end - at_start).alias("n_within"),
             (F.max("_all") - at_end).alias("n_after"),
@@ -131,9 +147,32 @@ class Timeline:
     def _is_instant(self) -> Column:
         return F.col(self.start) == F.col(self.end)
 
+    @property
+    def _slice(self) -> Column:
+        """Only periods without length can share their span, so only they have a slice."""
+        has_no_length = F.col(self.start) >= F.col(self.end)
+        return F.when(has_no_length, F.floor(F.col(self.number) / _PERIODS_PER_SLICE))
+
+    def _spans(self, periods: DataFrame) -> DataFrame:
+        """The distinct spans, with the first and last slice of their periods."""
+        first, last = _SLICES
+        spans = periods.groupBy(*self.span)
+        return spans.agg(F.min(self._slice).alias(first), F.max(self._slice).alias(last))
+
+    def _inside(
+        self, moments: DataFrame, periods: DataFrame, include_end: bool = True
+    ) -> DataFrame:
+        """:meth:`inside`, with each span's slices."""
+        swept, candidates = self._sweep(moments, periods, include_end)
+        pairs = swept.select(*moments.columns, *_SLICES, F.inline(candidates)).filter("_holds")
+        slices = {name: F.when(self._is_instant, F.col(name)) for name in _SLICES}
+        return pairs.withColumns(slices).drop("_holds")
+
     def _attach(self, periods: DataFrame, per_span: DataFrame, how: str) -> DataFrame:
-        """Join by span. Only periods without length can share one, so only they can be hot."""
-        return lookup(periods, per_span, self.span, how, hot=self._is_instant)
+        """Join by span and slice, so that no key of the join has more than a slice of periods."""
+        repeated = per_span.withColumn(_SLICE, F.explode_outer(F.sequence(*_SLICES))).drop(*_SLICES)
+        sliced = periods.withColumn(_SLICE, self._slice)
+        return lookup(sliced, repeated, [*self.span, _SLICE], how).drop(_SLICE)
 
     def _scan(self, moments: DataFrame, order: Sequence[str], **steps) -> DataFrame:
         """Scan each key's moments year by year, those without a time first."""
@@ -152,7 +191,7 @@ class Timeline:
         if include_end:
             role = F.when(start < end, _ENDING).otherwise(_INSTANT)
             markers = F.array_append(markers, marker(F.year(end), end, role))
-        spans = periods.select(*self.span).dropna().filter(start <= end).distinct()
+        spans = self._spans(periods.dropna(subset=list(self.span)).filter(start <= end))
         return spans.select("*", F.inline(markers))
 
     def _sweep(
@@ -169,7 +208,8 @@ class Timeline:
             .orderBy(time, role.asc_nulls_last())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        remembered, candidates = {}, []
+        candidates = []
+        remembered = {name: F.last(name, ignorenulls=True).over(so_far) for name in _SLICES}
         for wanted in (_RUNNING, _ENDING, _INSTANT) if include_end else (_RUNNING,):
             for bound in (self.start, self.end):
                 announced = F.when(role == wanted, F.col(bound))

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.operators.skew import hot_keys
-
 _KEY, _SALT = "_lookup_key", "_salt"
-_SALTS = 32
 
 
 def lookup(
@@ -20,9 +17,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with one or a few rows per key. Null keys match each other.
 
-    ``hot`` is a condition on the key columns. The rows of those keys are salted, and their facts
-    repeated for each salt. The salt comes from a row's partition, so it parts identical rows and
-    yet is the same when a lost task runs again.
+    ``hot`` says into how many parts to split each key, as ``skew.hot_keys`` does. The rows of such
+    a key are dealt out in turn, and its facts repeated for each part. The rows are sorted first, so
+    that a lost task deals them out in the same way when it runs again.
 
     Adaptive execution does the rest: it broadcasts ``facts`` if they turn out small, and splits
     any partition that is still oversized. It only splits a join whose inputs both come straight
@@ -30,15 +27,11 @@ def lookup(
     on the keys packed into a struct gives each side a shuffle of its own.
     """
     if hot is not None:
-        spread = F.when(hot, _SALTS).otherwise(1)
-        rows = rows.withColumn(_SALT, F.spark_partition_id() % spread)
-        facts = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
+        content = F.xxhash64(*(f"`{name}`" for name in rows.columns))
+        in_order = rows.sortWithinPartitions(F.when(hot > 1, content))
+        rows = in_order.withColumn(_SALT, (F.monotonically_increasing_id() % hot).cast("int"))
+        facts = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot - 1)))
         return lookup(rows, facts, [*keys, _SALT], how).drop(_SALT)
     key = F.struct(*keys)
     packed = facts.withColumn(_KEY, key).drop(*keys)
     return rows.join(packed, key == F.col(_KEY), how).drop(_KEY)
-
-
-def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a stored table whose key is among the distinct ``keys``, hot ones salted."""
-    return lookup(rows, keys, keys.columns, "left_semi", hot_keys(rows, *keys.columns))

@@ -186,5 +186,5 @@ def scan_groups(
     results = {name: step.within(window) for name, step in steps.items()}
     if hot is None:
         return rows.withColumns(results)
-    cut = scan_large_groups(rows.filter(hot), group, order, **steps)
-    return rows.filter(~hot).withColumns(results).unionByName(cut)
+    cut = scan_large_groups(rows.filter(hot > 1), group, order, **steps)
+    return rows.filter(hot == 1).withColumns(results).unionByName(cut)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from renewcast.operators.columns import require_columns
 from renewcast.sources.storage import small_table, write_table
 
-_SCHEMA = "feature string, min_value double, max_value double"
+RANGE_SCHEMA = "feature string, min_value double, max_value double"
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,17 @@ class Ranges:
 
         return rows.selectExpr(*map(scaled, rows.columns))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the ranges as a table with one row per column."""
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per column, in one partition so that they keep their order."""
         rows = [(name, *ends) for name, ends in self.bounds.items()]
-        write_table(small_table(spark, rows, _SCHEMA).coalesce(1), path)
+        return small_table(spark, rows, RANGE_SCHEMA).coalesce(1)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the ranges as a table."""
+        write_table(self.to_table(spark), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read ranges that :meth:`save` stored."""
-        rows = spark.read.schema(_SCHEMA).parquet(path).collect()
+        rows = spark.read.schema(RANGE_SCHEMA).parquet(path).collect()
         return cls({name: (low, high) for name, low, high in rows})

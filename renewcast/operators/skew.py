@@ -4,12 +4,15 @@ Rows are counted into a fixed number of hash buckets, so next to nothing is shuf
 keys there are. A hot key shows as a bucket far above the average.
 """
 
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast.functions.text import map_values
 from renewcast.session import shuffle_partitions
 
 HOT_KEY_SETTING = "spark.renewcast.hotKeyRows"
@@ -17,6 +20,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 _MIN_BUCKETS = 1024
 
+# Parts are hashed to partitions, which fill evenly only if each gets several.
+_PARTS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True, eq=False)
 class Buckets:
@@ -26,24 +32,54 @@ class Buckets:
     number: Column
     sizes: dict[int, int]
 
+    def hot_parts(self, spark: SparkSession) -> dict[int, int]:
+        """The hot buckets, and into how many parts each should be split.
+
+        A bucket is hot with twice the average, and ``spark.renewcast.hotKeyRows`` more than it.
+        """
+        threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        total, parts = sum(self.sizes.values()), _PARTS_PER_PARTITION * shuffle_partitions(spark)
+        limit = total / self.count + max(threshold, total / self.count)
+        hot = {number: size for number, size in self.sizes.items() if size > limit}
+        return {number: max(2, math.ceil(parts * size / total)) for number, size in hot.items()}
+
+
+def bucket_number(keys: Sequence[str], count: int) -> Column:
+    """A row's bucket among ``count``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(count))
+
+
+def parts_of(number: Column, hot_parts: Mapping[int, int]) -> Column | None:
+    """The parts of a row's bucket, which is 1 unless it is hot; None if no bucket is."""
+    if not hot_parts:
+        return None
+    return F.when(number.isin(*hot_parts), map_values(number, hot_parts)).otherwise(1)
+
 
 def count_buckets(rows: DataFrame, *keys: str) -> Buckets:
-    """Scan the key columns, using at least as many buckets as a shuffle has partitions."""
-    count = max(_MIN_BUCKETS, shuffle_partitions(rows.sparkSession))
-    number = F.pmod(F.xxhash64(*keys), F.lit(count))
-    return Buckets(count, number, dict(rows.groupBy(number).count().collect()))
+    """Scan the key columns, using several times as many buckets as a shuffle has partitions."""
+    return _count_each(rows, [keys])[0]
 
 
-@lru_cache(maxsize=8)
 def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
-    """A condition on the key columns that holds for the hot keys; None if there are none.
+    """Into how many parts the rows of each key should be split; None if no key is hot.
 
-    A key is hot with more rows than both ``spark.renewcast.hotKeyRows`` and the average bucket.
-    The condition also holds for the keys that share its bucket, which does no harm: it only ever
+    Keys that share a hot key's bucket are split too, which does no harm: the number only ever
     chooses between exact methods. This scans the key columns, so ask it of a stored table.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    buckets = count_buckets(rows, *keys)
-    average = sum(buckets.sizes.values()) / buckets.count
-    hot = [no for no, size in buckets.sizes.items() if size - average > max(threshold, average)]
-    return buckets.number.isin(hot) if hot else None
+    return hot_keys_of_each(rows, keys)[0]
+
+
+@lru_cache(maxsize=8)
+def hot_keys_of_each(rows: DataFrame, *keys: tuple[str, ...]) -> list[Column | None]:
+    """:func:`hot_keys` for several keys of one table, in a single scan."""
+    return [parts_of(it.number, it.hot_parts(rows.sparkSession)) for it in _count_each(rows, keys)]
+
+
+def _count_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Buckets]:
+    count = max(_MIN_BUCKETS, _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    counted = [Buckets(count, bucket_number(key, count), {}) for key in keys]
+    numbers = rows.select(F.posexplode(F.array(*(buckets.number for buckets in counted))))
+    for key_no, number, size in numbers.groupBy("pos", "col").count().collect():
+        counted[key_no].sizes[number] = size
+    return counted

@@ -1,12 +1,19 @@
 """Validating the usage export, and totalling it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from renewcast.catalog import AVERAGED_MEASURES, MEASURES
 from renewcast.functions.cells import read_date, read_number, read_stripped_number
 from renewcast.operators.columns import with_computed_once
 from renewcast.settings import ActivityRules
+from renewcast.sources.storage import materialize
+
+# What the features need of a usage row.
+USAGE_COLUMNS = ("account_id", "matched", *MEASURES)
 
 
 def _typed(name: str) -> Column:
@@ -30,20 +37,37 @@ def _first_bad_column() -> Column:
     return bad
 
 
-def typed_activity(activity: DataFrame, rules: ActivityRules = ActivityRules()) -> DataFrame:
-    """The readable usage rows, typed. A null measure becomes 0 and a null date stays null."""
-    readable = _with_typed_cells(activity, rules).filter(_first_bad_column().isNull())
-    typed = ("matched", *MEASURES)
-    return readable.selectExpr(
-        *(f"typed_{name} AS {name}" if name in typed else name for name in activity.columns)
-    )
+def checked_activity(activity: DataFrame, rules: ActivityRules = ActivityRules()) -> DataFrame:
+    """All usage rows, typed. A null measure becomes 0 and a null date stays null.
 
+    An unreadable row names its first ``bad_column``, and keeps its cells as they were in ``raw``.
+    """
+    bad, typed = _first_bad_column(), ("matched", *MEASURES)
+    marked = _with_typed_cells(activity, rules).withColumn("bad_column", bad)
+    raw = f"if(bad_column IS NULL, null, struct({', '.join(activity.columns)})) AS raw"
+    cells = (f"typed_{name} AS {name}" if name in typed else name for name in activity.columns)
+    return marked.selectExpr(*cells, "bad_column", raw)
 
-def unreadable_activity(activity: DataFrame, rules: ActivityRules = ActivityRules()) -> DataFrame:
-    """The raw rows that :func:`typed_activity` leaves out, with their first ``bad_column``."""
-    checked = _with_typed_cells(activity, rules)
-    marked = checked.select(*activity.columns, _first_bad_column().alias("bad_column"))
-    return marked.dropna(subset="bad_column")
+
+def typed_activity(activity: DataFrame, rules: ActivityRules = ActivityRules()) -> DataFrame:
+    """The readable usage rows, typed. Rows that are typed already pass through unchanged."""
+    if activity.schema["matched"].dataType == TimestampNTZType():
+        return activity
+    return checked_activity(activity, rules).filter("bad_column IS NULL").drop("bad_column", "raw")
+
+
+def split_activity(
+    activity: DataFrame,
+    rules: ActivityRules = ActivityRules(),
+    columns: Sequence[str] = USAGE_COLUMNS,
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan: the typed ``columns`` of the readable rows, and the raw unreadable rows."""
+    checked = checked_activity(activity, rules).selectExpr(*columns, "bad_column", "raw")
+    stored = materialize(checked, "usage")
+    return (
+        stored.filter("bad_column IS NULL").selectExpr(*columns),
+        stored.filter("bad_column IS NOT NULL").select("raw.*", "bad_column"),
+    )
 
 
 def measure_sums() -> list[Column]:

@@ -25,14 +25,17 @@ from renewcast.settings import Reporting
 from renewcast.sources.storage import materialize
 
 
-def _listed(periods: DataFrame, events: DataFrame, time: str, how: str) -> DataFrame:
-    """Join periods to single events, storing both first since the join reads them repeatedly."""
-    stored_periods, stored_events = concurrently(
+def _stored(periods: DataFrame, events: DataFrame, time: str) -> list[DataFrame]:
+    """Both sides of an interval join, which reads them repeatedly."""
+    return concurrently(
         periods.sparkSession,
         partial(materialize, periods.select(*PERIOD_COLUMNS), "periods"),
         partial(materialize, events.dropna(subset=["account_id", time]), "events"),
     )
-    pairs = replace(TIMELINE, time=time).join(stored_periods, stored_events, how)
+
+
+def _listed(periods: DataFrame, events: DataFrame, time: str, how: str) -> DataFrame:
+    pairs = replace(TIMELINE, time=time).join(*_stored(periods, events, time), how)
     return pairs.selectExpr(*PERIOD_COLUMNS, *events.drop("account_id").columns)
 
 
@@ -52,8 +55,12 @@ def sales_times_in_periods(periods: DataFrame, opportunities: DataFrame) -> Data
 
 
 def activity_in_periods(periods: DataFrame, activity: DataFrame) -> DataFrame:
-    """Each readable usage row with every period that holds it."""
-    return _listed(periods, typed_activity(activity), "matched", "inner")
+    """Each readable usage row with the dates of the periods that hold it. Periods with the same
+    dates are counted in ``n_periods`` and not listed, so a row appears at most three times."""
+    usage = typed_activity(activity)
+    held = replace(TIMELINE, time="matched").join_spans(*_stored(periods, usage, "matched"))
+    spans = (*TIMELINE.span, "n_periods", "first_period_no", "last_period_no")
+    return held.selectExpr(*spans, *usage.drop("account_id").columns)
 
 
 def events_around_periods(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.catalog import EXCLUDED_COLUMNS, FEATURES, PERIOD_COLUMNS, PERIOD_KEY
+from renewcast.catalog import NUMERIC_COLUMNS, PERIOD_COLUMNS, PERIOD_KEY
 from renewcast.functions.membership import outcome_label
 from renewcast.operators.columns import drop_columns, features_and_label
 from renewcast.operators.scaling import Ranges
@@ -17,19 +17,24 @@ SAMPLE_KEY = (*PERIOD_KEY, "centre_no")
 
 
 def model_datasets(features: DataFrame, ranges: Ranges) -> DataFrame:
-    """Scale the model's features and assign each period to a ``dataset``: ``training``, with its
-    ``label``, if its outcome is known, else ``scoring``."""
+    """Scale the features that have ranges, and assign each period to a ``dataset``: ``training``,
+    with its ``label``, if its outcome is known, else ``scoring``."""
     label = outcome_label(F.col("status"))
     dataset = F.when(label.isNull(), SCORING).otherwise(TRAINING)
-    scaled = ranges.scale(drop_columns(features, *EXCLUDED_COLUMNS))
+    excluded = (name for name in NUMERIC_COLUMNS if name not in ranges.bounds)
+    scaled = ranges.scale(drop_columns(features, *excluded))
     assigned = scaled.withColumns({"dataset": dataset, "label": label})
-    return assigned.selectExpr(*PERIOD_COLUMNS, "dataset", "label", *FEATURES)
+    return assigned.selectExpr(*PERIOD_COLUMNS, "dataset", "label", *ranges.bounds)
+
+
+def _features_in(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name in NUMERIC_COLUMNS]
 
 
 def training_rows(datasets: DataFrame) -> DataFrame:
     """Key, label and features of the periods with a known outcome."""
     known = datasets.filter(F.col("dataset") == TRAINING)
-    return features_and_label(known, "label", FEATURES, PERIOD_KEY)
+    return features_and_label(known, "label", _features_in(datasets), PERIOD_KEY)
 
 
 def scoring_rows(datasets: DataFrame) -> DataFrame:
@@ -43,5 +48,5 @@ def balanced_split(training: DataFrame, test_share: float, seed: int) -> DataFra
     In this order the test set holds synthetic centres, which flatters the model. For an honest
     measure see :func:`renewcast.model.validation.split_first_evaluation`.
     """
-    balanced = centroid_undersample(training, FEATURES, seed=seed)
+    balanced = centroid_undersample(training, _features_in(training), seed=seed)
     return train_test_split(balanced, SAMPLE_KEY, test_share, seed, into="dataset")

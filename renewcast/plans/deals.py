@@ -10,9 +10,9 @@ from renewcast.functions.membership import term_text
 from renewcast.functions.missing import count_present, missing_ratio
 from renewcast.functions.text import contains_any_case
 from renewcast.operators.columns import with_computed_once
-from renewcast.operators.joins import lookup, with_keys_in
+from renewcast.operators.joins import lookup
 from renewcast.operators.ordered import NextRow, nulls_last, position, scan_groups
-from renewcast.operators.skew import hot_keys
+from renewcast.operators.skew import hot_keys_of_each
 from renewcast.sources.layouts import DEALS
 
 AREA_COLUMNS = tuple(name for name in DEALS.columns if name.startswith("area_"))
@@ -46,6 +46,12 @@ def _is_waitlisted() -> Column:
     return F.col("activated").isNull() & contains_any_case(F.col("deal_name"), "waitlist")
 
 
+def _hot(deals: DataFrame, key: str) -> Column | None:
+    """The hot deal ids or accounts; one scan finds both."""
+    by_deal, by_account = hot_keys_of_each(deals, ("deal_id",), ("account_id",))
+    return by_deal if key == "deal_id" else by_account
+
+
 def screen_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """Give every raw deal its ``term_months`` and the first ``reason`` to reject it, if any.
 
@@ -54,13 +60,15 @@ def screen_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFra
     place rejects every row with its id, in whichever account, and null counts as one id.
     """
     waitlist = deals.filter(~is_footer() & _is_waitlisted()).select("deal_id").distinct()
-    chosen = deals if accounts is None else with_keys_in(deals, accounts)
+    chosen = deals
+    if accounts is not None:
+        chosen = lookup(deals, accounts, ["account_id"], "left_semi", _hot(deals, "account_id"))
     # Reading the name before the join keeps its long notes out of that shuffle.
     read = with_computed_once(
         chosen, {"term_months": read_term_months(deal_term_text()), "_waits": _is_waitlisted()}
     )
     flags = waitlist.withColumn("_id_waits", F.lit(True))
-    marked = lookup(read, flags, ["deal_id"], hot=hot_keys(deals, "deal_id"))
+    marked = lookup(read, flags, ["deal_id"], hot=_hot(deals, "deal_id"))
     reason = (
         F.when(is_footer(), "footer")
         .when(F.col("_waits"), "waitlist")
@@ -101,11 +109,16 @@ def clean_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFram
 
 
 def ordered_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """The clean deals :func:`in_account_order`."""
+    return in_account_order(clean_deals(deals, accounts), _hot(deals, "account_id"))
+
+
+def in_account_order(clean: DataFrame, hot_accounts: Column | None) -> DataFrame:
     """Number each account's clean deals by start, undated ones last, and describe the next one.
 
     Adds ``deal_no``, ``next_activated``, ``next_type`` and ``next_term_months``.
     """
-    clean = clean_deals(deals, accounts).drop("opportunity_id", "area_count", "area_type")
+    clean = clean.drop("opportunity_id", "area_count", "area_type")
     following = F.struct(
         F.col("activated").alias("next_activated"),
         F.col("membership_type").alias("next_type"),
@@ -115,7 +128,7 @@ def ordered_deals(deals: DataFrame, accounts: DataFrame | None = None) -> DataFr
         clean,
         group=["account_id"],
         order=[*nulls_last("activated"), *nulls_last("deal_id"), "term_months", "membership_type"],
-        hot=hot_keys(deals, "account_id"),
+        hot=hot_accounts,
         deal_no=position(),
         following=NextRow(following),
     )

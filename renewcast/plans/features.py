@@ -16,9 +16,10 @@ from renewcast.settings import FeatureRules, Reporting
 from renewcast.sources.tables import Exports
 
 
-def _sales_moments(usable: DataFrame) -> DataFrame:
+def sales_moments(opportunities: DataFrame) -> DataFrame:
+    """The closed, dated attempts per account and time ``at``, counted in the struct ``sales``."""
     counts = ", ".join(SALES_COLUMNS)
-    return category_counts(usable).selectExpr(
+    return category_counts(usable_attempts(opportunities)).selectExpr(
         "account_id", "created AS at", f"struct(1 AS n_sales_times, {counts}) AS sales"
     )
 
@@ -44,9 +45,10 @@ def _with_totals(periods: DataFrame, kinds: Sequence[DataFrame], rules: FeatureR
     return TIMELINE.roll_up(periods, moments, sums, rules.include_end).fillna(0)
 
 
-def _periods_in_scope(
+def periods_in_scope(
     deals: DataFrame, usable: DataFrame, reporting: Reporting, rules: FeatureRules
 ) -> DataFrame:
+    """The periods that get features: by default those of the accounts among ``usable`` attempts."""
     accounts = usable.select("account_id").distinct() if rules.require_opportunity else None
     return membership_periods(deals, reporting, accounts)
 
@@ -63,9 +65,8 @@ def sales_features(
     rules: FeatureRules = FeatureRules(),
 ) -> DataFrame:
     """Each period's term columns, and its sales attempts by lead source and funnel stage."""
-    usable = usable_attempts(opportunities)
-    periods = _periods_in_scope(deals, usable, reporting, rules)
-    totals = _with_totals(periods, [_sales_moments(usable)], rules)
+    periods = periods_in_scope(deals, usable_attempts(opportunities), reporting, rules)
+    totals = _with_totals(periods, [sales_moments(opportunities)], rules)
     return totals.selectExpr(*PERIOD_COLUMNS, *_term_columns(rules), *SALES_COLUMNS)
 
 
@@ -80,30 +81,30 @@ def usage_features(
 def _numeric_totals(
     periods: DataFrame,
     described_by: Sequence[str],
-    usable: DataFrame,
+    sales: DataFrame,
     activity: DataFrame,
     rules: FeatureRules,
 ) -> DataFrame:
-    totals = _with_totals(periods, [_sales_moments(usable), _usage_moments(activity, rules)], rules)
+    totals = _with_totals(periods, [sales, _usage_moments(activity, rules)], rules)
     numeric = (*_term_columns(rules), *SALES_COLUMNS, *MEASURES)
     return totals.selectExpr(*described_by, *numeric, "n_rows")
 
 
-def feature_totals(
-    exports: Exports, reporting: Reporting, rules: FeatureRules = FeatureRules()
+def period_features(
+    periods: DataFrame, sales: DataFrame, activity: DataFrame, rules: FeatureRules
 ) -> DataFrame:
-    """The feature table in a form that more usage can be added to: every measure is still a sum,
-    and ``n_rows`` counts the usage rows behind it."""
-    usable = usable_attempts(exports.opportunities)
-    periods = _periods_in_scope(exports.deals, usable, reporting, rules)
-    return _numeric_totals(periods, PERIOD_COLUMNS, usable, exports.activity, rules)
+    """The periods with all numeric columns, from :func:`sales_moments` and raw or typed usage."""
+    totals = _numeric_totals(periods, PERIOD_COLUMNS, sales, activity, rules)
+    return with_means(totals).drop("n_rows")
 
 
 def feature_table(
     exports: Exports, reporting: Reporting, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
     """One row per period with all numeric columns, unscaled and never null."""
-    return with_means(feature_totals(exports, reporting, rules)).drop("n_rows")
+    deals, opportunities, activity = exports
+    periods = periods_in_scope(deals, usable_attempts(opportunities), reporting, rules)
+    return period_features(periods, sales_moments(opportunities), activity, rules)
 
 
 def early_warning_features(
@@ -118,7 +119,7 @@ def early_warning_features(
     totals = _numeric_totals(
         shortened,
         [*PERIOD_KEY, "start_ts", "full_end_ts AS end_ts", "status", "end_ts AS cutoff_ts"],
-        usable_attempts(exports.opportunities),
+        sales_moments(exports.opportunities),
         exports.activity,
         FeatureRules(include_end=False, term_as_flag=True),
     )

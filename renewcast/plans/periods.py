@@ -11,14 +11,19 @@ from renewcast.plans.deals import due_time, ordered_deals
 from renewcast.settings import Reporting
 
 # Events that are matched to periods carry their time in the column "at".
-TIMELINE = Timeline(key="account_id", start="start_ts", end="end_ts", time="at")
+TIMELINE = Timeline(key="account_id", start="start_ts", end="end_ts", time="at", number="period_no")
 
 
 def membership_periods(
     deals: DataFrame, reporting: Reporting, accounts: DataFrame | None = None
 ) -> DataFrame:
-    """One period per dated deal of the raw export, ending when the next deal starts or, failing
-    that, when its own term runs out.
+    """The :func:`periods_between` the deals of the raw export."""
+    return periods_between(ordered_deals(deals, accounts), reporting)
+
+
+def periods_between(ordered: DataFrame, reporting: Reporting) -> DataFrame:
+    """One period per dated deal, ending when the next deal starts or, failing that, when its own
+    term runs out.
 
     A period followed by a deal without a type has no trustworthy outcome and is left out; the
     others keep their numbers. A following deal without a date still counts as a renewal.
@@ -29,8 +34,7 @@ def membership_periods(
         expiry_status(end, midnight(reporting.as_of), reporting.grace_months)
     )
     return (
-        ordered_deals(deals, accounts)
-        .filter(F.col("activated").isNotNull() & ~next_type.eqNullSafe(NO_VALUE))
+        ordered.filter(F.col("activated").isNotNull() & ~next_type.eqNullSafe(NO_VALUE))
         .select(
             "account_id",
             F.col("deal_no").alias("period_no"),

@@ -1,13 +1,11 @@
 """Keeping stored tables current: batch upserts, and streams run until their input is used up.
 
-Given a ``state`` folder, a stream keeps its tables and checkpoint there, and each call takes in
-only the files that have arrived since the last.
+Given a ``state`` folder, each keeps its tables there and goes on from them at the next call. A
+stream then takes in only the files that have arrived since, and an upsert only the newer updates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from renewcast.functions.dates import midnight
 from renewcast.jobs import updates
 from renewcast.model.linear import LinearModel
 from renewcast.queries.common import periods_of, reporting
@@ -25,24 +23,27 @@ def _state_folder(spark: SparkSession, state: str) -> str:
     return state or scratch_folder(spark, "stream")
 
 
-def _deal_store(spark: SparkSession, data_dir: str) -> updates.DealStore:
-    store = updates.DealStore(spark, scratch_folder(spark, "deal-store"))
+def _deal_store(spark: SparkSession, data_dir: str, state: str) -> updates.DealStore:
+    store = updates.DealStore(spark, _state_folder(spark, state))
     store.create(read_table(spark, data_dir, "deals"))
     return store
 
 
-def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_upsert(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """The stored deals after merging the backlog of new, corrected and deleted ones in batches."""
-    store = _deal_store(spark, data_dir)
+    store = _deal_store(spark, data_dir, state)
     for batch in updates.in_batches(read_table(spark, data_dir, "deal_updates"), count=2):
         store.apply(batch)
     return store.read()
 
 
-def periods_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored periods after redoing only the accounts that deal updates touch."""
-    store = _deal_store(spark, data_dir)
-    periods = updates.period_table(spark, scratch_folder(spark, "periods"))
+def periods_incremental_refresh(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
+    """The stored periods after redoing only the accounts that deal updates touch.
+
+    A new reporting date changes untouched accounts too, so each date has its own periods.
+    """
+    store = _deal_store(spark, data_dir, state)
+    periods = updates.period_table(spark, f"{store.folder}/periods/{reporting(spark).as_of}")
     updates.refresh_accounts(store, periods, reporting(spark))
     before = periods.read()
     store.apply(read_table(spark, data_dir, "deal_updates"))
@@ -94,12 +95,9 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str, state: str = "") ->
     The reporting date decides what is open and what is history, so each date has its own state.
     """
     as_of = reporting(spark).as_of
-    is_history = F.col("exported_at") < midnight(as_of.replace(month=1, day=1))
-    exports = read_exports(spark, data_dir)
-    job = ChurnScores(spark, f"{_state_folder(spark, state)}/{as_of}")
-    job.begin_with(
-        exports._replace(activity=exports.activity.filter(is_history)),
-        reporting(spark),
-        LinearModel.load(spark, table_path(data_dir, "model_weights")),
-    )
-    return job.catch_up(stream_table(spark, data_dir, "activity").filter(~is_history))
+    deals, opportunities, _ = read_exports(spark, data_dir)
+    model = LinearModel.load(spark, table_path(data_dir, "model_weights"))
+    folder = f"{_state_folder(spark, state)}/{as_of}"
+    job = ChurnScores(spark, folder, history_before=as_of.replace(month=1, day=1))
+    job.begin_with(deals, opportunities, reporting(spark), model)
+    return job.catch_up(stream_table(spark, data_dir, "activity"))

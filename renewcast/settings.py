@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from renewcast.catalog import FEATURES, NUMERIC_COLUMNS
+
 
 def check_test_share(share: float) -> None:
     """Reject a hold-out share that is negative, above 1 or not a number."""
@@ -56,15 +58,26 @@ class FeatureRules:
 
 @dataclass(frozen=True)
 class Preparation:
-    """Everything that decides what the preparation job stores."""
+    """Everything that decides what the preparation job stores.
+
+    Attributes:
+        model_features: The numeric columns of the feature table that the model learns from.
+        multi_line_csv: Cells of CSV inputs may hold line breaks. Each file is then one task.
+    """
 
     reporting: Reporting
     test_share: float = 0.3
     seed: int = 0
     features: FeatureRules = FeatureRules()
+    model_features: tuple[str, ...] = FEATURES
+    multi_line_csv: bool = True
 
     def __post_init__(self) -> None:
         check_test_share(self.test_share)
+        if unknown := sorted(set(self.model_features) - set(NUMERIC_COLUMNS)):
+            raise ValueError(f"The feature table has no numeric columns {unknown}")
+        if not 0 < len(self.model_features) == len(set(self.model_features)):
+            raise ValueError("Choose at least one feature, and none twice")
 
 
 @dataclass(frozen=True)

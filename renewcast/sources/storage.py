@@ -1,5 +1,7 @@
 """Stored tables, and the shared folder in which jobs keep their intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterable, Sequence
 
@@ -24,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="renewcast-"))
+    folder = tempfile.mkdtemp(prefix="renewcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

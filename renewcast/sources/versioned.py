@@ -4,19 +4,29 @@ Every batch goes to a folder of its own, and counts only once a marker says that
 Finished folders are never rewritten or removed. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from renewcast.operators.columns import union_by_name
 from renewcast.operators.joins import lookup
-from renewcast.operators.skew import hot_keys
+from renewcast.operators.skew import bucket_number, count_buckets, hot_keys, parts_of
+from renewcast.session import shuffle_partitions
 from renewcast.sources import filesystem
 from renewcast.sources.storage import small_table
 
-_MARKER = "_FINISHED"
+_MARKER, _LAYOUT = "_FINISHED", "_LAYOUT"
+_BUCKET_BITS = 16
+_MAX_RANGES = 64
+
+# Parquet notes the least and greatest bucket of every page, and skips pages by them.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 @dataclass(frozen=True)
@@ -27,32 +37,48 @@ class BatchLog:
     path: str
     schema: str
 
+    def folder(self, number: int) -> str:
+        """Where a batch lies."""
+        return f"{self.path}/{number}"
+
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
         markers = filesystem.find(self.spark, f"{self.path}/*/{_MARKER}")
         return sorted(int(marker.split("/")[-2]) for marker in markers)
 
-    def append(self, number: int, rows: DataFrame) -> None:
+    def append(self, number: int, rows: DataFrame, **options: str) -> None:
         """Store a batch, unless one with this number is finished already."""
-        marker = f"{self.path}/{number}/{_MARKER}"
-        if not filesystem.exists(self.spark, marker):
-            rows.write.parquet(f"{self.path}/{number}", mode="overwrite")
-            filesystem.write_text(self.spark, marker, "")
+        if not filesystem.exists(self.spark, f"{self.folder(number)}/{_MARKER}"):
+            rows.write.options(**options).parquet(self.folder(number), mode="overwrite")
+            self.finish(number)
+
+    def finish(self, number: int) -> None:
+        """Let a batch count whose folder is completely written."""
+        filesystem.write_text(self.spark, f"{self.folder(number)}/{_MARKER}", "")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
         numbers = self.batches() if numbers is None else numbers
         if not numbers:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{n}" for n in numbers))
+        return self.spark.read.schema(self.schema).parquet(*map(self.folder, numbers))
+
+
+class _Folders(NamedTuple):
+    """What a version consists of: a snapshot, if there is one, and the changes since."""
+
+    snapshot: str | None
+    changes: list[str]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table in which each version replaces all rows of some keys.
 
-    A version stores only what it changes. Every ``snapshot_every`` versions the whole table is
-    stored too, which keeps reads from slowing down as versions pile up.
+    A version stores only what it changes. Rows lie in the order of a hash of the first key column,
+    so a read of some keys skips the folders and pages of the others. Once ``snapshot_every`` sets
+    of changes have piled up they are merged into one, and only when they reach a quarter of the
+    table's size is the whole table stored again.
     """
 
     spark: SparkSession
@@ -61,23 +87,15 @@ class VersionedTable:
     key: Sequence[str]
     snapshot_every: int = 20
 
-    @property
-    def _snapshots(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/snapshots", self.schema)
-
-    @property
-    def _changes(self) -> BatchLog:
-        schema = f"{self.schema}, _removed boolean, _version bigint"
-        return BatchLog(self.spark, f"{self.path}/changes", schema)
-
     def version(self) -> int | None:
         """The latest finished version; None before the first."""
-        return max([*self._snapshots.batches(), *self._changes.batches()], default=None)
+        finished = [*self._log("snapshots").batches(), *self._log("changes").batches()]
+        return max(finished, default=None)
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Store the first version. A table that has one already stays as it is."""
         if self.version() is None:
-            self._snapshots.append(version, rows)
+            self._store_snapshot(version, rows)
 
     def replace(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all rows that share their keys, or any key in ``keys``.
@@ -90,36 +108,128 @@ class VersionedTable:
         changes = [rows.withColumn("_removed", F.lit(False))]
         if keys is not None:
             changes.append(keys.select(*self.key, F.lit(True).alias("_removed")))
-        stamp = F.lit(version).cast("bigint")
-        self._changes.append(version, union_by_name(changes).withColumn("_version", stamp))
-        if len(self._parts(version)[1]) >= self.snapshot_every:
-            self._snapshots.append(version, self.read(version))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest finished one."""
-        snapshot, later = self._parts(float("inf") if version is None else version)
-        if not later:
-            return self._snapshots.read(snapshot)
-        changes = self._changes.read(later)
-        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-
-        def against_newest(rows: DataFrame, how: str) -> DataFrame:
-            return lookup(rows, newest, self.key, how, hot_keys(rows, *self.key))
-
-        if len(later) > 1:
-            changes = against_newest(changes, "inner").filter("_version = _newest")
-        current = changes.filter("NOT _removed").drop("_removed", "_version", "_newest")
-        if not snapshot:
-            return current
-        return against_newest(self._snapshots.read(snapshot), "left_anti").unionByName(current)
+        stamped = union_by_name(changes).withColumn("_version", F.lit(version).cast("bigint"))
+        self._store_changes("changes", version, stamped)
+
+        snapshot, piled_up = self._folders(version)
+        if len(piled_up) >= self.snapshot_every:
+            changed = sum(filesystem.size(self.spark, folder) for folder in piled_up)
+            if snapshot and 4 * changed < filesystem.size(self.spark, snapshot):
+                self._store_changes("merged", version, self._net_changes(piled_up))
+            else:
+                self._store_snapshot(version, self.read(version))
+
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest finished one.
+
+        ``keys`` limits the read to some values of the first key column, or of the first few. It is
+        evaluated more than once, so it should come straight from a stored table.
+        """
+        snapshot, folders = self._folders(float("inf") if version is None else version)
+        if not snapshot and not folders:
+            return small_table(self.spark, [], self.schema)
+        buckets = None if keys is None else self._buckets_of(keys)
+        wanted = None if keys is None else keys.distinct()
+
+        parts = []
+        if folders:
+            changes = self._net_changes(folders, buckets)
+            current = changes.filter("NOT _removed")
+            parts.append(current if keys is None else lookup(current, wanted, keys.columns, "semi"))
+        if snapshot:
+            layout = json.loads(filesystem.read_text(self.spark, f"{snapshot}/{_LAYOUT}"))
+            hot = parts_of(bucket_number(self.key[:1], layout["buckets"]), dict(layout["hot"]))
+            rows = self._scan([snapshot], "_folder int", buckets)
+            if keys is not None:
+                needed = ", ".join(map(str, [-1, *np.unique(buckets >> layout["shift"])]))
+                rows = rows.filter(f"_folder IN ({needed})")
+                rows = lookup(rows, wanted, keys.columns, "semi", hot)
+            if folders:
+                replaced = self._scan(folders, "_version bigint", buckets).select(*self.key)
+                rows = lookup(rows, replaced.distinct(), self.key, "anti", hot)
+            parts.append(rows)
+        columns = StructType.fromDDL(self.schema).names
+        return union_by_name(part.selectExpr(*columns) for part in parts)
 
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The keys that were replaced or removed between two versions."""
-        versions = [number for number in self._changes.batches() if after < number <= through]
-        return self._changes.read(versions).select(*self.key).distinct()
-
-    def _parts(self, version: float) -> tuple[list[int], list[int]]:
-        """The latest snapshot up to a version, if there is one, and the changes that follow it."""
-        snapshot = [number for number in self._snapshots.batches() if number <= version][-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.batches() if since < number <= version]
+        log = self._log("changes")
+        versions = [number for number in log.batches() if after < number <= through]
+        return log.read(versions).select(*self.key).distinct()
+
+    def obsolete_folders(self, oldest_in_use: int) -> list[str]:
+        """The folders that can be deleted once no reader is behind a version."""
+        snapshot, changes = self._folders(oldest_in_use)
+        logs = map(self._log, ("snapshots", "merged", "changes"))
+        old = (log.folder(no) for log in logs for no in log.batches() if no <= oldest_in_use)
+        newest = self._log("changes").folder(oldest_in_use)
+        return [folder for folder in old if folder not in (snapshot, newest, *changes)]
+
+    def _log(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/{name}", self.schema)
+
+    def _folders(self, version: float) -> _Folders:
+        def between(name: str, after: Sequence[int]) -> list[int]:
+            since = max(after, default=-1)
+            return [number for number in self._log(name).batches() if since < number <= version]
+
+        snapshot = between("snapshots", [])[-1:]
+        merged = between("merged", snapshot)[-1:]
+        later = between("changes", [*snapshot, *merged])
+        return _Folders(
+            next(map(self._log("snapshots").folder, snapshot), None),
+            [*map(self._log("merged").folder, merged), *map(self._log("changes").folder, later)],
+        )
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        bucket = F.shiftrightunsigned(F.xxhash64(self.key[0]), 64 - _BUCKET_BITS)
+        return rows.withColumn("_bucket", bucket.cast("int"))
+
+    def _buckets_of(self, keys: DataFrame) -> np.ndarray:
+        """The sorted buckets of some keys, of which there are at most 65,536."""
+        return np.sort(self._with_bucket(keys).select("_bucket").distinct().toArrow()["_bucket"])
+
+    def _scan(self, folders: list[str], more: str, buckets: np.ndarray | None) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, _bucket int, {more}").parquet(*folders)
+        return rows if buckets is None else rows.filter(_covering_ranges(buckets))
+
+    def _net_changes(self, folders: list[str], buckets: np.ndarray | None = None) -> DataFrame:
+        """The latest change of each key, removals included."""
+        changes = self._scan(folders, "_removed boolean, _version bigint", buckets)
+        if len(folders) == 1:
+            return changes
+        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        hot = hot_keys(changes, *self.key)
+        return lookup(changes, newest, [*self.key, "_version"], "semi", hot)
+
+    def _store_changes(self, log: str, version: int, rows: DataFrame) -> None:
+        ordered = self._with_bucket(rows).sortWithinPartitions("_bucket")
+        self._log(log).append(version, ordered, **_SMALL_PAGES)
+
+    def _store_snapshot(self, version: int, rows: DataFrame) -> None:
+        """Store all rows in ranges of buckets, a folder for about every eight shuffle partitions,
+        and note the hot keys so that no reader has to look for them."""
+        log = self._log("snapshots")
+        folder = log.folder(version)
+        shift = max(_BUCKET_BITS - (shuffle_partitions(self.spark) // 16).bit_length(), 0)
+        laid_out = self._with_bucket(rows).withColumn("_folder", F.shiftright("_bucket", shift))
+        ordered = laid_out.hint("rebalance", "_folder").sortWithinPartitions("_folder", "_bucket")
+        writer = ordered.write.options(partitionOverwriteMode="static", **_SMALL_PAGES)
+        writer.parquet(folder, mode="overwrite", partitionBy="_folder")
+
+        counted = count_buckets(self._scan([folder], "_folder int", None), self.key[0])
+        hot = list(counted.hot_parts(self.spark).items())
+        layout = {"shift": shift, "buckets": counted.count, "hot": hot}
+        filesystem.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
+        log.finish(version)
+
+
+def _covering_ranges(buckets: np.ndarray) -> str:
+    """A filter that Parquet can skip pages by: a few ranges, parted at the buckets' widest gaps."""
+    if not len(buckets):
+        return "false"
+    gaps = np.sort(np.argsort(np.diff(buckets))[1 - _MAX_RANGES :])
+    ranges = [(int(run[0]), int(run[-1])) for run in np.split(buckets, gaps + 1)]
+    if sum(last - first for first, last in ranges) > 0.75 * 2**_BUCKET_BITS:
+        return "true"
+    return " OR ".join(f"(_bucket >= {first} AND _bucket <= {last})" for first, last in ranges)

@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from renewcast.sources.filesystem import temporary_scope
+from renewcast.sources.storage import materialize
 from renewcast.sources.tables import SCHEMAS
 from renewcast.sources.versioned import BatchLog, VersionedTable
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1000
 ) -> DataFrame:
-    """Read one of the input tables as a stream of its Parquet files, with its declared schema."""
+    """Read one of the input tables as a stream of its Parquet files, with its declared schema.
+
+    A backlog is taken in batches of ``files_per_batch``, so that a stop loses little work.
+    """
     # By default Spark overlooks a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
@@ -86,6 +90,14 @@ class UpsertJob(StreamJob):
         """The stored table."""
         return VersionedTable(self.spark, f"{self.folder}/table", self.schema, self.key)
 
+    def add(self, number: int, totals: DataFrame, merge: Sequence[Column]) -> None:
+        """Combine a batch's totals, one row per key, with the stored ones by some aggregates."""
+        if self.table.version() is not None:
+            added = materialize(totals, "totals")
+            so_far = self.table.read(keys=added.select(*self.key))
+            totals = so_far.unionByName(added).groupBy(*self.key).agg(*merge)
+        self.table.replace(number, totals)
+
     def result(self) -> DataFrame:
         return self.table.read()
 

@@ -1,12 +1,12 @@
 """Churn scores that follow usage as it arrives."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.catalog import (
-    FEATURES,
     MEASURES,
     OPEN_STATUSES,
     PERIOD_KEY,
@@ -14,70 +14,119 @@ from renewcast.catalog import (
     SALES_COLUMNS,
     TERM_COLUMNS,
 )
+from renewcast.functions.dates import midnight
 from renewcast.functions.likelihood import likelihood, verdict
 from renewcast.model.linear import LinearModel
-from renewcast.operators.scaling import Ranges
-from renewcast.plans.activity import with_means
-from renewcast.plans.features import feature_totals
+from renewcast.operators.scaling import RANGE_SCHEMA, Ranges
+from renewcast.plans.activity import USAGE_COLUMNS, typed_activity, with_means
+from renewcast.plans.features import sales_features
 from renewcast.settings import Reporting
 from renewcast.sources.storage import materialize
-from renewcast.sources.tables import Exports
+from renewcast.sources.versioned import BatchLog, VersionedTable
 from renewcast.streaming.base import UpsertJob
 from renewcast.streaming.usage import MEASURE_SCHEMA, added_usage
 
 _COUNT_SCHEMA = ", ".join(f"{name} bigint" for name in (*TERM_COLUMNS, *SALES_COLUMNS))
+_USAGE = ("n_rows", *MEASURES)
+_USAGE_TYPE = f"struct<n_rows bigint, {MEASURE_SCHEMA}>"
 
 
 @dataclass(frozen=True)
 class ChurnScores(UpsertJob):
     """The churn likelihood of every open membership. Call :meth:`begin_with` before starting.
 
-    Each stored row carries its period's unscaled totals beside its score, so a batch needs only
-    its own rows and the stored rows that they touch.
+    The stream brings all usage. Rows exported before ``history_before`` are history, over which
+    the scaling ranges are frozen. A batch rescores only the periods that it touches, unless it
+    brings history, however late: then the ranges are frozen again and all periods are rescored.
     """
 
+    history_before: date
+
     schema = (
-        f"{PERIOD_SCHEMA}, {_COUNT_SCHEMA}, {MEASURE_SCHEMA}, n_rows bigint, "
+        "account_id string, period_no int, status string, "
         "prediction string, churn_before double, churn_likelihood double"
     )
     key = PERIOD_KEY
 
+    @property
+    def totals(self) -> VersionedTable:
+        """Every period's unscaled sales features, and its ``history`` and ``recent`` usage."""
+        schema = f"{PERIOD_SCHEMA}, {_COUNT_SCHEMA}, history {_USAGE_TYPE}, recent {_USAGE_TYPE}"
+        return VersionedTable(self.spark, f"{self.folder}/totals", schema, self.key)
+
+    @property
+    def ranges(self) -> BatchLog:
+        """The frozen ranges, once for each batch that changed the history."""
+        return self.log("ranges", RANGE_SCHEMA)
+
     @property
     def model_path(self) -> str:
-        """Where the model is kept together with the frozen scaling ranges."""
+        """Where the job keeps its model."""
         return f"{self.folder}/model"
 
-    def begin_with(self, history: Exports, reporting: Reporting, model: LinearModel) -> None:
-        """Freeze the ranges over the history and store the first scores. Harmless on resuming."""
-        if self.table.version() is not None:
-            return
-        totals = materialize(feature_totals(history, reporting), "history")
-        frozen = replace(model, ranges=Ranges.fit(with_means(totals), FEATURES))
-        frozen.save(self.spark, self.model_path)
-        scored = _with_scores(totals.filter(F.col("status").isin(*OPEN_STATUSES)), frozen)
-        self.table.create(scored.withColumn("churn_before", F.col("churn_likelihood")))
+    def begin_with(
+        self, deals: DataFrame, opportunities: DataFrame, reporting: Reporting, model: LinearModel
+    ) -> None:
+        """Fix the model, the periods and their sales features. On resuming, the earlier stay."""
+        if self.totals.version() is None:
+            model.save(self.spark, self.model_path)
+            unused = F.struct(*[F.lit(0)] * len(_USAGE)).cast(_USAGE_TYPE)
+            periods = sales_features(deals, opportunities, reporting)
+            self.totals.create(periods.withColumns({"history": unused, "recent": unused}))
+        if self.table.version() is None:
+            self.table.create(self._all_scores(0))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        stored, counters = self.table.read(), ("n_rows", *MEASURES)
-        added = added_usage(stored, batch).select(*self.key, F.struct(*counters).alias("added"))
-        totals = stored.join(added, list(self.key)).withColumns(
-            {name: F.col(name) + F.col(f"added.{name}") for name in counters}
-        )
+        is_history = (F.col("exported_at") < midnight(self.history_before)).alias("is_history")
+        usage = materialize(typed_activity(batch).select(*USAGE_COLUMNS, is_history), "usage")
+        accounts = usage.select("account_id")
+        kinds = {"history": usage.filter("is_history"), "recent": usage.filter("NOT is_history")}
+        kinds = {kind: rows for kind, rows in kinds.items() if not rows.isEmpty()}
+        if not kinds:
+            return
+
+        stored = totals = materialize(self.totals.read(number - 1, accounts), "totals")
+        for kind, rows in kinds.items():
+            more = F.struct(*_USAGE).alias(f"more_{kind}")
+            added = added_usage(stored, rows).select(*self.key, more)
+            totals = totals.join(added, list(self.key), "left").withColumn(kind, _increased(kind))
+        increases = [f"more_{kind}" for kind in kinds]
+        changed = totals.dropna(how="all", subset=increases).drop(*increases)
+        self.totals.replace(number, changed)
+
+        if "history" in kinds:
+            self.table.replace(number, self._all_scores(number))
+        else:
+            touched = self.totals.changed_keys(number - 1, number)
+            self.table.replace(number, self._scores(self.totals.read(keys=touched)))
+
+    def _all_scores(self, number: int) -> DataFrame:
+        """Freeze the ranges over the history so far, and score all open periods by them."""
+        totals, model = self.totals.read(), LinearModel.load(self.spark, self.model_path)
+        ranges = Ranges.fit(with_means(totals.select("*", "history.*")), list(model.weights))
+        self.ranges.append(number, ranges.to_table(self.spark))
+        return self._scores(totals)
+
+    def _scores(self, totals: DataFrame) -> DataFrame:
         model = LinearModel.load(self.spark, self.model_path)
-        self.table.replace(number, _with_scores(totals.drop("added"), model))
-
-    def result(self) -> DataFrame:
-        shown = ("status", "prediction", "churn_before", "churn_likelihood")
-        return self.table.read().select(*self.key, *shown)
-
-
-def _with_scores(totals: DataFrame, model: LinearModel) -> DataFrame:
-    """Set ``prediction`` and ``churn_likelihood``, leaving the totals themselves unscaled."""
-    saved = totals.withColumn("totals", F.struct("*"))
-    scaled = model.ranges.scale(with_means(saved), shift_constant=True)
-    score = F.col("score")
-    return (
-        scaled.select("totals.*", model.score().alias("score"))
-        .withColumns({"prediction": verdict(score), "churn_likelihood": likelihood(-score)})
-        .drop("score")
-    )
+        ranges = Ranges.load(self.spark, self.ranges.folder(self.ranges.batches()[-1]))
+
+        def scored(rows: DataFrame, usage: str, name: str) -> DataFrame:
+            sums = (f"{usage.format(column)} AS {column}" for column in _USAGE)
+            features = with_means(rows.selectExpr("struct(*) AS unscaled", "*", *sums))
+            scaled = ranges.scale(features, shift_constant=True)
+            return scaled.select("unscaled.*", model.score().alias(name))
+
+        rows = scored(totals.filter(F.col("status").isin(*OPEN_STATUSES)), "history.{}", "before")
+        return scored(rows, "history.{0} + recent.{0}", "now").select(
+            *self.key,
+            "status",
+            verdict(F.col("now")).alias("prediction"),
+            likelihood(-F.col("before")).alias("churn_before"),
+            likelihood(-F.col("now")).alias("churn_likelihood"),
+        )
+
+
+def _increased(kind: str) -> Column:
+    sums = (f"{kind}.{name} + coalesce(more_{kind}.{name}, 0) AS {name}" for name in _USAGE)
+    return F.expr(f"struct({', '.join(sums)})")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from renewcast.catalog import MEASURES, PERIOD_COLUMNS, PERIOD_KEY, PERIOD_SCHEMA
 from renewcast.functions.dates import midnight, month_start, plus_days
 from renewcast.operators.columns import union_by_name
-from renewcast.operators.joins import lookup, with_keys_in
 from renewcast.plans.activity import (
     measure_sums,
+    split_activity,
     typed_activity,
-    unreadable_activity,
     usage_moments,
     with_means,
 )
@@ -21,22 +20,26 @@ from renewcast.plans.usage import merge_spells, spell_pieces
 from renewcast.settings import Reporting
 from renewcast.sources.storage import materialize
 from renewcast.sources.tables import SCHEMAS
-from renewcast.sources.versioned import BatchLog
-from renewcast.streaming.base import AggregateJob, UpsertJob
+from renewcast.sources.versioned import BatchLog, VersionedTable
+from renewcast.streaming.base import UpsertJob
 
 MEASURE_SCHEMA = ", ".join(f"{name} double" for name in MEASURES)
 
 
-class MonthlyUsage(AggregateJob):
-    """Each account's usage per month, and how many of its rows were exported late."""
+class MonthlyUsage(UpsertJob):
+    """Each account's usage per month, and how many of its rows were exported late.
+
+    No month is ever closed, so each batch's sums are added to the stored ones. A streaming
+    aggregation would hold every month a second time, in its state.
+    """
 
     schema = f"account_id string, month_start date, n_rows bigint, n_late bigint, {MEASURE_SCHEMA}"
     key = ("account_id", "month_start")
 
-    def shape(self, stream: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, number: int) -> None:
         month_end = F.add_months("month_start", 1).cast("timestamp_ntz")
         totals = (
-            typed_activity(stream)
+            typed_activity(batch)
             .dropna(subset=["account_id", "matched"])
             .withColumn("month_start", month_start(F.col("matched")))
             .groupBy(*self.key)
@@ -46,7 +49,11 @@ class MonthlyUsage(AggregateJob):
                 *measure_sums(),
             )
         )
-        return with_means(totals)
+        counts = (F.sum(name).alias(name) for name in ("n_rows", "n_late"))
+        self.add(number, totals, [*counts, *measure_sums()])
+
+    def result(self) -> DataFrame:
+        return with_means(self.table.read())
 
 
 def _usage_totals(latest: str) -> list[Column]:
@@ -54,10 +61,9 @@ def _usage_totals(latest: str) -> list[Column]:
 
 
 def added_usage(periods: DataFrame, batch: DataFrame) -> DataFrame:
-    """What a batch of raw usage adds to each period that it touches: ``n_rows``, ``last_matched``
-    and the sum of every measure. Only the periods of the batch's accounts are looked at."""
-    theirs = with_keys_in(periods, batch.select("account_id").distinct())
-    spans = theirs.select(*TIMELINE.span, "period_no")
+    """What a batch of usage adds to each period that it touches: ``n_rows``, ``last_matched``
+    and the sum of every measure."""
+    spans = periods.select(*TIMELINE.span, "period_no")
     added = TIMELINE.roll_up(spans, usage_moments(batch), _usage_totals("at"), how="inner")
     return added.drop("start_ts", "end_ts")
 
@@ -77,20 +83,19 @@ class PeriodUsage(UpsertJob):
         return self.log("quarantine", f"{SCHEMAS['activity']}, bad_column string")
 
     @property
-    def periods(self) -> BatchLog:
-        """The periods, as batch 0."""
-        return self.log("periods", PERIOD_SCHEMA)
+    def periods(self) -> VersionedTable:
+        """The periods, of which a batch reads only those of its accounts."""
+        return VersionedTable(self.spark, f"{self.folder}/periods", PERIOD_SCHEMA, self.key)
 
     def begin_with(self, periods: DataFrame) -> None:
         """Fix the periods that usage is counted in. On resuming, the earlier ones stay."""
-        self.periods.append(0, periods.select(*PERIOD_COLUMNS))
+        self.periods.create(periods.select(*PERIOD_COLUMNS))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.append(number, unreadable_activity(batch))
-        added = materialize(added_usage(self.periods.read([0]), batch), "added")
-        so_far = lookup(self.table.read(), added.select(*self.key), self.key, "left_semi")
-        both = union_by_name([so_far, added])
-        self.table.replace(number, both.groupBy(*self.key).agg(*_usage_totals("last_matched")))
+        usage, unreadable = split_activity(batch)
+        self.quarantine.append(number, unreadable)
+        theirs = self.periods.read(keys=usage.select("account_id"))
+        self.add(number, added_usage(theirs, usage), _usage_totals("last_matched"))
 
     def result(self) -> DataFrame:
         return with_means(self.table.read())
@@ -115,8 +120,7 @@ class UsageSpells(UpsertJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         pieces = materialize(spell_pieces(batch, self.gap_days), "pieces")
-        accounts = pieces.select(*self.key).distinct()
-        so_far = lookup(self.table.read(), accounts, self.key, "left_semi")
+        so_far = self.table.read(keys=pieces.select(*self.key))
         self.table.replace(number, merge_spells(union_by_name([so_far, pieces]), self.gap_days))
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewcast.queries import sql
 from renewcast.settings import Reporting
-from renewcast.sources.tables import SCHEMAS, table_path
 
 REPORTING = Reporting(date(2023, 6, 15))
 
@@ -41,9 +41,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def data_dir(scale: str) -> str:
     """The folder of input tables at one scale, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def rows_read(spark: SparkSession) -> dict[int, int]:
+    """How many rows each of the session's recent stages has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_filter = spark._jvm.java.util.ArrayList()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(no_filter, False, False, no_quantiles, no_filter)
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): stage.inputRecords() for stage in listed}
+
+
 def run_sql(name: str, folder: str) -> pa.Table:
     """The result of a query's DuckDB statement over the tables in a folder."""
     return run_statement(sql.statement(name), folder)
@@ -52,11 +65,9 @@ def run_sql(name: str, folder: str) -> pa.Table:
 def run_statement(statement: str, folder: str) -> pa.Table:
     """The result of any DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = table_path(folder, table)
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(statement))
 
 

@@ -2,10 +2,13 @@
 
 import os
 import random
+import shutil
+from collections.abc import Iterator
 from datetime import date, datetime
 from itertools import batched
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +21,8 @@ from renewcast.queries import incremental
 from renewcast.queries.common import periods_of
 from renewcast.settings import Reporting
 from renewcast.sources.layouts import ACTIVITY
-from renewcast.sources.tables import read_exports, read_table, table_path
+from renewcast.sources.storage import materialize
+from renewcast.sources.tables import SCHEMAS, read_exports, read_table, table_path
 from renewcast.streaming.accounts import AccountStatus
 from renewcast.streaming.base import stream_table
 from renewcast.streaming.files import ActivityFileLoader
@@ -32,6 +36,7 @@ from tests.support import (
     assert_same_rows,
     data_dir,
     rows_of,
+    rows_read,
     run_sql,
 )
 from tests.test_export_files import delivered, read_with_python
@@ -42,14 +47,14 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
     """Feed a job a table's rows, shuffled, in three batches. It crashes after storing the second
     but before Spark has noted so, and is started again."""
 
-    def run(job, folder: str, table: str, keep: str = "true"):
+    def run(job, folder: str, table: str):
         rows = pq.read_table(table_path(folder, table)).to_pylist()
         random.Random(7).shuffle(rows)
         inbox = Path(table_path(str(tmp_path / "inbox"), table))
         inbox.mkdir(parents=True)
         for number, part in enumerate(batched(rows, len(rows) // 3 + 1)):
             write_rows(inbox / f"{number}.parquet", table, list(part))
-        stream = stream_table(spark, str(inbox.parent), table, files_per_batch=1).filter(keep)
+        stream = stream_table(spark, str(inbox.parent), table, files_per_batch=1)
         store = type(job).store
 
         def store_and_crash(self, batch, number):
@@ -138,12 +143,46 @@ def test_a_later_reporting_date_rejudges_untouched_accounts(spark, tables, home)
 
 
 def test_churn_scores(spark, awkward, home, run_with_a_crash):
-    exports = read_exports(spark, awkward)
-    history = exports._replace(activity=exports.activity.filter("year(exported_at) < 2023"))
-    job = ChurnScores(spark, home)
-    job.begin_with(history, REPORTING, LinearModel.load(spark, table_path(awkward, "model_weights")))
-    result = run_with_a_crash(job, awkward, "activity", keep="year(exported_at) >= 2023")
-    assert_matches_sql(result, "stream_churn_scoring", awkward)
+    deals, opportunities, _ = read_exports(spark, awkward)
+    job = ChurnScores(spark, home, history_before=date(2023, 1, 1))
+    model = LinearModel.load(spark, table_path(awkward, "model_weights"))
+    job.begin_with(deals, opportunities, REPORTING, model)
+    assert_matches_sql(run_with_a_crash(job, awkward, "activity"), "stream_churn_scoring", awkward)
+
+
+def deliveries(tables: str, folder: Path, table: str, *conditions) -> Iterator[str]:
+    """A copy of the tables in which one grows by a file at a time: the rows of each condition."""
+    for name in set(SCHEMAS) - {table}:
+        shutil.copy(table_path(tables, name), folder)
+    inbox, rows = Path(table_path(str(folder), table)), pq.read_table(table_path(tables, table))
+    inbox.mkdir()
+    for number, condition in enumerate(conditions):
+        assert len(rows.filter(condition)) > 0
+        pq.write_table(rows.filter(condition), inbox / f"{number}.parquet")
+        yield str(folder)
+
+
+def test_history_that_is_delivered_after_the_first_run_still_counts(spark, tables, home, tmp_path):
+    cut = pc.field("exported_at")
+    late = (cut >= datetime(2022, 10, 1)) & (cut < datetime(2023, 1, 1))
+    newest = cut >= datetime(2023, 5, 1)
+    for folder in deliveries(tables, tmp_path, "activity", ~late & ~newest, late, newest):
+        result = incremental.stream_churn_scoring(spark, folder, state=home)
+    assert_matches_sql(result, "stream_churn_scoring", tables)
+    assert sorted(path.name for path in Path(home).glob("*/ranges/*")) == ["0", "1", "2"]
+
+
+def test_upserts_go_on_from_the_night_before(spark, tables, home, tmp_path):
+    backlog = pq.read_table(table_path(tables, "deal_updates"))
+    for night, rows in enumerate([backlog[::2], backlog[1::2]]):
+        folder = tmp_path / str(night)
+        folder.mkdir()
+        shutil.copy(table_path(tables, "deals"), folder)
+        pq.write_table(rows, table_path(str(folder), "deal_updates"))
+        periods = incremental.periods_incremental_refresh(spark, str(folder), state=home)
+    expected = run_sql("periods_incremental_refresh", tables).drop_columns("change_kind")
+    assert_same_rows(periods.drop("change_kind"), expected)
+    assert_matches_sql(incremental.deal_upsert(spark, str(folder), state=home), "deal_upsert", tables)
 
 
 def test_each_content_is_loaded_once(spark, home, tmp_path, run_with_a_crash):
@@ -184,3 +223,18 @@ def test_a_refresh_redoes_only_the_accounts_that_a_deal_left_and_joined(spark, t
         updates.refresh_accounts(store, periods, REPORTING)
     assert periods.version() == 1
     assert_same_rows(periods.changed_keys(after=0, through=1), [(account_id,), ("new firm",)])
+
+
+def test_a_refresh_of_one_deal_reads_a_small_part_of_the_store(spark, home):
+    deals, backlog = (read_table(spark, data_dir("sf0.1"), it) for it in ("deals", "deal_updates"))
+    store, periods = updates.DealStore(spark, home), updates.period_table(spark, f"{home}/periods")
+    store.create(deals)
+    updates.refresh_accounts(store, periods, REPORTING)
+    update = materialize(backlog.join(periods.read(), "deal_id", "left_semi").limit(1), "update")
+
+    before = rows_read(spark)
+    store.apply(update)
+    updates.refresh_accounts(store, periods, REPORTING)
+    read = sum(rows for stage, rows in rows_read(spark).items() if stage not in before)
+    assert 0 < read < deals.count() / 5
+    assert not periods.changed_keys(after=0, through=1).isEmpty()

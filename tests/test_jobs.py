@@ -16,12 +16,15 @@ from renewcast.catalog import FEATURES
 from renewcast.jobs.ingest import exports_from_inputs
 from renewcast.jobs.locations import Inputs, Outputs
 from renewcast.jobs.prepare import prepare, read_scoring_set, read_split, screen_activity
-from renewcast.jobs.run import ResumableRun
+from renewcast.jobs.run import ResumableRun, retrain_and_report
 from renewcast.jobs.score import read_report, score
 from renewcast.model.linear import LinearModel
+from renewcast.plans.features import feature_table
+from renewcast.queries.learning import regression_assumption_review
 from renewcast.settings import ActivityRules, Grid, Penalty, Preparation, Reporting
 from renewcast.sources.csv_tables import write_csv
 from renewcast.sources.layouts import ACTIVITY, DEALS
+from renewcast.sources.storage import shared_folder
 from renewcast.sources.tables import read_table
 from tests.awkward_tables import column_sheet, write_rows
 from tests.support import REPORTING, assert_same_rows, data_dir, run_sql
@@ -93,6 +96,35 @@ def test_the_report_scores_every_open_period(spark, outputs, datasets):
     )
 
 
+def test_the_production_model_ranks_renewed_above_churned_periods(spark, folder, datasets, tmp_path):
+    outputs = Outputs.under(str(tmp_path))
+    retrain_and_report(spark, Inputs.tables_in(folder), outputs, replace(SETTINGS, test_share=0.1))
+    model = LinearModel.load(spark, outputs.model)
+    churned, renewed = (likelihoods(model, datasets[datasets.label == label]) for label in (0, 1))
+    assert len(churned) + len(renewed) >= 1000 and (renewed[:, None] > churned).mean() >= 0.65
+
+
+def test_a_run_on_the_features_that_the_review_keeps(spark, tables, tmp_path):
+    review = regression_assumption_review(spark, tables).collect()
+    kept = tuple(row.feature for row in review if not row.exclude)
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    locations = ["--tables", tables, "--out", str(tmp_path), "--as-of", "2023-06-15"]
+    cli.main(["run", *locations, "--strengths", "1", "--features", *kept])
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+    outputs = Outputs.under(str(tmp_path))
+    model = LinearModel.load(spark, outputs.model)
+    assert set(model.weights) == set(kept) != set(FEATURES)
+    unscaled = spark.read.parquet(outputs.features).filter("status IN ('active', 'expired')")
+    expected = model.predict(model.ranges.scale(unscaled)).select(*KEY, "renew_likelihood")
+    assert_same_rows(read_report(spark, outputs.report).select(*expected.columns), expected)
+
+    for chosen, action in ((kept, "reused"), (kept[1:], "stopped")):
+        settings = replace(SETTINGS, model_features=chosen)
+        run = ResumableRun(spark, Inputs.tables_in(tables), outputs, settings)
+        assert run.start(should_stop=lambda: True)[0].action == action
+
+
 def test_scoring_stops_if_a_feature_is_missing(spark, outputs, tmp_path):
     write_csv(read_scoring_set(spark, outputs.scoring_set).drop("responses"), str(tmp_path / "set"))
     with pytest.raises(ValueError, match="responses"):
@@ -168,6 +200,7 @@ def test_exports_read_the_same_from_csv_files_as_from_tables(spark, tables, tmp_
     assert_same_rows(exports.activity.drop("file_name"), usage)
     without_footers = read_table(spark, tables, "deals").dropna(subset="opportunity_id")
     assert_same_rows(exports.deals.drop("file_name", "deal_name"), without_footers.drop("deal_name"))
+    assert_same_rows(feature_table(exports, REPORTING), run_sql("feature_table", tables))
 
 
 def test_unreadable_usage_is_quarantined_or_stops_a_strict_job(spark, awkward, tmp_path):
@@ -186,6 +219,8 @@ def test_unreadable_usage_is_quarantined_or_stops_a_strict_job(spark, awkward, t
     [
         lambda: replace(SETTINGS, test_share=-0.1),
         lambda: Reporting(date(2023, 6, 15), grace_months=-1),
+        lambda: replace(SETTINGS, model_features=("responses", "shoe_size")),
+        lambda: replace(SETTINGS, model_features=()),
         lambda: Penalty(c=0),
         lambda: Grid(l1_ratios=(2,)),
         lambda: Grid(strengths=()),

@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from renewcast.catalog import MEASURES
+from renewcast.jobs.locations import Outputs
+from renewcast.jobs.prepare import store_feature_table
 from renewcast.operators.joins import lookup
 from renewcast.operators.skew import hot_keys
-from renewcast.plans.features import feature_table
+from renewcast.plans.activity import checked_activity, typed_activity
+from renewcast.plans.features import early_warning_features, feature_table
 from renewcast.queries import preparation, scoring
+from renewcast.sources.storage import materialize
 from renewcast.sources.tables import read_exports
 from tests.support import REPORTING
 
@@ -44,13 +48,42 @@ def test_opportunities_are_filtered_at_the_scan_and_never_shuffled(spark, tables
 
 
 def test_each_usage_cell_is_parsed_once(spark, tables, plan_of):
-    plan = plan_of(preparation.prepare_activity(spark, tables))
+    activity = read_exports(spark, tables).activity
     steps = ["regexp_replace(matched#", *(f"RLIKE({name}#" for name in MEASURES)]
-    assert [plan.count(step) for step in steps] == [1] * 10
+    for parse in (typed_activity, checked_activity):
+        plan = plan_of(parse(activity))
+        assert [plan.count(step) for step in steps] == [1] * 10
+
+
+def test_the_stored_feature_table_scans_the_raw_usage_once(spark, tables, tmp_path):
+    exports, scanned = read_exports(spark, tables), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    watched = exports._replace(activity=exports.activity.mapInArrow(count, exports.activity.schema))
+    store_feature_table(watched, Outputs.under(str(tmp_path)), REPORTING)
+    assert scanned.value == exports.activity.count()
 
 
 def test_scoring_with_every_model_shuffles_nothing(spark, tables, plan_of):
-    assert "Exchange" not in plan_of(scoring.predict_probability(spark, tables))
+    assert not re.search(r"\bExchange", plan_of(scoring.predict_probability(spark, tables)))
+
+
+@pytest.mark.parametrize("features", [feature_table, early_warning_features])
+def test_many_copies_of_one_deal_are_spread_over_all_tasks(spark, tables, configure, features):
+    exports = read_exports(spark, tables)
+    periods = preparation.prepare_periods(spark, tables)
+    scored = periods.join(feature_table(exports, REPORTING), "account_id", "left_semi")
+    deal = exports.deals.filter(F.col("deal_id") == scored.agg(F.min("deal_id")).first()[0]).limit(1)
+    copies = deal.withColumn("copy", F.expr("explode(sequence(1, 200000))")).drop("copy")
+    crowded = exports._replace(deals=materialize(exports.deals.union(copies), "deals"))
+    configure({**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    per_task = features(crowded, REPORTING).groupBy(F.spark_partition_id())
+    sizes = [size for _, size, _ in per_task.agg(F.count("*"), F.sum("responses")).collect()]
+    assert sum(sizes) > 200_000 and max(sizes) < 2 * sum(sizes) / 8
 
 
 def test_salting_spreads_a_hot_key_over_tasks(lopsided, configure):

@@ -92,3 +92,29 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, table):
     assert (table.version(), table.read().count()) == (0, 4)
     table.replace(1, small_table(spark, [("a", 5)], SCHEMA))
     assert (table.version(), table.read().count()) == (1, 3)
+
+
+def test_a_read_of_some_keys_follows_changes_and_removals(spark, table):
+    table.replace(1, small_table(spark, [("c", 6)], SCHEMA), small_table(spark, zip("b"), "key string"))
+    table.replace(2, small_table(spark, [("c", 7), ("d", 8)], SCHEMA))
+    wanted = small_table(spark, zip(["b", "c", "c", None, "z"]), "key string")
+    assert_same_rows(table.read(keys=wanted), [("c", 7), (None, 4)])
+    assert_same_rows(table.read(0, wanted), [("b", 3), (None, 4)])
+    assert table.read(keys=wanted.limit(0)).isEmpty()
+
+
+def test_small_changes_are_merged_without_rewriting_the_table(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    table.create(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    for version in (1, 2, 3):
+        gone = small_table(spark, [(str(10 * version),)], "key string")
+        table.replace(version, small_table(spark, [("7", version)], SCHEMA), gone)
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 19_996), (3, 1)])
+    wanted = small_table(spark, zip(["7", "10", "11"]), "key string")
+    assert_same_rows(table.read(keys=wanted), [("7", 3), ("11", 0)])
+
+    assert len(list(tmp_path.glob("snapshots/*/_folder=*"))) == 8
+    obsolete = {folder.removeprefix(f"{tmp_path}/") for folder in table.obsolete_folders(3)}
+    assert obsolete == {"changes/1", "changes/2", "merged/2"}
+    assert not any(folder in path for folder in obsolete for path in table.read().inputFiles())
