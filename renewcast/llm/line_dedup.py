@@ -15,7 +15,8 @@ from renewcast.llm import arrays
 from renewcast.llm.arrays import Batches, Ragged
 from renewcast.llm.checkpoints import checkpoint_result
 from renewcast.llm.corpus import KEY_TYPE, document_key
-from renewcast.llm.spans import merged, remove_spans, repeated_chunks
+from renewcast.llm.prefilter import maybe_among
+from renewcast.llm.spans import merged, remove_spans, repeated_chunks, shared_digests
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,9 @@ def remove_repeated_lines(
 
     def repeats() -> DataFrame:
         chunks = _chunks(docs, chunking, min_lines).withColumn("digest", _digest(F.col("content")))
-        spans = F.collect_set(F.struct("start", "end"))
-        return repeated_chunks(chunks).groupBy("key").agg(spans.alias("marks"))
+        shared = shared_digests(chunks)
+        repeated = repeated_chunks(maybe_among(chunks, shared, "digest"), shared)
+        return repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("marks"))
 
     marks = checkpoint_result(docs.sparkSession, "repeated-lines", repeats)
     return remove_spans(docs, marks, lambda _, own: merged((it["start"], it["end"]) for it in own))

@@ -17,14 +17,18 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _REWRITTEN = pa.struct({"text": pa.binary(), "removed": _SPANS, "removed_chars": pa.int64()})
 
 
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
+def shared_digests(chunks: DataFrame) -> DataFrame:
+    """A stored table of each ``digest`` that several chunks have, with their ``count``."""
+    return checkpoint(chunks.groupBy("digest").count().filter("count > 1"), "shared-digests")
+
+
+def repeated_chunks(chunks: DataFrame, shared: DataFrame) -> DataFrame:
     """The chunks whose ``content`` stands earlier in the corpus, with that ``first`` place.
 
     A chunk has the ``key`` of its document, ``start`` and ``end``, and a 64-bit ``digest`` of its
-    content. Digests are counted first, so that only chunks that share one are compared.
+    content. Only chunks with one of the :func:`shared_digests` are compared.
     """
     place = F.struct("key", "start", "end")
-    shared = checkpoint(chunks.groupBy("digest").count().filter("count > 1"), "shared-digests")
     candidates = join_counted(chunks, shared, "digest", place)
     candidates = checkpoint(candidates.drop("count"), "candidate-chunks")
 

@@ -21,7 +21,7 @@ from renewcast.llm.arrays import Batches, Ragged
 from renewcast.llm.checkpoints import checkpoint, checkpoint_result
 from renewcast.llm.corpus import KEY_TYPE, document_key, text_bytes
 from renewcast.llm.salting import join_counted
-from renewcast.llm.spans import Span, merged, remove_spans, repeated_chunks
+from renewcast.llm.spans import Span, merged, remove_spans, repeated_chunks, shared_digests
 
 # One random 16-bit value per byte. Each step shifts the hash by one bit, so it spans 16 bytes.
 GEAR = arrays.mix(np.arange(256)).astype(np.uint16)
@@ -82,7 +82,8 @@ def remove_repeated_substrings(
     """
 
     def run_edges() -> DataFrame:
-        return _run_edges(repeated_chunks(checkpoint(_chunks(docs, chunking), "chunks")), chunking)
+        chunks = checkpoint(_chunks(docs, chunking), "chunks")
+        return _run_edges(repeated_chunks(chunks, shared_digests(chunks)), chunking)
 
     def edges_in_context() -> DataFrame:
         return _with_contexts(checkpoint_result(docs.sparkSession, "run-edges", run_edges), docs)
