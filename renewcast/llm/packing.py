@@ -20,11 +20,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from renewcast.functions.text import map_values
 from renewcast.llm.checkpoints import checkpoint, checkpoint_result
 from renewcast.llm.tokens import ID_TYPE, Vocabulary, token_chunks
-from renewcast.operators.ordered import position, scan_large_groups
+from renewcast.operators.ordered import RunningSum, position, scan_large_groups
 
 _PLACEMENT = pa.struct(dict.fromkeys(("chunk_id", "skip", "length", "offset"), pa.int64()))
 _WINDOWS = pa.schema(
-    {"capacity": pa.int64(), "cost": pa.int64(), "draw": pa.int64(), "pieces": pa.list_(_PLACEMENT)}
+    dict.fromkeys(("shard", "capacity", "cost", "draw"), pa.int64())
+    | {"pieces": pa.list_(_PLACEMENT)}
 )
 
 
@@ -94,7 +95,10 @@ class Tiers:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary = Vocabulary(), tiers: Tiers = Tiers()
+    docs: DataFrame,
+    vocabulary: Vocabulary = Vocabulary(),
+    tiers: Tiers = Tiers(),
+    order: Column | None = None,
 ) -> DataFrame:
     """Tokenize and pack a corpus. Every id of every document lies in exactly one piece.
 
@@ -102,18 +106,29 @@ def pack_documents(
     little-endian unsigned 32-bit integers, ``doc_tokens``, ``sequence_id``, ``offset`` in that
     sequence, the sequence's ``capacity`` with padding, and its ``step``.
 
+    Given an ``order`` of the documents, such as their position in a mix, neighbours are packed
+    together and each tier's steps follow that order, shard by shard. Without one, steps are
+    balanced over the whole corpus.
+
     A null or empty text is just the end id, and a long one takes as many windows as it needs.
     Every row is packed as a document, also if it is repeated or its id is null. Ties between
     equal lengths are broken by a hash of the content. Other columns are ignored, and an empty
     table gives no rows.
     """
-    chunks = token_chunks(docs, vocabulary, tiers.longest).withColumns(
+    ordered = docs.select("doc_id", "text", (F.lit(0) if order is None else order).alias("order"))
+    chunks = token_chunks(ordered, vocabulary, tiers.longest).withColumns(
         {"chunk_id": F.monotonically_increasing_id(), "draw": F.xxhash64("doc_id", "start", "ids")}
     )
     chunks = checkpoint(chunks, "tokens")
 
     def plan() -> DataFrame:
-        windows = _windows(chunks.select("chunk_id", "draw", "length"), tiers)
+        keys = ["order", "draw", "chunk_id"]
+        remainders = RunningSum((F.col("length") < tiers.longest).cast("int"))
+        placed = scan_large_groups(chunks.select(*keys, "length"), [], keys, place=remainders)
+        shard = F.expr(f"(place - 1) div {tiers.shard_items}")
+        windows = _windows(placed.withColumn("shard", shard).drop("order"), tiers)
+        if order is None:
+            windows = windows.withColumn("shard", F.lit(0))
         numbered = _with_steps(checkpoint(windows, "windows"), tiers)
         return numbered.select(F.inline("pieces"), "sequence_id", "capacity", "step")
 
@@ -152,22 +167,21 @@ def _windows(chunks: DataFrame, tiers: Tiers) -> DataFrame:
                 for piece, offset in zip(pieces, offsets)
             ]
             cost = sum(piece.length**2 for piece in pieces)
-            windows.append((capacity, cost, items["draw"][pieces[0].item] ^ pieces[0].skip, placed))
+            draw = items["draw"][pieces[0].item] ^ pieces[0].skip
+            windows.append((items["shard"][0], capacity, cost, draw, placed))
         return pa.Table.from_struct_array(pa.array(windows, pa.struct(_WINDOWS)))
 
     length, zero = F.col("length"), F.lit(0).cast("bigint")
     remainders = chunks.filter(length < tiers.longest)
-    placed = scan_large_groups(remainders, [], ["draw", "chunk_id"], place=position())
-    shards = placed.withColumn("shard", F.expr(f"(place - 1) div {tiers.shard_items}"))
-    packed = shards.groupBy("shard").applyInArrow(pack_shard, from_arrow_schema(_WINDOWS))
+    packed = remainders.groupBy("shard").applyInArrow(pack_shard, from_arrow_schema(_WINDOWS))
 
     whole = F.struct("chunk_id", zero.alias("skip"), "length", zero.alias("offset"))
     full = chunks.filter(length == tiers.longest)
-    return packed.union(full.select(length, length * length, "draw", F.array(whole)))
+    return packed.union(full.select("shard", length, length * length, "draw", F.array(whole)))
 
 
 def _with_steps(windows: DataFrame, tiers: Tiers) -> DataFrame:
-    """Number the windows by size and cost, and group neighbours of one size into steps."""
+    """Number the windows by size, shard and cost, and group neighbours of one size into steps."""
     found = dict(windows.groupBy("capacity").count().collect())
     counts = [found.get(size, 0) for size in tiers.sizes]
     steps = [-(-count * size // tiers.step_tokens) for count, size in zip(counts, tiers.sizes)]
@@ -175,7 +189,9 @@ def _with_steps(windows: DataFrame, tiers: Tiers) -> DataFrame:
     def in_shorter_tiers(numbers: list[int]) -> Column:
         return map_values(F.col("capacity"), dict(zip(tiers.sizes, accumulate(numbers, initial=0))))
 
-    order = ["cost", "draw", F.col("pieces")[0]["chunk_id"]]
+    # Costs rise and fall in turn, so that a step across two shards is balanced too.
+    cost = F.when(F.col("shard") % 2 == 0, F.col("cost")).otherwise(-F.col("cost"))
+    order = ["shard", cost, "draw", F.col("pieces")[0]["chunk_id"]]
     ranked = scan_large_groups(windows, ["capacity"], order, rank=position())
     step = F.expr(f"(rank - 1) * capacity div {tiers.step_tokens}")
     return ranked.withColumns(

@@ -110,10 +110,11 @@ class WordEncoder:
 def token_chunks(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> DataFrame:
     """Each document's ids and then the end id, cut into rows of ``max_tokens`` and a remainder.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which are little-endian
-    unsigned 32-bit integers.
+    In place of ``text``, returns ``start``, ``length``, ``doc_tokens`` and ``ids``, which are
+    little-endian unsigned 32-bit integers.
     """
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition())
+    carried = docs.drop("text").schema
 
     def encode(batches: Batches) -> Batches:
         # Spark already gives every core a task.
@@ -127,7 +128,7 @@ def token_chunks(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
             lengths = np.minimum(sizes[row] - chunk * max_tokens, max_tokens)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(row),
+                    **{name: batch[name].take(row) for name in carried.names},
                     "start": chunk * max_tokens,
                     "length": lengths,
                     "doc_tokens": sizes[row],
@@ -135,6 +136,5 @@ def token_chunks(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return texts.mapInArrow(encode, schema)
+    schema = f"{carried.toDDL()}, start bigint, length bigint, doc_tokens bigint, ids binary"
+    return docs.withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, schema)

@@ -87,3 +87,11 @@ def test_every_row_is_packed_whatever_its_id_and_partition(spark, ids_of):
     assert Counter(one) == Counter(other)
     found = Counter((it.doc_id, int(id_)) for it in one for id_ in np.frombuffer(it.ids, ID_TYPE))
     assert found == Counter((doc_id, id_) for doc_id, text in ODD_ROWS for id_ in ids_of(text))
+
+
+def test_steps_follow_a_given_order_shard_by_shard(spark):
+    docs = corpus(spark, [(no, prose(no, 100 + no % 70)) for no in range(400)])
+    packed = pack_documents(docs, tiers=Tiers(shard_items=100), order=-docs.doc_id)
+    longest = packed.filter("capacity = 1024").orderBy("step", "sequence_id").collect()
+    hundreds = [piece.doc_id // 100 for piece in longest]
+    assert hundreds == sorted(hundreds, reverse=True) and set(hundreds) == {0, 1, 2, 3}

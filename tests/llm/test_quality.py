@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from renewcast.llm import queries
 from renewcast.llm.corpus import read_corpus_table
