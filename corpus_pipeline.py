@@ -44,14 +44,20 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that have a place in a mix that evens out the sources."""
+    """Keep the documents that have a place in a mix that evens out the sources, in its order."""
     placed = mix_sources(wrap(docs, F.col("doc_id"), F.col("source")), balanced_mixture(docs))
-    return unwrap(placed.filter("position IS NOT NULL"))
+    return unwrap(placed.filter("position IS NOT NULL").orderBy("position"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces, with ids, in sequences and steps."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize the documents and return their pieces, with ids, in sequences and steps that follow
+    the order in which the documents were stored."""
+    stored = F.struct(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return pack_documents(docs, order=stored).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES: list[tuple[str, Stage]] = [
