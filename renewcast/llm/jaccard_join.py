@@ -25,6 +25,7 @@ from renewcast.llm.checkpoints import checkpoint, checkpoint_result
 from renewcast.llm.components import connected_components
 from renewcast.llm.corpus import document_key, unwrap, wrap
 from renewcast.llm.parity import BANDS_ABOVE, Signatures, Similarity
+from renewcast.llm.prefilter import maybe_among
 from renewcast.llm.salting import join_counted
 from renewcast.llm.screening import screened_sets
 
@@ -131,7 +132,7 @@ class _Join:
 
         is_centre, blocks = F.col("node") == F.col("centre"), F.col("blocks")
         tiles = F.when(is_centre, _up_to(blocks)).otherwise(F.array(_block_among(blocks)))
-        links = self._links(members.withColumn("root", F.col("node")), tiles)
+        links = self._links(members.withColumn("root", F.col("node")), self.sets, tiles)
         components = connected_components(links)
 
         crowds = _with_roots(members.filter(blocks > 1).select("hub", "node"), components)
@@ -141,8 +142,9 @@ class _Join:
         divided = checkpoint(divided.filter("is_divided"), "divided-neighbourhoods")
         if divided.isEmpty():
             return components
-        unsettled = join_counted(crowds, divided, "hub", "node")
-        more = self._remaining_links(self.sets.join(unsettled, "node", "left_semi"), components)
+        unsettled = join_counted(members.select("hub", "node"), divided, "hub", "node")
+        sets = maybe_among(self.sets, unsettled, "node").join(unsettled, "node", "left_semi")
+        more = self._remaining_links(checkpoint(sets, "unsettled-sets"), components)
         return components if more.isEmpty() else connected_components(components.union(more))
 
     def _remaining_links(self, sets: DataFrame, components: DataFrame) -> DataFrame:
@@ -182,14 +184,14 @@ class _Join:
             _up_to(F.when(is_main, outer).otherwise(outer + inner)),
             lambda other: F.greatest(own, other) * outer + F.least(own, other),
         )
-        return self._links(join_counted(members.drop("count"), groups, "hub", "node"), tiles)
+        return self._links(join_counted(members.drop("count"), groups, "hub", "node"), sets, tiles)
 
     def _blocks(self, chosen: Column) -> Column:
         """How many blocks the chosen members of a neighbourhood need."""
         load = F.sum(F.when(chosen, F.col("size") + _SET_OVERHEAD))
         return F.least(F.ceil(load / self.block_shingles), F.count_if(chosen))
 
-    def _links(self, members: DataFrame, tiles: Column) -> DataFrame:
+    def _links(self, members: DataFrame, sets: DataFrame, tiles: Column) -> DataFrame:
         """Send each member's set to its ``tiles``, and link the classes within each tile."""
         similarity = self.similarity
 
@@ -206,7 +208,7 @@ class _Join:
                 yield pa.record_batch({"one": ends[:, 0], "other": ends[:, 1]})
 
         sent = members.select("hub", "node", "root", F.explode(tiles).alias("tile"))
-        gathered = sent.join(self.sets, "node").repartition("hub", "tile").groupBy("hub", "tile")
+        gathered = sent.join(sets, "node").repartition("hub", "tile").groupBy("hub", "tile")
         gathered = gathered.agg(F.collect_list(F.struct("root", "shingles")).alias("members"))
         return checkpoint(gathered.mapInArrow(compare, "one bigint, other bigint"), "links")
 

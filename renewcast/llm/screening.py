@@ -47,7 +47,7 @@ def _private_segments(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tag and band, how many of its segments no other row has."""
     text_size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(texts.sparkSession)
-    buckets = max(2 * partitions, math.ceil(text_size / _TEXT_BYTES_PER_BUCKET))
+    buckets = max(partitions, math.ceil(text_size / _TEXT_BYTES_PER_BUCKET))
 
     def by_segment(batches: Batches) -> Batches:
         segments, tags = [], []
@@ -78,9 +78,11 @@ def _private_segments(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table([owners, *private], ["tag", "private_0", "private_1"])
 
     return (
-        texts.mapInArrow(by_segment, "bucket bigint, segments binary, tags binary")
+        texts.mapInArrow(by_segment, "bucket int, segments binary, tags binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(by_owner, "bucket bigint, tags binary")
+        .applyInArrow(by_owner, "bucket int, tags binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(count, "tag bigint, private_0 bigint, private_1 bigint")
     )
@@ -105,7 +107,7 @@ def _deal(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     bounds = np.append(firsts, len(order))
     cells = {name: Ragged(values[order], bounds).to_binary() for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[firsts]], **cells})
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32), **cells})
 
 
 def _unpack(cells: pa.ChunkedArray, dtype) -> np.ndarray:
