@@ -46,15 +46,14 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def rows_read(spark: SparkSession) -> dict[int, int]:
-    """How many rows each of the session's recent stages has read from files."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_filter = spark._jvm.java.util.ArrayList()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(no_filter, False, False, no_quantiles, no_filter)
-    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-    return {stage.stageId(): stage.inputRecords() for stage in listed}
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and return how many rows its scans read before any filter."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
 
 def run_sql(name: str, folder: str) -> pa.Table:

@@ -23,6 +23,7 @@ from renewcast.settings import Reporting
 from renewcast.sources.layouts import ACTIVITY
 from renewcast.sources.storage import materialize
 from renewcast.sources.tables import SCHEMAS, read_exports, read_table, table_path
+from renewcast.sources.versioned import VersionedTable
 from renewcast.streaming.accounts import AccountStatus
 from renewcast.streaming.base import stream_table
 from renewcast.streaming.files import ActivityFileLoader
@@ -36,7 +37,7 @@ from tests.support import (
     assert_same_rows,
     data_dir,
     rows_of,
-    rows_read,
+    rows_scanned,
     run_sql,
 )
 from tests.test_export_files import delivered, read_with_python
@@ -225,16 +226,21 @@ def test_a_refresh_redoes_only_the_accounts_that_a_deal_left_and_joined(spark, t
     assert_same_rows(periods.changed_keys(after=0, through=1), [(account_id,), ("new firm",)])
 
 
-def test_a_refresh_of_one_deal_reads_a_small_part_of_the_store(spark, home):
+def test_a_refresh_of_one_deal_reads_a_small_part_of_the_store(spark, home, monkeypatch):
     deals, backlog = (read_table(spark, data_dir("sf0.1"), it) for it in ("deals", "deal_updates"))
     store, periods = updates.DealStore(spark, home), updates.period_table(spark, f"{home}/periods")
     store.create(deals)
     updates.refresh_accounts(store, periods, REPORTING)
     update = materialize(backlog.join(periods.read(), "deal_id", "left_semi").limit(1), "update")
 
-    before = rows_read(spark)
+    reads, read = [], VersionedTable.read
+
+    def noted_read(*args, **options):
+        reads.append(read(*args, **options))
+        return reads[-1]
+
+    monkeypatch.setattr(VersionedTable, "read", noted_read)
     store.apply(update)
     updates.refresh_accounts(store, periods, REPORTING)
-    read = sum(rows for stage, rows in rows_read(spark).items() if stage not in before)
-    assert 0 < read < deals.count() / 5
+    assert 0 < sum(map(rows_scanned, reads)) < deals.count() / 10
     assert not periods.changed_keys(after=0, through=1).isEmpty()
