@@ -1,8 +1,9 @@
 """Turning documents into token ids with a ``tokenizers`` file."""
 
 import os
+import re
+import struct
 from dataclasses import dataclass
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ ID_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 4 << 20
 _CACHE_BYTES = 96 << 20
 _CACHE_ENTRY_BYTES = 128
-_WORDS_PER_CALL = 2048
+
+# The Latin, Greek and Cyrillic letters, on which all versions of Unicode in use agree.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -48,6 +51,32 @@ class Vocabulary:
         return tokenizer.to_str()
 
 
+class _IdsByWord(dict):
+    """Encodes a word the first time that it is asked for.
+
+    A run of letters needs no splitting, so it goes straight to the tokenizer's merges, which takes
+    less than half the time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, byte_level: bool):
+        self.held_bytes = 0
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        self._is_plain = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch
+        self._spelling = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+            for letter in (f" {_PLAIN_LETTERS}" if byte_level else "")
+        }
+
+    def __missing__(self, word: str) -> bytes:
+        if self._spelling and self._is_plain(word):
+            ids = [token.id for token in self._merge(word.translate(self._spelling))]
+        else:
+            ids = self._encode(word, add_special_tokens=False).ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self.held_bytes += _CACHE_ENTRY_BYTES + 2 * len(packed)
+        return packed
+
+
 class WordEncoder:
     """Gives the ids that a tokenizer gives for whole texts, but encodes each word only once.
 
@@ -66,15 +95,17 @@ class WordEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
         )
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _IdsByWord(tokenizer, self._splits_words)
 
     def encode(self, column: pa.Array) -> Ragged:
         """The ids of each text."""
+        if self._known.held_bytes > _CACHE_BYTES:
+            self._known = _IdsByWord(self._tokenizer, self._splits_words)
         texts = Ragged.of(column)
         cuts = self._cuts(texts, column)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        distinct = self._look_up(words.dictionary.cast(pa.string()).to_numpy(False).tolist())
+        spelt = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        distinct = list(map(self._known.__getitem__, spelt))
         ids = Ragged.of(pa.array(distinct, pa.large_binary()).take(words.indices), ID_TYPE)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, texts.bounds)])
 
@@ -93,19 +124,6 @@ class WordEncoder:
                     cut[texts.bounds[row] + 1 : texts.bounds[row + 1]] = False
         return np.flatnonzero(cut)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        for new in batched([word for word in words if word not in known], _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            bounds = arrays.bounds_of(np.fromiter(map(len, lists), np.int64))
-            ids = Ragged(np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds)
-            known.update(zip(new, ids.to_binary().to_numpy(False)))
-            self._known_bytes += _CACHE_ENTRY_BYTES * len(new) + 2 * ids.values.nbytes
-        return list(map(known.__getitem__, words))
-
 
 def token_chunks(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> DataFrame:
     """Each document's ids and then the end id, cut into rows of ``max_tokens`` and a remainder.
