@@ -1,28 +1,28 @@
 """Turning documents into token ids with a ``tokenizers`` file."""
 
+import json
 import os
-import re
-import struct
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from renewcast.llm import arrays
 from renewcast.llm.arrays import Batches, Ragged
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 128
+_SLICE_BYTES = 8 << 20
+_WORDS_PER_CALL = 1024
 
-# The Latin, Greek and Cyrillic letters, on which all versions of Unicode in use agree.
-_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+# A short run of Latin, Greek or Cyrillic letters, on which all versions of Unicode in use agree.
+_PLAIN_WORD = r"\A ?[^\P{L}\x{500}-\x{10FFFF}]{1,64}\z"
 
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -51,68 +51,72 @@ class Vocabulary:
         return tokenizer.to_str()
 
 
-class _IdsByWord(dict):
-    """Encodes a word the first time that it is asked for.
-
-    A run of letters needs no splitting, so it goes straight to the tokenizer's merges, which takes
-    less than half the time.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, byte_level: bool):
-        self.held_bytes = 0
-        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
-        self._is_plain = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch
-        self._spelling = {
-            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
-            for letter in (f" {_PLAIN_LETTERS}" if byte_level else "")
-        }
-
-    def __missing__(self, word: str) -> bytes:
-        if self._spelling and self._is_plain(word):
-            ids = [token.id for token in self._merge(word.translate(self._spelling))]
-        else:
-            ids = self._encode(word, add_special_tokens=False).ids
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        self.held_bytes += _CACHE_ENTRY_BYTES + 2 * len(packed)
-        return packed
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, for a plain byte-level BPE whose ids follow its merges."""
+    described = json.loads(definition)
+    model, splitter = described["model"], described["pre_tokenizer"] or {}
+    byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if described["normalizer"] or not byte_level.items() <= splitter.items():
+        return None
+    if model["type"] != "BPE" or any(map(model.get, extras)):
+        return None
+    # Printable bytes are spelt as themselves, and the others as the characters from 256 up.
+    printable = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+    others = enumerate(sorted(set(range(256)) - set(printable)), 256)
+    byte_of = {chr(code): byte for code, byte in (*zip(printable, printable), *others)}
+    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if not byte_of.keys() <= ids.keys() or merged != sorted(set(merged), key=ids.get):
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in (*byte_of, *merged)}
 
 
 class WordEncoder:
-    """Gives the ids that a tokenizer gives for whole texts, but encodes each word only once.
+    """Gives the ids that a tokenizer gives for whole texts, but encodes a batch's words only once.
 
     A byte-level tokenizer never merges across the places where its pattern splits a text, so the
-    text can be cut there beforehand. Other tokenizers, and texts that spell out a special token,
-    are encoded whole.
+    text can be cut there beforehand. Plain words need no more splitting, and tiktoken applies the
+    same merges to them several times faster. Without such :func:`merge_ranks`, and where a text
+    spells out a special token, texts are encoded whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        splitter = tokenizer.pre_tokenizer
-        self._splits_words = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
+        self._merges = ranks and Encoding(
+            "words", pat_str="[^\n]+|\n", mergeable_ranks=ranks, special_tokens={}
         )
-        self._known = _IdsByWord(tokenizer, self._splits_words)
 
     def encode(self, column: pa.Array) -> Ragged:
         """The ids of each text."""
-        if self._known.held_bytes > _CACHE_BYTES:
-            self._known = _IdsByWord(self._tokenizer, self._splits_words)
         texts = Ragged.of(column)
         cuts = self._cuts(texts, column)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        spelt = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        distinct = list(map(self._known.__getitem__, spelt))
-        ids = Ragged.of(pa.array(distinct, pa.large_binary()).take(words.indices), ID_TYPE)
+        distinct = self._encode_words(words.dictionary.cast(pa.string()))
+        ids = Ragged.of(distinct.take(words.indices), ID_TYPE)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, texts.bounds)])
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not self._merges:
+            return self._encode_each(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lines = "\n".join([*words.filter(is_plain).to_numpy(zero_copy_only=False), ""])
+        ids = self._merges.encode_to_numpy(lines)
+        ends_word = ids == self._merges.encode_single_token("\n")
+        plain = Ragged(ids, np.append(0, np.flatnonzero(ends_word) + 1)).filter(~ends_word)
+        both = pa.concat_arrays([self._encode_each(words.filter(~is_plain)), plain.to_binary()])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        calls = batched(texts.to_pylist(), _WORDS_PER_CALL)
+        encoded = (self._tokenizer.encode_batch_fast(it, add_special_tokens=False) for it in calls)
+        packed = [np.array(text.ids, ID_TYPE).tobytes() for call in encoded for text in call]
+        return pa.array(packed, pa.binary())
+
     def _cuts(self, texts: Ragged, column: pa.Array) -> np.ndarray:
         data, cut = texts.values, np.zeros(len(texts.values) + 1, bool)
         cut[texts.bounds] = True
-        if self._splits_words:
+        if self._merges:
             letter = arrays.is_between(data | 0x20, "a", "z")
             last_space = arrays.is_space(data[:-1]) & _STARTS_VISIBLE.take(data[1:]) & ~cut[1:-1]
             # A blank belongs to the word after it; other white space stands alone.
@@ -131,7 +135,8 @@ def token_chunks(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     In place of ``text``, returns ``start``, ``length``, ``doc_tokens`` and ``ids``, which are
     little-endian unsigned 32-bit integers.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition())
+    definition = vocabulary.definition()
+    shared = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
     carried = docs.drop("text").schema
 
     def encode(batches: Batches) -> Batches:
@@ -139,7 +144,7 @@ def token_chunks(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for batch in arrays.small_batches(batches, "text", _SLICE_BYTES):
-            encoder = encoder or WordEncoder(definition.value)
+            encoder = encoder or WordEncoder(*shared.value)
             ids = encoder.encode(batch["text"])
             ended, sizes = np.insert(ids.values, ids.bounds[1:], vocabulary.end_id), ids.sizes + 1
             row, chunk = arrays.enumerate_rows(-(-sizes // max_tokens))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from renewcast.llm.packing import Tiers, assemble_sequences, pack_documents
-from renewcast.llm.tokens import ID_TYPE, Vocabulary, WordEncoder
+from renewcast.llm.tokens import ID_TYPE, Vocabulary, WordEncoder, merge_ranks
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, corpus, prose, supplied_rows
 
 FRAGMENTS = [*"ab Z'sté9.!\n\t\r\x0b\x1c\x85\xa0 　漢😀«…́", "  ", "'ll", "<|endoftext|>"]
@@ -28,7 +28,10 @@ def ids_of():
 def test_encoding_by_words_gives_the_ids_of_whole_texts(file):
     draw, definition = random.Random(0), Vocabulary(file).definition()
     texts = [*ODD_TEXTS, *("".join(draw.choices(FRAGMENTS, k=no % 14)) for no in range(20_000))]
-    found = WordEncoder(definition).encode(pa.array(texts))
+    ranks = merge_ranks(definition)
+    assert bool(ranks) == file.startswith("byte_bpe")
+    texts += [token.decode(errors="ignore") for token in ranks or ()]
+    found = WordEncoder(definition, ranks).encode(pa.array(texts))
     encode = Tokenizer.from_str(definition).encode
     for row, text in enumerate(texts):
         assert found[row].tolist() == encode(text or "", add_special_tokens=False).ids, repr(text)
