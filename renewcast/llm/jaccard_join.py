@@ -26,7 +26,7 @@ from renewcast.llm.components import connected_components
 from renewcast.llm.corpus import document_key, unwrap, wrap
 from renewcast.llm.parity import BANDS_ABOVE, Signatures, Similarity
 from renewcast.llm.prefilter import maybe_among
-from renewcast.llm.salting import join_counted
+from renewcast.llm.salting import Salts, join_counted
 from renewcast.llm.screening import screened_sets
 
 BLOCK_SHINGLES = 1 << 18
@@ -34,6 +34,8 @@ BLOCK_SHINGLES = 1 << 18
 # Counting so many shingles more for each set bounds the number of small sets in a block.
 _SET_OVERHEAD = 1024
 
+_Signer = Callable[[Ragged], Iterable[Signatures]]
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -119,7 +121,7 @@ class _Join:
     def components(self) -> DataFrame:
         """The ``root`` of each ``node`` that is not its own."""
         similarity = self.similarity
-        members = _neighbourhoods(
+        members = _stored_neighbourhoods(
             self.sets, lambda sets: (similarity.signatures(sets, above) for above in BANDS_ABOVE)
         )
         groups = members.groupBy("hub").agg(
@@ -155,7 +157,7 @@ class _Join:
             may_lack = batch.sizes * (whole - shared) // whole
             return [Signatures(batch, np.arange(len(batch)), may_lack + 1)]
 
-        members = _neighbourhoods(sets, single_bits)
+        members = _stored_neighbourhoods(sets, single_bits)
         groups = members.groupBy("hub").agg(
             F.count("*").alias("count"), F.min("size").alias("least")
         )
@@ -207,8 +209,12 @@ class _Join:
                 ends = np.array(found, np.int64).reshape(-1, 2)
                 yield pa.record_batch({"one": ends[:, 0], "other": ends[:, 1]})
 
+        # A centre is sent to every block, so its copies are made by several tasks. The planner
+        # cannot foresee how many tiles there are, and must not broadcast them.
         sent = members.select("hub", "node", "root", F.explode(tiles).alias("tile"))
-        gathered = sent.join(sets, "node").repartition("hub", "tile").groupBy("hub", "tile")
+        salts = Salts.plan(sent.groupBy("node").count(), "node", "count")
+        copies = salts.join(sent, maybe_among(sets, members, "node"), "tile", strategy="merge")
+        gathered = copies.repartition("hub", "tile").groupBy("hub", "tile")
         gathered = gathered.agg(F.collect_list(F.struct("root", "shingles")).alias("members"))
         return checkpoint(gathered.mapInArrow(compare, "one bigint, other bigint"), "links")
 
@@ -221,7 +227,11 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("hub", "node"), blocks)
 
 
-def _neighbourhoods(sets: DataFrame, sign: Callable[[Ragged], Iterable[Signatures]]) -> DataFrame:
+def _stored_neighbourhoods(sets: DataFrame, sign: _Signer) -> DataFrame:
+    return checkpoint_result(sets.sparkSession, "members", lambda: _neighbourhoods(sets, sign))
+
+
+def _neighbourhoods(sets: DataFrame, sign: _Signer) -> DataFrame:
     """Join sets on the rarest of their signatures, without listing pairs.
 
     All signatures whose smallest node is the same form one neighbourhood, named by that ``hub``.
@@ -262,5 +272,4 @@ def _neighbourhoods(sets: DataFrame, sign: Callable[[Ragged], Iterable[Signature
         }
     )
     members = ranked.filter("offered - reach < needed").groupBy("hub", "node", "size")
-    members = members.agg(F.min("private").alias("private"), F.max("reach").alias("reach"))
-    return checkpoint(members, "members")
+    return members.agg(F.min("private").alias("private"), F.max("reach").alias("reach"))

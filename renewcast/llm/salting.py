@@ -47,11 +47,14 @@ class Salts:
         salts = F.coalesce(F.sequence(F.lit(1), "_ways"), F.array(F.lit(0)))
         return self._with_ways(rows).withColumn("salt", F.explode(salts)).drop("_ways")
 
-    def join(self, rows: DataFrame, facts: DataFrame, spread_by: Column | str) -> DataFrame:
-        """Inner join of ``rows`` to a table with one row per key."""
-        if not self.ways:
-            return rows.join(facts, self.key)
-        return self.deal(rows, spread_by).join(self.repeat(facts), [self.key, "salt"]).drop("salt")
+    def join(
+        self, rows: DataFrame, facts: DataFrame, spread_by: Column | str, strategy: str = ""
+    ) -> DataFrame:
+        """Inner join of ``rows`` to a table with one row per key, by a hinted ``strategy``."""
+        keys = [self.key]
+        if self.ways:
+            rows, facts, keys = self.deal(rows, spread_by), self.repeat(facts), [self.key, "salt"]
+        return rows.join(facts.hint(strategy) if strategy else facts, keys).drop("salt")
 
     def _with_ways(self, rows: DataFrame) -> DataFrame:
         hot = small_table(rows.sparkSession, self.ways.items(), "_hash bigint, _ways int")
