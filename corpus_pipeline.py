@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. Nulls, ties, repeated rows and
-empty tables are treated as each stage's operator in ``renewcast.llm`` describes.
+tables. All but the last return the columns that they were given, whatever their names. Texts of any
+length are used whole, any column may hold nulls, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable
@@ -24,14 +24,15 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules, which null and empty texts never do."""
+    """Keep the documents that pass the quality rules, which null and empty texts never do. A value
+    exactly at a threshold passes, and repeated rows get the same verdict."""
     model = train_quality_model(docs, quality_labels(spark, sf_dir))
     return unwrap(apply_quality_rules(wrap(docs, F.col("text")), model).filter("kept"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated blocks of lines and recount ``n_chars``. A document that loses all its words
-    goes; one that had none stays as it is."""
+    goes; one that had none stays as it is. Repeated rows count as one and get the same result."""
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = remove_repeated_lines(docs.select(others, "doc_id", "text"))
     left = cleaned.filter((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S"))
@@ -39,19 +40,22 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates; ties go by a hash
+    of the text. A null or empty text is in no group, and a repeated row stays once."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that have a place in a mix that evens out the sources, in its order."""
+    """Keep the documents that have a place in a mix that evens out the sources, in its order. Null
+    sources are pooled with the tiny ones, and repeated rows are separate documents."""
     placed = mix_sources(wrap(docs, F.col("doc_id"), F.col("source")), balanced_mixture(docs))
     return unwrap(placed.filter("position IS NOT NULL").orderBy("position"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and return their pieces, with ids, in sequences and steps that follow
-    the order in which the documents were stored."""
+    the order in which the documents were stored. Every row is packed, repeated or not, and a null
+    or empty text is just the end id."""
     stored = F.struct(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
