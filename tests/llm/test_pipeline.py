@@ -43,3 +43,4 @@ def test_stages_return_their_columns_for_odd_rows_and_for_none(spark, tables):
             result = stage(spark, docs, tables)
             assert result.dtypes == docs.dtypes
             assert all(row[-4:] == ("mine",) * 4 for row in result.collect())
+        assert corpus_pipeline.pack(spark, docs, tables).filter("start = 0").count() == docs.count()
