@@ -58,12 +58,14 @@ def mark_exact_duplicates(
     def sorted_parts() -> DataFrame:
         probe = sortable(docs.sample(_PROBE_SHARE, seed=0)).groupBy("range_key")
         sizes = checkpoint(probe.agg((F.count("*") / _PROBE_SHARE).alias("size")), "group-sizes")
-        salted = Salts.plan(sizes, "range_key", "size").deal(sortable(docs), "doc_id")
+        salts = Salts.plan(sizes, "range_key", "size")
+        # Spark would not see that ranges with a constant salt suit the windows, and shuffle again.
+        ranges = ["range_key", "salt"] if salts.ways else ["range_key"]
         stands_for_part = F.col("kept") & (F.col("salt") > 0)
-        runs = _equal_runs(salted, ["range_key", "salt"], preferred).withColumns(
+        runs = _equal_runs(salts.deal(sortable(docs), "doc_id"), ranges, preferred).withColumns(
             {"sha256": F.sha2("content", 256), "content": F.when(stands_for_part, F.col("content"))}
         )
-        return _with_run_totals(runs, ["range_key", "salt"], F.lit(1))
+        return _with_run_totals(runs, ranges, F.lit(1))
 
     runs = checkpoint_result(docs.sparkSession, "sorted-runs", sorted_parts)
     merged = _merge_parts(runs.filter("salt > 0"), preferred)

@@ -1,5 +1,6 @@
 """Exact copies against grouping in Python and in SQL."""
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -44,3 +45,15 @@ def test_large_groups_are_merged_by_their_bytes_even_if_all_range_keys_collide(s
 def test_another_normalisation(spark):
     result = mark_exact_duplicates(corpus(spark, CASES), normalised=F.trim("text"))
     assert {row.doc_id: row.keep_id for row in result.collect() if not row.kept} == {3: 1}
+
+
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_the_texts_are_shuffled_once_by_range_and_never_reach_python(spark, monkeypatch, capsys, copies):
+    def explained(_spark, _label, build):
+        (rows := build()).explain()
+        return rows
+
+    monkeypatch.setattr(exact_dedup, "checkpoint_result", explained)
+    mark_exact_duplicates(corpus(spark, [*CASES, *enumerate(["copy"] * copies)]))
+    plan = capsys.readouterr().out
+    assert re.findall(r"\bExchange (\w+)", plan) == ["rangepartitioning"] and "Python" not in plan
