@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from renewcast.catalog import FEATURES, NUMERIC_COLUMNS
+from renewcast.jobs.audit import audit_warnings
 from renewcast.jobs.evaluate import evaluate
 from renewcast.jobs.locations import Inputs, Outputs
 from renewcast.jobs.prepare import prepare
@@ -74,6 +75,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{outcome.stage}: {outcome.action}, {outcome.stored_rows} rows")
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = _preparation(args)
+    outcomes = audit_warnings(spark, _inputs(args), args.out, settings, args.issued, _grid(args))
+    calls = ["prediction", "later_status", "came_true"]
+    outcomes.groupBy(calls).count().orderBy(calls).show(truncate=False)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.conf.set(AS_OF_SETTING, args.as_of.isoformat())
     options = {"state": args.state} if "state" in args else {}
@@ -134,6 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     scoring = command("score", _score, "write the churn report", out)
     scoring.add_argument("--model", help="a table of weights to use instead of the trained model")
     command("evaluate", _evaluate, "store and show the hold-out confusion matrix", out)
+    audit = command("audit", _audit, "see which past warnings came true", out, preparation, grid)
+    audit.add_argument(
+        "--issued", required=True, type=date.fromisoformat, help="the earlier reporting date"
+    )
 
     reading = argparse.ArgumentParser(add_help=False, parents=[dated])
     reading.add_argument("--tables", required=True, help="folder of the input tables")

@@ -39,6 +39,7 @@ class Outputs:
     report: str
     confusion_matrix: str
     stage_records: str
+    audits: str
 
     @classmethod
     def under(cls, folder: str) -> Self:

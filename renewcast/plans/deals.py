@@ -46,6 +46,14 @@ def _is_waitlisted() -> Column:
     return F.col("activated").isNull() & contains_any_case(F.col("deal_name"), "waitlist")
 
 
+def deals_begun_by(deals: DataFrame, moment: Column) -> DataFrame:
+    """The raw deals whose cleaning gives just the clean deals activated by ``moment``.
+
+    The waitlist rows stay although they have no date, so that they still reject their ids.
+    """
+    return deals.filter(_is_waitlisted() | (read_date(F.col("activated")) <= moment))
+
+
 def _hot(deals: DataFrame, key: str) -> Column | None:
     """The hot deal ids or accounts; one scan finds both."""
     by_deal, by_account = hot_keys_of_each(deals, ("deal_id",), ("account_id",))

@@ -61,7 +61,8 @@ class Preparation:
     """Everything that decides what the preparation job stores.
 
     Attributes:
-        model_features: The numeric columns of the feature table that the model learns from.
+        model_features: The numeric columns of the feature table that the model learns from. They
+            are put in the table's order, so that the order given changes nothing.
         multi_line_csv: Cells of CSV inputs may hold line breaks. Each file is then one task.
     """
 
@@ -78,6 +79,8 @@ class Preparation:
             raise ValueError(f"The feature table has no numeric columns {unknown}")
         if not 0 < len(self.model_features) == len(set(self.model_features)):
             raise ValueError("Choose at least one feature, and none twice")
+        in_order = tuple(sorted(self.model_features, key=NUMERIC_COLUMNS.index))
+        object.__setattr__(self, "model_features", in_order)
 
 
 @dataclass(frozen=True)

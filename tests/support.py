@@ -11,6 +11,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from renewcast.jobs.locations import Outputs
+from renewcast.model.linear import LinearModel
+from renewcast.plans.periods import with_known_outcome
 from renewcast.queries import sql
 from renewcast.settings import Reporting
 
@@ -56,6 +59,15 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
 
+def ranking_power(spark: SparkSession, outputs: Outputs) -> float:
+    """How often a run's model scores one of its renewed periods above one of its churned ones."""
+    model = LinearModel.load(spark, outputs.model)
+    known = model.ranges.scale(with_known_outcome(spark.read.parquet(outputs.features)))
+    scored = known.select("label", model.score().alias("score")).toPandas()
+    churned, renewed = (scored.score[scored.label == label].to_numpy() for label in (0, 1))
+    return (renewed[:, None] > churned).mean()
+
+
 def run_sql(name: str, folder: str) -> pa.Table:
     """The result of a query's DuckDB statement over the tables in a folder."""
     return run_statement(sql.statement(name), folder)
