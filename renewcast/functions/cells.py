@@ -6,6 +6,7 @@ cells of a row, and the JVM does not compile a method of more than 8,000 bytes.
 """
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _SLASH_DATE = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + "(?: (?:0?[1-9]|1[0-2]):[0-5][0
 _DECORATION = ", %$"
 _GAP = f"[{_DECORATION}]*+"
 _NUMBER = rf"{_GAP}-?(?:{_GAP}[0-9]){{1,15}}+(?:{_GAP}\.(?:{_GAP}[0-9])++)?+{_GAP}"
+# The common case of the above, which is far quicker to match.
+_PLAIN_NUMBER = r"[0-9]{1,15}+(?:\.[0-9]++)?+"
 
 _LEADING_COUNT = r"\A([0-9]{1,3})(?:\.0)?(?: |\z)"
 
@@ -50,8 +53,9 @@ def read_number(cell: Column) -> Column:
     """Read a signed decimal number, ignoring commas, spaces, ``%`` and ``$``."""
     # Most usage cells are a single digit. Sparing them the pattern halves the cost of a scan.
     is_digit = (F.octet_length(cell) == 1) & F.lit(string.digits).contains(cell)
-    bare = F.translate(cell, _DECORATION, "")
-    return F.when(is_digit, cell.cast("int")).when(matches(cell, _NUMBER), bare.cast("double"))
+    is_number = matches(cell, f"{_PLAIN_NUMBER}|{_NUMBER}")
+    bare = reduce(F.replace, map(F.lit, _DECORATION), cell)
+    return F.when(is_digit, cell.cast("int")).when(is_number, bare.cast("double"))
 
 
 def read_stripped_number(cell: Column) -> Column:

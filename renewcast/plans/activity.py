@@ -40,11 +40,13 @@ def _first_bad_column() -> Column:
 def checked_activity(activity: DataFrame, rules: ActivityRules = ActivityRules()) -> DataFrame:
     """All usage rows, typed. A null measure becomes 0 and a null date stays null.
 
-    An unreadable row names its first ``bad_column``, and keeps its cells as they were in ``raw``.
+    An unreadable row names its first ``bad_column``, and keeps its cells as text in ``raw``. That
+    is an array and not a struct, so that a readable row stores one null and not one per column.
     """
     bad, typed = _first_bad_column(), ("matched", *MEASURES)
     marked = _with_typed_cells(activity, rules).withColumn("bad_column", bad)
-    raw = f"if(bad_column IS NULL, null, struct({', '.join(activity.columns)})) AS raw"
+    texts = ", ".join(f"string({name})" for name in activity.columns)
+    raw = f"if(bad_column IS NULL, null, array({texts})) AS raw"
     cells = (f"typed_{name} AS {name}" if name in typed else name for name in activity.columns)
     return marked.selectExpr(*cells, "bad_column", raw)
 
@@ -64,9 +66,10 @@ def split_activity(
     """From one scan: the typed ``columns`` of the readable rows, and the raw unreadable rows."""
     checked = checked_activity(activity, rules).selectExpr(*columns, "bad_column", "raw")
     stored = materialize(checked, "usage")
+    cells = (f"CAST(raw[{no}] AS {kind}) {name}" for no, (name, kind) in enumerate(activity.dtypes))
     return (
         stored.filter("bad_column IS NULL").selectExpr(*columns),
-        stored.filter("bad_column IS NOT NULL").select("raw.*", "bad_column"),
+        stored.filter("bad_column IS NOT NULL").selectExpr(*cells, "bad_column"),
     )
 
 
