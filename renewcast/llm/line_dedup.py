@@ -1,14 +1,13 @@
 """Removing blocks of lines that repeat across a corpus, such as footers and copied sections.
 
-A hash rolls over the hashes of a text's lines, and a chunk ends wherever it is the lowest in its
-surroundings. A block therefore falls into the same chunks whatever lines were added before it.
+A hash rolls over the hashes of a text's lines, and every value of it is counted over the corpus.
+A text is cut where a run of repeated windows begins and ends, so a block goes from its first line
+to its last, whatever lines stand around it.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.llm import arrays
@@ -19,48 +18,13 @@ from renewcast.llm.prefilter import maybe_among
 from renewcast.llm.spans import merged, remove_spans, repeated_chunks, shared_digests
 
 
-@dataclass(frozen=True)
-class LineChunking:
-    """The hash spans ``window`` lines, and chunks average ``2 * radius + 1`` lines.
-
-    Blank lines do not count: they belong to the line before them.
-    """
-
-    window: int = 2
-    radius: int = 1
-
-    def __post_init__(self):
-        if min(self.window, self.radius) < 1:
-            raise ValueError("The window and the radius must be at least 1")
-
-    def chunks(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets in the batch at which chunks begin and end, and the lines in each.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """Remove each block of ``min_lines`` or more lines that also stands earlier in the corpus.
 
-        Every text must end with a line feed.
-        """
-        ends = np.flatnonzero(texts.values == ord("\n")) + 1
-        starts = np.concatenate([[0], ends[:-1]])
-        starts = starts[np.logical_or.reduceat(~arrays.is_space(texts.values), starts)]
-        first_lines = np.searchsorted(starts, texts.bounds)
-        ends = ends[np.searchsorted(ends, starts, side="right")]
-        lines = arrays.hash_spans(texts.values, starts, ends)
-
-        rolling = arrays.ngram_hashes(Ragged(lines, np.array([0, len(lines)])), self.window)
-        found = arrays.local_minima(rolling.values, self.radius) + 1
-        after = self.radius + max(self.window - 1, 1)
-        found = arrays.within_rows(found, first_lines, self.radius + 1, after)
-        cuts = np.sort(np.concatenate([starts[found], texts.bounds]))
-        return cuts, np.diff(np.searchsorted(starts, cuts))
-
-
-def remove_repeated_lines(
-    docs: DataFrame, chunking: LineChunking = LineChunking(), min_lines: int = 2
-) -> DataFrame:
-    """Remove each chunk of ``min_lines`` or more lines from all but its first place in the corpus.
-
-    Digests only find the candidates; a chunk goes if its bytes equal those of an earlier one, by
-    ``doc_id`` and then by offset. A missing line feed at the end of a text makes no difference. A
-    single line that recurs among different neighbours is no chunk, and stays.
+    Digests only find the candidates; a block goes if its bytes equal those of one that ends before
+    it, by ``doc_id`` and then by offset. A missing line feed at the end of a text makes no
+    difference. A single line that recurs among different neighbours is no block, and stays. Blank
+    lines do not count: they stay or go with the line before them, or else with a text's first line.
 
     Returns every row with its new ``text``, and ``removed`` and ``removed_chars`` as in
     :func:`renewcast.llm.spans.remove_spans`. Null and blank texts stay as they are, and texts of
@@ -68,39 +32,80 @@ def remove_repeated_lines(
     count as one document and all get its result. Other columns pass through unless a result has
     their name, and an empty table stays empty.
     """
+    width = max(min_lines, 1)
 
     def repeats() -> DataFrame:
-        chunks = _chunks(docs, chunking, min_lines).withColumn("digest", _digest(F.col("content")))
-        shared = shared_digests(chunks)
-        repeated = repeated_chunks(maybe_among(chunks, shared, "digest"), shared)
+        shared = shared_digests(_digests(docs, width))
+        repeated = repeated_chunks(maybe_among(_windows(docs, width), shared, "digest"), shared)
+        # In a run of equal lines a window can overlap its own first place, which must stay whole.
+        repeated = repeated.filter("first.key != key OR first.end <= start")
         return repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("marks"))
 
     marks = checkpoint_result(docs.sparkSession, "repeated-lines", repeats)
     return remove_spans(docs, marks, lambda _, own: merged((it["start"], it["end"]) for it in own))
 
 
-def _digest(content: Column) -> Column:
-    return F.xxhash64(content)
+def line_windows(texts: Ragged, width: int) -> dict[str, np.ndarray | pa.Array]:
+    """The ``row``, ``digest`` and ``content`` of every run of ``width`` lines in a batch.
 
+    The range from ``start`` to ``end`` in its text also holds the blank lines that go with it.
+    Every text must end with a line feed.
+    """
+    starts, ends = _line_spans(texts)
+    rolling = _rolling_hashes(texts, starts, ends, width)
+    row, place = arrays.enumerate_rows(rolling.sizes)
+    first, offset = starts.bounds[row] + place, texts.bounds[row]
+    following = np.append(starts.values, len(texts.values))[first + width]
+    data = texts.values.tobytes()
+    spans = zip(starts.values[first].tolist(), ends[first + width - 1].tolist())
+    return {
+        "row": row,
+        "start": np.where(place > 0, starts.values[first] - offset, 0),
+        "end": np.minimum(following, texts.bounds[row + 1]) - offset,
+        "digest": rolling.values.view(np.int64),
+        "content": pa.array([data[start:end] for start, end in spans], pa.binary()),
+    }
+
+
+def _line_spans(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Where the lines that are not blank start, by text, and where they end."""
+    ends = np.flatnonzero(texts.values == ord("\n")) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    solid = np.logical_or.reduceat(~arrays.is_space(texts.values), starts)
+    return Ragged(starts[solid], np.searchsorted(starts[solid], texts.bounds)), ends[solid]
+
+
+def _rolling_hashes(texts: Ragged, starts: Ragged, ends: np.ndarray, width: int) -> Ragged:
+    lines = arrays.hash_spans(texts.values, starts.values, ends)
+    return arrays.ngram_hashes(Ragged(lines, starts.bounds), width)
+
+
+def _ended_texts(docs: DataFrame) -> DataFrame:
+    text = F.col("text")
+    ended = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
+    return docs.filter(text != "").select(document_key(), ended.cast("binary").alias("text"))
 
-def _chunks(docs: DataFrame, chunking: LineChunking, min_lines: int) -> DataFrame:
-    """Each chunk's byte range and content, which always ends with a line feed."""
 
-    def cut(batches: Batches) -> Batches:
+def _digests(docs: DataFrame, width: int) -> DataFrame:
+    """Each window's digest, which is all that counting needs."""
+
+    def roll(batches: Batches) -> Batches:
         for batch in arrays.small_batches(batches, "text"):
             texts = Ragged.of(batch["text"])
-            cuts, lines = chunking.chunks(texts)
-            row = np.searchsorted(texts.bounds, cuts[:-1], side="right") - 1
-            chunks = {
-                "key": batch["key"].take(row),
-                "start": cuts[:-1] - texts.bounds[row],
-                "end": cuts[1:] - texts.bounds[row],
-                "content": Ragged(texts.values, cuts).to_binary(),
-            }
-            yield pa.record_batch(chunks).filter(lines >= max(min_lines, 1))
+            rolling = _rolling_hashes(texts, *_line_spans(texts), width)
+            yield pa.record_batch({"digest": rolling.values.view(np.int64)})
 
-    text = F.col("text")
-    ended = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
-    keyed = docs.filter(text != "").select(document_key(), ended.cast("binary").alias("text"))
-    columns = "start bigint, end bigint, content binary"
-    return keyed.mapInArrow(cut, f"key {KEY_TYPE}, {columns}")
+    return _ended_texts(docs).select("text").mapInArrow(roll, "digest bigint")
+
+
+def _windows(docs: DataFrame, width: int) -> DataFrame:
+    """Each window's byte range, digest and content, which always ends with a line feed."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in arrays.small_batches(batches, "text"):
+            windows = line_windows(Ragged.of(batch["text"]), width)
+            keys = batch["key"].take(windows.pop("row"))
+            yield pa.record_batch({"key": keys, **windows})
+
+    columns = "start bigint, end bigint, digest bigint, content binary"
+    return _ended_texts(docs).mapInArrow(cut, f"key {KEY_TYPE}, {columns}")

@@ -1,14 +1,17 @@
 """Removing repeated passages and repeated blocks of lines."""
 
+import random
+import re
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from renewcast.llm import line_dedup
 from renewcast.llm.arrays import Ragged
-from renewcast.llm.line_dedup import LineChunking, remove_repeated_lines
+from renewcast.llm.line_dedup import line_windows, remove_repeated_lines
 from renewcast.llm.substring_dedup import GEAR, Chunking, gear_hashes, remove_repeated_substrings
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, corpus, prose, supplied_rows, words_of
 
@@ -20,8 +23,7 @@ def byte_chunks(*texts: str | None) -> list[bytes]:
 
 def line_chunks(*texts: str) -> list[str]:
     batch = Ragged.of(pa.array([text.removesuffix("\n") + "\n" for text in texts]))
-    cuts, _ = LineChunking().chunks(batch)
-    return [batch.values[start:end].tobytes().decode() for start, end in pairwise(cuts)]
+    return [content.decode() for content in line_windows(batch, 2)["content"].to_pylist()]
 
 
 def without(text: str, spans) -> str:
@@ -87,25 +89,50 @@ def test_substrings_of_odd_rows_go_only_where_a_text_repeats_itself(spark):
 def test_line_chunks_have_several_lines_and_resist_shifts():
     text = prose(4, 3000, 6)
     chunks = line_chunks(text)
-    assert "".join(chunks) == text + "\n" and min(chunk.count("\n") for chunk in chunks) == 2
-    assert len(set(chunks) - set(line_chunks(f"a new line\n{text}"))) <= 2
+    assert chunks == [f"{one}\n{two}\n" for one, two in pairwise(text.split("\n"))]
+    assert chunks == line_chunks(f"a new line\n{text}")[1:]
     others = [text for text in ODD_TEXTS if text]
     assert line_chunks(*others) == [chunk for other in others for chunk in line_chunks(other)]
 
 
-def expected_lines(rows: list[tuple]) -> dict[int, str | None]:
-    seen, texts = set(), {}
+def expected_lines(rows: list[tuple], min_lines: int = 2) -> dict[int, str | None]:
+    firsts, texts = {}, {}
     for doc_id, text in sorted(rows):
-        spans, start = [], 0
-        for chunk in line_chunks(text) if text else ():
-            if chunk in seen and sum(bool(words_of(line)) for line in chunk.split("\n")) > 1:
-                spans.append((start, min(start + len(chunk), len(text))))
-            seen.add(chunk)
-            start += len(chunk)
-        texts[doc_id] = text and without(text, spans)
+        lines = re.findall(r".*\n|.+", text or "")
+        solid = [no for no, line in enumerate(lines) if words_of(line)]
+        edges, gone = [0, *solid[1:], len(lines)], set()
+        for at, (first, last) in enumerate(zip(solid, solid[min_lines - 1 :])):
+            block = "".join(lines[first : last + 1]).removesuffix("\n")
+            if firsts.setdefault(block, (doc_id, last)) < (doc_id, first):
+                gone.update(range(edges[at], edges[at + min_lines]))
+        texts[doc_id] = text and "".join(line for no, line in enumerate(lines) if no not in gone)
     return texts
 
 
+def test_blocks_of_lines_go_whole_among_different_neighbours(spark):
+    rows, expected = [], {}
+    for no in range(180):
+        size = (1, 2, 3, 4, 5, 20)[no % 6]
+        before, after = prose(no, 5 + no % 23, 5), prose(500 + no, 5 + no % 19, 5)
+        text = f"{before}\n{prose(1000 + no % 60, 5 * size, 5)}\n{after}"
+        rows.append((no, text))
+        expected[no] = f"{before}\n{after}" if no >= 60 and size > 1 else text
+    cleaned = remove_repeated_lines(corpus(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in cleaned} == expected == expected_lines(rows)
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_overlapping_blocks_and_blank_lines_against_one_pass_in_python(spark, min_lines):
+    draw, lines = random.Random(0), ["", " \r", *"abcdefghijklmnopqré"]
+    rows = [(no, "\n".join(draw.choices(lines, k=no % 12))) for no in range(200)]
+    rows += [(200, "x\n" * 3), (201, "y\n" * 9)]
+    cleaned = remove_repeated_lines(corpus(spark, rows), min_lines=min_lines).collect()
+    texts = {row.doc_id: row.text for row in cleaned}
+    assert texts == expected_lines(rows, min_lines)
+    assert (texts[200], texts[201]) == ("x\n" * 3, "y\n" * min_lines)
+    assert all(row.text == without(rows[row.doc_id][1], row.removed) for row in cleaned)
+
+
 def test_repeated_line_chunks_against_one_pass_in_python(spark, tables):
     footer = prose(5, 100, 5)
     planted = [(5000 + no, f"{prose(no + 200, no % 30, 4)}\n{footer}") for no in range(200)]
@@ -118,7 +145,11 @@ def test_repeated_line_chunks_against_one_pass_in_python(spark, tables):
 
 
 def test_line_chunks_with_equal_digests_but_other_bytes_stay(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_digest", lambda content: F.length(content) % 2)
+    def colliding(hashed):
+        return lambda *args: hashed(*args).withColumn("digest", F.pmod("digest", F.lit(2)))
+
+    for name in ("_digests", "_windows"):
+        monkeypatch.setattr(line_dedup, name, colliding(getattr(line_dedup, name)))
     rows = [(no, prose(no % 20, 60, 5)) for no in range(30)]
     cleaned = remove_repeated_lines(corpus(spark, rows)).collect()
     assert {row.doc_id: row.text for row in cleaned} == dict(rows) | dict.fromkeys(range(20, 30), "")
