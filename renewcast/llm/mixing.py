@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.llm.corpus import unwrap, wrap
-from renewcast.operators.ordered import position, scan_slices
+from renewcast.operators.ordered import GroupTotal, Step, position, scan_slices
 from renewcast.session import shuffle_partitions
 from renewcast.sources.storage import small_table
 
@@ -32,15 +32,20 @@ class Mixture:
     """Target weights as whole numbers, such as ``{"web": 7, "books": 3}``.
 
     All sources that are not named, and rows without one, are pooled and have the share ``others``.
+    With a ``quota``, up to so many documents of each pooled source are spread evenly over the pool,
+    and its further ones are left over. The bound of one block holds for the pool as a whole.
     """
 
     shares: Mapping[str, int]
     others: int = 0
+    quota: int | None = None
 
     def __post_init__(self):
         shares = [self.others, *self.shares.values()]
         if min(shares) < 0 or not 0 < sum(shares) <= MAX_CYCLE:
             raise ValueError(f"Shares must not be negative, and must add up to 1 to {MAX_CYCLE}")
+        if self.quota is not None and self.quota < 1:
+            raise ValueError("The quota must be at least 1")
 
     @property
     def streams(self) -> list[int]:
@@ -57,21 +62,33 @@ def balanced_mixture(
 
     Small sources are used up, and the large ones share the rest equally. Sources with less than a
     block, or a ten-thousandth of the corpus, are pooled, so that at most 10,000 are ever named.
+    Each is still levelled on its own, and the pool has the sum of their shares. Rows without a
+    source count as one pooled source.
     """
     total = docs.count()
-    sizes = docs.filter(F.col("source").isNotNull()).groupBy("source").count()
-    named = dict(sorted(sizes.filter(F.col("count") >= max(block_size, total / 10_000)).collect()))
-    supply = [size // block_size for size in (total - sum(named.values()), *named.values())]
+    sizes = docs.groupBy("source").agg(F.count("*").alias("size"))
+    name = F.when(F.col("size") >= max(block_size, total / 10_000), F.col("source"))
+    # Pooled sources are collected by size, and n rows allow fewer than sqrt(2 n) different sizes.
+    groups = sizes.groupBy(name.alias("name"), "size").count().collect()
+    named = dict(sorted((source, size) for source, size, _ in groups if source is not None))
+    pooled = {size: sources for source, size, sources in groups if source is None}
+
+    def supply(level: int) -> list[int]:
+        quota = level * block_size
+        pool = sum(min(size, quota) * sources for size, sources in pooled.items())
+        return [pool // block_size, *(min(size, quota) // block_size for size in named.values())]
 
     def used(level: int) -> int:
-        return sum(min(blocks, level) for blocks in supply)
+        return sum(supply(level))
 
-    level = bisect_left(range(max(supply)), coverage * sum(supply), key=used)
+    level = bisect_left(range(total), coverage * used(total), key=used)
     if not level:
         return Mixture({}, others=1)
     length = max(used(level), MAX_CYCLE)
-    others, *shares = (min(blocks, level) * MAX_CYCLE // length for blocks in supply)
-    return Mixture(dict(zip(named, shares)), others)
+    others, *shares = (blocks * MAX_CYCLE // length for blocks in supply(level))
+    # If all pooled sources are above the level, the pool lasts until the smallest one runs out.
+    quota = max(level * block_size, min(pooled)) if sum(pooled.values()) > 1 else None
+    return Mixture(dict(zip(named, shares)), others, quota)
 
 
 def pfair_cycle(shares: Sequence[int]) -> list[list[int]]:
@@ -114,6 +131,11 @@ def mix_sources(
     rows = rows.join(F.broadcast(names), "source", "left").fillna(0, "stream")
 
     sizes = dict(rows.groupBy("stream").count().collect())
+    if mixture.quota and 0 in sizes:
+        pool = rows.filter("stream = 0")
+        offered = F.sum(F.least("count", F.lit(mixture.quota)))
+        sizes[0] = pool.groupBy("source").count().agg(offered).first()[0]
+        rows = rows.filter("stream > 0").unionByName(_interleaved(pool, mixture.quota, seed))
     shares = [share * (stream in sizes) for stream, share in enumerate(mixture.streams)]
     slots, cycle = pfair_cycle(shares), sum(shares)
     turns = small_table(
@@ -129,9 +151,7 @@ def mix_sources(
         cycles, turn = divmod(block, shares[stream])
         return (cycles * cycle + slots[stream][turn]) * block_size + offset
 
-    # The leading bits of the draw cut even the largest source into slices for all tasks.
-    slice_no = F.shiftright("draw", 62 - shuffle_partitions(spark).bit_length())
-    ranked = scan_slices(rows, ["stream"], ["draw"], slice_no, rank=position())
+    ranked = _ranked(rows, "stream")
     placed = (
         ranked.withColumn("block", F.expr(f"(rank - 1) div {block_size}"))
         .join(F.broadcast(weights), "stream", "left")
@@ -149,3 +169,23 @@ def mix_sources(
         slot=slot,
         position=F.when(place < min(map(first_gap, active), default=0), place),
     )
+
+
+def _ranked(rows: DataFrame, group: str, **steps: Step) -> DataFrame:
+    """The rows with their ``rank`` by ``draw`` in their group, from 1, and any further steps."""
+    # The leading bits of the draw cut even the largest source into slices for all tasks.
+    slice_no = F.shiftright("draw", 62 - shuffle_partitions(rows.sparkSession).bit_length())
+    return scan_slices(rows, [group], ["draw"], slice_no, rank=position(), **steps)
+
+
+def _interleaved(pool: DataFrame, quota: int, seed: int) -> DataFrame:
+    """Space each source's draws evenly: below 0 up to its quota, and from 0 up beyond it."""
+    rank, size = F.col("rank"), F.col("size")
+    # Sources of equal size would otherwise all have their turns at the same draws.
+    phase = (F.xxhash64(F.lit(seed), F.col("source").isNull(), "source") / 2.0**64) + 0.5
+    turn = rank - 1 + phase
+    time = F.when(rank <= quota, turn / F.least(size, F.lit(quota)) - 1).otherwise(
+        (turn - quota) / (size - quota)
+    )
+    ranked = _ranked(pool, "source", size=GroupTotal(F.lit(1)))
+    return ranked.withColumn("draw", F.floor(time * 2.0**63)).drop("rank", "size")

@@ -51,6 +51,32 @@ def test_balanced_weights_cut_the_large_source_and_use_up_the_small_ones(spark):
     assert 690 <= seen["hot"] <= 710 and (seen["a"], seen["b"], seen["lone"]) == (400, 200, 1)
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_a_long_tail_is_used_up_and_the_hot_source_is_cut(spark, hot):
+    tail = {f"site{no}": 5 for no in range(8000)}
+    docs = sourced(spark, {hot: 20_000, **tail})
+    rows = in_order(mix_sources(docs, balanced_mixture(docs)))
+    assert Counter(row.source for row in rows) == {hot: 8000, **tail}
+    for count in (12_000, 24_000, 36_000):
+        seen = Counter(row.source for row in rows[:count])
+        assert all(abs(seen[name] - 5 * count / len(rows)) < 2 for name in tail)
+
+
+def test_pooled_sources_are_levelled_one_by_one(spark):
+    sizes = {f"site{no}": 9 if no % 2 else 2 for no in range(20_000)}
+    docs = sourced(spark, sizes)
+    mixture = balanced_mixture(docs, 0.5)
+    mixed = mix_sources(docs, mixture)
+    seen = Counter(row.source for row in in_order(mixed))
+    assert not mixture.shares and seen == {name: min(size, 4) for name, size in sizes.items()}
+    assert_same_rows(mix_sources(docs.repartition(5), mixture), mixed)
+
+
+def test_pooled_sources_of_equal_size_are_all_used_up(spark):
+    docs = sourced(spark, {f"site{no}": 5 for no in range(10_001)})
+    assert len(in_order(mix_sources(docs, balanced_mixture(docs, 0.5)))) == 50_005
+
+
 def test_null_ids_and_repeated_rows_get_places_of_their_own(spark):
     docs = small_table(spark, [(None, None), (1, "a"), (1, "a")], "doc_id bigint, source string")
     assert len(in_order(mix_sources(docs, balanced_mixture(docs)))) == 3
