@@ -107,6 +107,21 @@ def test_a_file_without_line_breaks_in_its_cells_can_be_split(spark, configure,
     assert records.select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_only_a_file_with_line_breaks_in_its_cells_is_one_task(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    plain = "Deal Name\r\n" + "".join(f'"a, ""{no}"""\r\n' for no in range(900))
+    endings = {"plain.csv": "", "note.csv": '"two\nlines"\r\n', "blanks.csv": "  \r\n"}
+    contents = {name: (plain + ending).encode() for name, ending in endings.items()}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    records = export_folders.read_records_at(spark, f"{tmp_path}/*.csv", DEALS)
+    named = records.withColumn("file_name", F.substring_index("file_name", "/", -1))
+    assert_same_rows(csv_text.accepted(named), named_records(contents, DEALS))
+    pieces = named.select("file_name", F.spark_partition_id()).distinct()
+    tasks = dict(pieces.groupBy("file_name").count().collect())
+    assert tasks["plain.csv"] > 5 and tasks["note.csv"] == 1
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_stray_quotes_lose_no_record_and_long_records_are_rejected(spark, tmp_path, multi_line):
     names = [f'screen {no}"' if no in (100, 900) else f"deal {no}" for no in range(1000)]
