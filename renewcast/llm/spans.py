@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from renewcast.llm.checkpoints import checkpoint
 from renewcast.llm.corpus import document_key, unwrap, wrap
 from renewcast.llm.salting import join_counted
+from renewcast.operators.columns import with_computed_once
 
 Span = tuple[int, int]
 
@@ -57,10 +58,12 @@ def remove_spans(
         return pa.array(cut, _REWRITTEN)
 
     joined = wrap(docs, document_key()).join(marks.hint("shuffle_hash"), "key", "left")
-    text = F.col("row.text")
-    result = rewrite(F.when(F.col("marks").isNotNull(), text.cast("binary")), "marks")
+    text, result = F.col("row.text"), F.col("rewritten")
+    rewritten = rewrite(F.when(F.col("marks").isNotNull(), text.cast("binary")), "marks")
+    # A filter on the result would else rewrite each text again, in a second Python worker for
+    # every task. Executors keep those workers, and their memory, through all later stages.
     return unwrap(
-        joined,
+        with_computed_once(joined, {"rewritten": rewritten}),
         text=F.coalesce(result["text"].cast("string"), text),
         removed=F.coalesce(result["removed"], F.array()),
         removed_chars=F.coalesce(result["removed_chars"], F.lit(0)),

@@ -44,3 +44,12 @@ def test_stages_return_their_columns_for_odd_rows_and_for_none(spark, tables):
             assert result.dtypes == docs.dtypes
             assert all(row[-4:] == ("mine",) * 4 for row in result.collect())
         assert corpus_pipeline.pack(spark, docs, tables).filter("start = 0").count() == docs.count()
+
+
+def test_line_dedup_needs_one_python_worker_for_each_task(spark, tables, capsys):
+    rows = [(no, "first line\nsecond line\n", None, None, None) for no in range(3)]
+    docs = small_table(spark, rows, SCHEMAS["documents"])
+    kept = corpus_pipeline.dedup_lines(spark, docs, tables)
+    kept.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    assert_same_rows(kept.select("doc_id", "text"), [rows[0][:2]])
