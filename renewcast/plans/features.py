@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from renewcast.catalog import MEASURES, PERIOD_COLUMNS, PERIOD_KEY, SALES_COLUMNS, TERM_COLUMNS
 from renewcast.functions.dates import midnight, plus_days
 from renewcast.operators.columns import union_by_name
-from renewcast.plans.activity import usage_moments, with_means
+from renewcast.plans.activity import usage_events, with_means
 from renewcast.plans.opportunities import category_counts, usable_attempts
 from renewcast.plans.periods import TIMELINE, membership_periods
 from renewcast.settings import FeatureRules, Reporting
@@ -25,7 +25,7 @@ def sales_moments(opportunities: DataFrame) -> DataFrame:
 
 
 def _usage_moments(activity: DataFrame, rules: FeatureRules) -> DataFrame:
-    moments = usage_moments(activity, rules.activity).dropna(subset=["account_id", "at"])
+    moments = usage_events(activity, rules.activity).dropna(subset=["account_id", "at"])
     return moments.selectExpr("account_id", "at", f"struct(n_rows, {', '.join(MEASURES)}) AS usage")
 
 
