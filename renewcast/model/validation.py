@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from renewcast.operators.scaling import Ranges
 from renewcast.operators.splitting import TEST, TRAIN, train_test_split
 from renewcast.operators.undersampling import centroid_undersample
 from renewcast.plans.periods import with_known_outcome
+from renewcast.session import concurrently
 from renewcast.settings import Penalty, Reporting
 from renewcast.sources.storage import materialize, small_table
 
@@ -44,12 +46,16 @@ def split_first_evaluation(
 def compare_feature_sets(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Held-out ``accuracy`` and ``auc`` of a model for each named feature table.
 
-    Tables that hold the same periods are split alike, so that only their features differ.
+    Tables that hold the same periods are split alike, so that only their features differ. Each is
+    read twice, so they should be stored.
     """
-    held_out = union_by_name(
-        split_first_evaluation(features).withColumn("feature_set", F.lit(name))
-        for name, features in tables.items()
-    ).filter(F.col("split") == TEST)
+
+    def evaluate(name: str) -> DataFrame:
+        return split_first_evaluation(tables[name]).withColumn("feature_set", F.lit(name))
+
+    spark = next(iter(tables.values())).sparkSession
+    evaluated = concurrently(spark, *(partial(evaluate, name) for name in tables))
+    held_out = union_by_name(evaluated).filter(F.col("split") == TEST)
     right = (F.col("prediction") == F.col("label")).cast("int")
     pointwise = held_out.groupBy("feature_set").agg(
         F.count("*").alias("test_rows"), F.avg(right).alias("accuracy")

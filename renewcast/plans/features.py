@@ -9,12 +9,16 @@ from pyspark.sql.types import StructType
 from renewcast.catalog import MEASURES, PERIOD_COLUMNS, PERIOD_KEY, SALES_COLUMNS, TERM_COLUMNS
 from renewcast.functions.dates import midnight, plus_days
 from renewcast.operators.columns import union_by_name
-from renewcast.plans.activity import usage_events, with_means
+from renewcast.plans.activity import USAGE_COLUMNS, typed_activity, usage_events, with_means
 from renewcast.plans.opportunities import category_counts, usable_attempts
 from renewcast.plans.periods import TIMELINE, membership_periods
+from renewcast.session import concurrently
 from renewcast.settings import FeatureRules, Reporting
+from renewcast.sources.storage import materialize
 from renewcast.sources.tables import Exports
 
+LEAD_DAYS = 90
+
 
 def sales_moments(opportunities: DataFrame) -> DataFrame:
     """The closed, dated attempts per account and time ``at``, counted in the struct ``sales``."""
@@ -108,19 +112,49 @@ def feature_table(
 
 
 def early_warning_features(
-    exports: Exports, reporting: Reporting, lead_days: int = 90
+    exports: Exports, reporting: Reporting, lead_days: int = LEAD_DAYS
 ) -> DataFrame:
     """Features of all periods from the events before ``cutoff_ts``, which lies ``lead_days`` before
     a period's end, so that the sale that renews a period cannot give its outcome away."""
+    periods = membership_periods(exports.deals, reporting)
+    sales = sales_moments(exports.opportunities)
+    return _early_features(periods, sales, exports.activity, reporting, lead_days)
+
+
+def _early_features(
+    periods: DataFrame, sales: DataFrame, activity: DataFrame, reporting: Reporting, lead_days: int
+) -> DataFrame:
     cutoff = F.least(plus_days(F.col("end_ts"), -lead_days), midnight(reporting.as_of))
-    shortened = membership_periods(exports.deals, reporting).withColumns(
-        {"full_end_ts": F.col("end_ts"), "end_ts": cutoff}
-    )
     totals = _numeric_totals(
-        shortened,
+        periods.withColumns({"full_end_ts": F.col("end_ts"), "end_ts": cutoff}),
         [*PERIOD_KEY, "start_ts", "full_end_ts AS end_ts", "status", "end_ts AS cutoff_ts"],
-        sales_moments(exports.opportunities),
-        exports.activity,
+        sales,
+        activity,
         FeatureRules(include_end=False, term_as_flag=True),
     )
     return with_means(totals).drop("n_rows")
+
+
+def whole_and_early_features(
+    exports: Exports, reporting: Reporting, lead_days: int = LEAD_DAYS
+) -> list[DataFrame]:
+    """The :func:`feature_table`, and the :func:`early_warning_features` of the same periods.
+
+    Both are stored, for any number of passes, and each export is parsed once for the two.
+    """
+    spark, rules = exports.deals.sparkSession, FeatureRules()
+
+    def sales_and_periods() -> tuple[DataFrame, DataFrame]:
+        sales = materialize(sales_moments(exports.opportunities), "sales")
+        periods = periods_in_scope(exports.deals, sales, reporting, rules)
+        return sales, materialize(periods, "periods")
+
+    def typed_usage() -> DataFrame:
+        return materialize(typed_activity(exports.activity).select(*USAGE_COLUMNS), "usage")
+
+    usage, (sales, periods) = concurrently(spark, typed_usage, sales_and_periods)
+    return concurrently(
+        spark,
+        lambda: materialize(period_features(periods, sales, usage, rules), "features"),
+        lambda: materialize(_early_features(periods, sales, usage, reporting, lead_days), "early"),
+    )

@@ -14,7 +14,7 @@ from renewcast.model.tuning import best_candidate, cross_validate, tuning_table
 from renewcast.operators import splitting, undersampling
 from renewcast.operators.scaling import Ranges
 from renewcast.plans.datasets import model_datasets, scoring_rows, training_rows
-from renewcast.plans.features import early_warning_features
+from renewcast.plans.features import whole_and_early_features
 from renewcast.plans.periods import with_known_outcome
 from renewcast.queries.common import (
     datasets_of,
@@ -113,10 +113,8 @@ def split_first_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the model's skill is left when it cannot see a period's last 90 days."""
-    whole = features_of(spark, data_dir)
-    early = early_warning_features(read_exports(spark, data_dir), reporting(spark))
-    same_periods = early.join(whole, list(PERIOD_KEY), "left_semi")
-    return validation.compare_feature_sets({"whole period": whole, "early warning": same_periods})
+    whole, early = whole_and_early_features(read_exports(spark, data_dir), reporting(spark))
+    return validation.compare_feature_sets({"whole period": whole, "early warning": early})
 
 
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from renewcast.operators.joins import lookup
 from renewcast.operators.skew import hot_keys
 from renewcast.plans.activity import checked_activity, typed_activity
 from renewcast.plans.features import early_warning_features, feature_table
-from renewcast.queries import preparation, scoring
+from renewcast.queries import common, learning, preparation, scoring
 from renewcast.sources.storage import materialize
 from renewcast.sources.tables import read_exports
 from tests.support import REPORTING
@@ -68,6 +68,21 @@ def test_the_stored_feature_table_scans_the_raw_usage_once(spark, tables, tmp_pa
     assert scanned.value == exports.activity.count()
 
 
+def test_the_leakage_check_scans_the_raw_usage_once(spark, awkward, monkeypatch):
+    exports, scanned = read_exports(spark, awkward), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    watched = exports._replace(activity=exports.activity.mapInArrow(count, exports.activity.schema))
+    for module in (common, learning):
+        monkeypatch.setattr(module, "read_exports", lambda *_: watched)
+    assert len(learning.feature_leakage_check(spark, awkward).collect()) == 2
+    assert scanned.value == exports.activity.count()
+
+
 def test_scoring_with_every_model_shuffles_nothing(spark, tables, plan_of):
     assert not re.search(r"\bExchange", plan_of(scoring.predict_probability(spark, tables)))
 
