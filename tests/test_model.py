@@ -14,7 +14,7 @@ from renewcast.jobs.locations import Outputs
 from renewcast.model import linear
 from renewcast.model.assumptions import review_assumptions
 from renewcast.model.linear import LinearModel
-from renewcast.model.logistic import fit_model, fit_models
+from renewcast.model.logistic import Subset, examples, fit_model, fit_models
 from renewcast.model.tuning import best_candidate, cross_validate
 from renewcast.model.validation import split_first_evaluation
 from renewcast.operators.scaling import Ranges
@@ -288,3 +288,12 @@ def test_the_columns_that_the_review_keeps_are_not_collinear(spark, tables):
     inflations = np.linalg.inv(known_outcomes(tables)[kept.feature].corr()).diagonal()
     assert list(kept.inflation_after) == pytest.approx(inflations)
     assert inflations.max() <= 10 and "oppty_count" not in set(kept.feature)
+
+
+def test_a_pass_takes_every_row_in_pieces_that_fit_a_cache(spark):
+    def measure(design, labels, weights):
+        return np.array([len(labels), design[:, 1].sum(), len(labels) > 2048])
+
+    rows = spark.range(0, 9000, numPartitions=1).selectExpr("id % 2 AS label", "id AS x")
+    with examples(rows, ["x"]) as held:
+        assert held._sum(measure, [(Subset(), None)], 3).tolist() == [[9000, sum(range(9000)), 0]]
