@@ -59,6 +59,22 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
 
+def plan_metric(rows: DataFrame, node_name: str, metric: str) -> list[int]:
+    """Run a query, and return one metric of each of its plan's nodes with that name."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(rows.sparkSession, settings):
+        fresh = rows.select("*")
+        fresh.collect()
+
+    def values(node) -> Iterator[int]:
+        if node.nodeName() == node_name:
+            yield node.longMetric(metric).value()
+        for place in range(node.children().size()):
+            yield from values(node.children().apply(place))
+
+    return list(values(fresh._jdf.queryExecution().executedPlan()))
+
+
 def ranking_power(spark: SparkSession, outputs: Outputs) -> float:
     """How often a run's model scores one of its renewed periods above one of its churned ones."""
     model = LinearModel.load(spark, outputs.model)
