usage_before_expiry: shuffle ordinary accounts' usage once

Symptom: The report shuffled more than five times the size of its input.
Evidence: On 0.056 GB, usage went through four shuffles: by account and time (47 MB), by account and year (127 MB), by window (42 MB) and by period to fetch the label (41 MB).
Fix: Usage of accounts that are not hot and have at most 128 periods is partitioned by account once; summing by time, the join to periods and the window totals all reuse that. The other accounts keep the ordered pass by year.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 426 s, shuffle 3.01 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.88 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 2708 -> 1378 s, shuffle 19.65 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 6.17 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 592 -> 412 s, shuffle 2.65 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.88 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -66,10 +66,41 @@ class Timeline:
         """The columns that periods with equal dates share."""
         return self.key, self.start, self.end
 
-    def inside(self, moments: DataFrame, periods: DataFrame) -> DataFrame:
-        """One row per moment and distinct span that holds it, with the span's start and end."""
+    def by_key_size(
+        self, events: DataFrame, periods: DataFrame, hot: Column | None
+    ) -> list[tuple[DataFrame, DataFrame, bool]]:
+        """Cut single events and stored periods into two ``(events, periods, small_keys)``: those of
+        the small keys, and the rest. ``hot`` is as in :meth:`count_around`.
+
+        The events of small keys are shuffled by key. Summing them to moments, matching those and
+        grouping the matches within their key then need no further shuffle.
+        """
+        small = self._is_small(periods, hot)
+        # A task holds the state of all three steps at once, so it gets a third of the usual rows.
+        together = events.filter(small).repartition(3 * _join_tasks(periods), self.key)
+        return [
+            (together, periods.filter(small), True),
+            (events.filter(~small), periods.filter(~small), False),
+        ]
+
+    def inside(
+        self,
+        moments: DataFrame,
+        periods: DataFrame,
+        small_keys: bool = False,
+        columns: Sequence[str] = (),
+    ) -> DataFrame:
+        """One row per moment and distinct span that holds it, with the span's start and end. With
+        further ``columns`` of the periods, it is one row per moment and period.
+
+        ``small_keys`` promises that all keys are small, as :meth:`by_key_size` does.
+        """
+        spans = periods.select(*self.span, *columns)
+        if small_keys:
+            return self._join_in_range(moments, spans if columns else spans.distinct(), "inner")
         unnumbered = periods.withColumn(self.number, F.lit(0))
-        return self._inside(moments, unnumbered).drop(*_SLICES)
+        held = self._inside(moments, unnumbered).drop(*_SLICES)
+        return lookup(held, spans, self.span, "inner") if columns else held
 
     def outside(self, moments: DataFrame, periods: DataFrame) -> DataFrame:
         """The moments that no period holds, those without a key or a time included."""
@@ -179,6 +210,13 @@ class Timeline:
         few_periods = F.lit(True) if crowded is None else ~crowded
         return few_periods if hot is None else few_periods & (hot == 1)
 
+    def _join_in_range(self, moments: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+        """Join the moments of small keys to the spans that hold them, both ends included."""
+        hashed = spans.withColumnRenamed(self.key, "_span_key").hint("shuffle_hash")
+        same_key = F.col(self.key) == F.col("_span_key")
+        holds = F.col(self.time).between(F.col(self.start), F.col(self.end))
+        return moments.join(hashed, same_key & holds, how).drop("_span_key")
+
     def _count_pairs(self, periods: DataFrame, events: DataFrame, tasks: int) -> DataFrame:
         """:meth:`count_around` for small keys, comparing each event with its key's periods."""
         time = F.col(self.time)

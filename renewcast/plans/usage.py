@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from renewcast.catalog import MEASURES
 from renewcast.functions.cells import read_date
 from renewcast.functions.dates import SECONDS_PER_DAY, month_start, plus_days, seconds_between
-from renewcast.operators.columns import with_computed_once
+from renewcast.operators.columns import union_by_name, with_computed_once
 from renewcast.operators.joins import lookup
 from renewcast.operators.quantiles import exact_quantiles
+from renewcast.operators.skew import hot_keys
 from renewcast.plans.activity import typed_activity, usage_moments
 from renewcast.plans.periods import TIMELINE, with_known_outcome
 from renewcast.sources.storage import materialize
@@ -33,7 +34,9 @@ def usage_before_expiry(
 
     n_windows = F.least(windows_before_end("start_ts"), F.lit(windows)).alias("n_windows")
     known = with_known_outcome(periods).select(*TIMELINE.span, "label", n_windows)
-    long_enough = materialize(known.filter("n_windows > 0"), "periods")
+    # Each period is cut back to its windows, so that comparing times tells which usage counts.
+    opens = F.col("end_ts") - F.make_dt_interval(F.col("n_windows") * window_days)
+    long_enough = materialize(known.filter("n_windows > 0").withColumn("start_ts", opens), "periods")
     group = ["label", "window_no"]
     offered = (
         long_enough.withColumn("window_no", F.explode(F.sequence(F.lit(1), "n_windows")))
@@ -41,12 +44,20 @@ def usage_before_expiry(
         .agg(F.count("*").alias("n_periods"))
     )
     sums = [F.sum(name).alias(name) for name in ("cases_matched", "responses")]
+
+    def used_windows(usage: DataFrame, spans: DataFrame, small_keys: bool) -> DataFrame:
+        return (
+            TIMELINE.inside(usage_moments(usage), spans, small_keys, columns=["label"])
+            .filter("at > start_ts")
+            .withColumn("window_no", windows_before_end("at") + 1)
+            .groupBy(*TIMELINE.span, *group)
+            .agg(*sums)
+        )
+
+    hot = hot_keys(activity, "account_id")
+    parts = TIMELINE.by_key_size(typed_activity(activity), long_enough, hot)
     used = (
-        TIMELINE.inside(usage_moments(activity), long_enough)
-        .groupBy(*TIMELINE.span, (windows_before_end("at") + 1).alias("window_no"))
-        .agg(*sums)
-        .join(long_enough, list(TIMELINE.span))
-        .filter("window_no <= n_windows")
+        union_by_name(used_windows(*part) for part in parts)
         .groupBy(*group)
         .agg(F.count("*").alias("n_used"), *sums)
     )

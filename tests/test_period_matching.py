@@ -10,7 +10,7 @@ from renewcast.sources.layouts import DEALS
 from tests.awkward_tables import write_rows
 from tests.support import assert_matches_sql, plan_metric
 
-pytestmark = pytest.mark.parametrize("name", ["interval_position"])
+pytestmark = pytest.mark.parametrize("name", ["interval_position", "usage_before_expiry"])
 
 QUERIES = all_queries()
 
