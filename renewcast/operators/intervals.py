activity_outside_periods: shuffle usage once, with one measure

Symptom: The report shuffled nearly six times the size of its input.
Evidence: On 0.056 GB, all usage was shuffled by account and time (99 MB) and again by account and year (183 MB). Both carried all nine measures, because the salt of a later join hashed every column.
Fix: Usage of accounts that are not hot and have at most 128 periods is partitioned by account once, with only the reported measure, and an anti join drops the claimed rows there. The other accounts keep the ordered pass by year.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 613 -> 538 s, shuffle 3.14 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.90 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 2453 -> 1754 s, shuffle 20.92 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 6.33 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 569 -> 509 s, shuffle 2.72 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.89 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -102,8 +102,11 @@ class Timeline:
         held = self._inside(moments, unnumbered).drop(*_SLICES)
         return lookup(held, spans, self.span, "inner") if columns else held
 
-    def outside(self, moments: DataFrame, periods: DataFrame) -> DataFrame:
-        """The moments that no period holds, those without a key or a time included."""
+    def outside(self, moments: DataFrame, periods: DataFrame, small_keys: bool = False) -> DataFrame:
+        """The moments that no period holds, those without a key or a time included.
+        ``small_keys`` is as in :meth:`inside`."""
+        if small_keys:
+            return self._join_in_range(moments, periods.select(*self.span), "left_anti")
         swept, candidates = self._sweep(moments, periods, include_end=True)
         held = F.array_max(candidates["_holds"]).eqNullSafe(True)
         return swept.filter(~held).select(*moments.columns)

@@ -109,6 +109,7 @@ def unscored_periods(deals: DataFrame, opportunities: DataFrame, reporting: Repo
 
 def unclaimed_activity(periods: DataFrame, activity: DataFrame) -> DataFrame:
     """The readable usage that lies in no period, per account and ``reason``."""
+    periods = materialize(periods.select(*TIMELINE.span, "period_no"), "periods")
     memberships = periods.groupBy("account_id").agg(
         F.min("start_ts").alias("first_start"), F.max("end_ts").alias("last_end")
     )
@@ -121,9 +122,15 @@ def unclaimed_activity(periods: DataFrame, activity: DataFrame) -> DataFrame:
         .when(at > F.col("last_end"), "after last")
         .otherwise("between")
     )
-    unclaimed = TIMELINE.outside(usage_moments(activity), periods)
+    hot = hot_keys(activity, "account_id")
+    outside = union_by_name(
+        TIMELINE.outside(usage_moments(usage), spans, small_keys)
+        for usage, spans, small_keys in TIMELINE.by_key_size(typed_activity(activity), periods, hot)
+    )
+    # A salted lookup hashes every column, which would take all measures through the shuffles.
+    unclaimed = outside.select("account_id", "at", "n_rows", "cases_matched")
     return (
-        lookup(unclaimed, memberships, ["account_id"], hot=hot_keys(activity, "account_id"))
+        lookup(unclaimed, memberships, ["account_id"], hot=hot)
         .groupBy("account_id", reason.alias("reason"))
         .agg(
             F.sum("n_rows").alias("n_rows"),

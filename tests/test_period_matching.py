@@ -4,14 +4,13 @@ from datetime import date, timedelta
 
 import pytest
 
+from renewcast.catalog import MEASURES
 from renewcast.operators import intervals
 from renewcast.queries.index import all_queries
 from renewcast.sources.layouts import DEALS
 from tests.awkward_tables import write_rows
 from tests.support import assert_matches_sql, plan_metric
 
-pytestmark = pytest.mark.parametrize("name", ["interval_position", "usage_before_expiry"])
-
 QUERIES = all_queries()
 
 # All accounts, deals and usage rows here are made up for the tests.
@@ -21,6 +20,11 @@ DEAL = dict.fromkeys(DEALS.columns, "x") | {"activated": "2020-12-01", "membersh
 DEAL_ROWS = [DEAL | {"account_id": firm} for firm in FIRMS]
 
 
+@pytest.fixture(params=["interval_position", "usage_before_expiry", "activity_outside_periods"])
+def name(request):
+    return request.param
+
+
 def usage(firms, days) -> list[dict]:
     cells = {"cases_matched": "3", "responses": "2"}
     return [cells | {"account_id": firm, "matched": day} for firm in firms for day in days]
@@ -60,6 +64,12 @@ def test_the_usage_of_a_hot_account_is_merged_before_it_is_shuffled(spark, confi
     assert_matches_sql(result, name, folder)
 
 
+def test_unclaimed_usage_sums_only_the_measure_that_it_reports(spark, awkward, many_slices, capsys):
+    QUERIES["activity_outside_periods"](spark, awkward).explain("formatted")
+    plan = capsys.readouterr().out
+    assert [measure for measure in MEASURES if f"sum({measure}#" in plan] == ["cases_matched"]
+
+
 @pytest.mark.parametrize("listed_periods", [2, 10_000])
 def test_awkward_tables_without_a_hot_account(spark, awkward, monkeypatch, name, listed_periods):
     monkeypatch.setattr(intervals, "_LISTED_PERIODS", listed_periods)
